@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.config import DEFAULT_SLICE
-from carepulse.plans import bronze, gold, silver
+from carepulse.config import DEFAULT_SLICE, TWO_YEAR_SLICE
+from carepulse.plans import audits, bronze, explore, gold, indicators, silver
 from carepulse.sources.landed import LandedSources
 
 
@@ -99,3 +99,147 @@ def gold_municipal_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_pressure_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     """The central indicator: admissions per existing bed per treating municipality."""
     return gold.pressure_indicator_from_silver(_silver(spark, source_dir), _capacity(spark, source_dir))
+
+
+def _indicator(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold_pressure_indicator(spark, source_dir)
+
+
+def _facility_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.facility_volume(_silver(spark, source_dir))
+
+
+# --- indicators ---------------------------------------------------------------
+
+
+def seasonality_by_competence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasonality over two full years, each (year, month) apart."""
+    return indicators.seasonality_by_competence(_silver(spark, source_dir, TWO_YEAR_SLICE))
+
+
+def monthly_municipal_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.monthly_municipal_volume(_silver(spark, source_dir))
+
+
+def facility_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _facility_volume(spark, source_dir)
+
+
+def facility_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.facility_pressure(_facility_volume(spark, source_dir), _capacity(spark, source_dir))
+
+
+def pressure_by_public_beds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.pressure_by_public_beds(_indicator(spark, source_dir))
+
+
+def residence_treatment_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.residence_treatment_flows(_silver(spark, source_dir))
+
+
+def out_of_municipality_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.out_of_municipality_share(_silver(spark, source_dir))
+
+
+def diagnosis_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.diagnosis_by_month(_silver(spark, source_dir))
+
+
+def top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.top_diagnoses(_silver(spark, source_dir))
+
+
+def top_facilities_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.top_facilities_by_volume(_facility_volume(spark, source_dir), _capacity(spark, source_dir))
+
+
+def top_pressure_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.top_pressure_municipalities(_indicator(spark, source_dir))
+
+
+def municipalities_without_beds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.municipalities_without_beds(_indicator(spark, source_dir))
+
+
+def long_stay_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.long_stay_by_municipality(_silver(spark, source_dir))
+
+
+def admissions_by_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.admissions_by_sex(_silver(spark, source_dir))
+
+
+def approx_distinct_facilities_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.approx_distinct_facilities_by_municipality(_silver(spark, source_dir))
+
+
+def seasonality_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.seasonality_chart_series(gold_monthly_seasonality(spark, source_dir))
+
+
+def monthly_bed_supply(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.monthly_bed_supply(_sources(spark, source_dir).bed_reports(), DEFAULT_SLICE.state)
+
+
+# --- distributions and samples ----------------------------------------------
+
+
+def stay_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.stay_summary(_silver(spark, source_dir))
+
+
+def stay_summary_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.stay_summary_exact(_silver(spark, source_dir))
+
+
+def claim_value_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.claim_value_summary(_silver(spark, source_dir))
+
+
+def stay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.stay_histogram(_silver(spark, source_dir))
+
+
+def stay_histogram_sampled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.stay_histogram_sampled(_silver(spark, source_dir))
+
+
+def sample_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.sample_admissions(_silver(spark, source_dir))
+
+
+# --- audits -----------------------------------------------------------------
+
+
+def raw_coverage_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.raw_coverage_by_state_month(_sources(spark, source_dir).admission_claims())
+
+
+def duplicate_admission_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_admission_rows(_sources(spark, source_dir).admission_claims())
+
+
+def dedup_corrected_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.dedup_corrected_claims(_sources(spark, source_dir).admission_claims())
+
+
+def stay_date_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.stay_date_mismatches(_silver(spark, source_dir))
+
+
+def facilities_in_several_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.facilities_in_several_municipalities(
+        silver_crosswalk(spark, source_dir), _capacity(spark, source_dir)
+    )
+
+
+def beds_without_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.beds_without_admissions(_capacity(spark, source_dir), silver_crosswalk(spark, source_dir))
+
+
+def bed_report_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.bed_report_gaps(bronze_beds(spark, source_dir), DEFAULT_SLICE.periods)
+
+
+def latest_facility_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.latest_facility_registry(_sources(spark, source_dir).registry_pages())
