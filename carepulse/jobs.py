@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.config import DEFAULT_SLICE, TWO_YEAR_SLICE
-from carepulse.plans import audits, bronze, explore, gold, indicators, silver
+from carepulse.plans import audits, bronze, explore, gold, indicators, layers, models, silver
+from carepulse.session import work_dir
+from carepulse.sources.tables import TableStore, register_sql_table
 from carepulse.sources.landed import LandedSources
 
 
@@ -243,3 +245,93 @@ def bed_report_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_facility_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.latest_facility_registry(_sources(spark, source_dir).registry_pages())
+
+
+# --- models -----------------------------------------------------------------
+
+
+def model_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.model_base(_indicator(spark, source_dir))
+
+
+def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.standardize_features(model_base(spark, source_dir))
+
+
+def municipal_pressure_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profiles by k-means; also exports the table as CSV with a header under the shared folder.
+
+    Eager: the ten k-means starts run when this is called.
+    """
+    profiles = models.municipal_pressure_profiles(model_base(spark, source_dir))
+    profiles.write.mode("overwrite").option("header", "true").csv(
+        f"{work_dir(spark, 'gold')}/municipios_com_cluster"
+    )
+    return profiles
+
+
+def cluster_profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = model_base(spark, source_dir)
+    return models.cluster_profile_summary(models.municipal_pressure_profiles(base))
+
+
+def train_test_split_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.train_test_split(model_base(spark, source_dir))
+
+
+def _forest(spark: SparkSession, source_dir: str) -> models.VolumeForest:
+    base = model_base(spark, source_dir)
+    return models.fit_volume_forest(base, models.train_test_split(base))
+
+
+def volume_drivers_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eager: fits the forest when called."""
+    return _forest(spark, source_dir).predictions
+
+
+def volume_drivers_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.volume_drivers_scores(_forest(spark, source_dir).predictions)
+
+
+def volume_feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.volume_feature_importances(_forest(spark, source_dir))
+
+
+# --- stored layers ------------------------------------------------------------
+
+
+def run_all_layers(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    """Write all eleven layer tables under ``base`` (a fresh shared folder by default).
+
+    Eager: returns the (camada, tabela, linhas) report after the run.
+    """
+    store = TableStore(spark, base or work_dir(spark, "layers"))
+    return layers.run_layers(spark, store, _sources(spark, source_dir))
+
+
+def rerun_layers_after_stop(
+    spark: SparkSession, source_dir: str, base: str | None = None, rerun=("silver", "gold")
+) -> DataFrame:
+    """Rebuild ``rerun`` layers from the stored bronze tables under ``base``.
+
+    Without ``base`` a fresh base is first filled by a full run, standing in
+    for the stopped run whose bronze tables are reused.
+    """
+    if base is None:
+        base = work_dir(spark, "layers")
+        layers.run_layers(spark, TableStore(spark, base), _sources(spark, source_dir), layers=("bronze",))
+    return layers.run_layers(spark, TableStore(spark, base), None, layers=rerun)
+
+
+def gold_sql_table(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    """Register the stored gold indicator as the SQL table ``indicador_capacidade_municipio``."""
+    store = TableStore(spark, base or work_dir(spark, "layers"))
+    if not store.exists("gold", "gold_pressure_indicator"):
+        layers.run_layers(spark, store, _sources(spark, source_dir))
+    return register_sql_table(spark, layers.GOLD_TABLE_NAME, store.path("gold", "gold_pressure_indicator"))
+
+
+def top_volume_municipalities(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    """The five municipalities with most admissions, asked in SQL of the registered gold table."""
+    gold_sql_table(spark, source_dir, base)
+    return spark.sql(layers.TOP_VOLUME_SQL)
