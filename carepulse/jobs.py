@@ -14,6 +14,7 @@ from carepulse.config import DEFAULT_SLICE, TWO_YEAR_SLICE
 from carepulse.plans import audits, bronze, explore, gold, indicators, layers, models, silver
 from carepulse.session import work_dir
 from carepulse.sources.tables import TableStore, register_sql_table
+from carepulse.streaming.incremental import DEFAULT_CUTOFFS, load_bronze_incrementally
 from carepulse.sources.landed import LandedSources
 
 
@@ -335,3 +336,19 @@ def top_volume_municipalities(spark: SparkSession, source_dir: str, base: str |
     """The five municipalities with most admissions, asked in SQL of the registered gold table."""
     gold_sql_table(spark, source_dir, base)
     return spark.sql(layers.TOP_VOLUME_SQL)
+
+
+# --- incremental loading ------------------------------------------------------
+
+
+def incremental_bronze_admissions(
+    spark: SparkSession, source_dir: str, table_path: str | None = None, cutoffs=DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Load the bronze slice batch by batch (split by landing time) into ``table_path``.
+
+    Eager: appends and records every batch not yet committed, then returns
+    the committed table.  Without ``table_path`` a fresh shared folder is used.
+    """
+    claims = _sources(spark, source_dir).admission_claims()
+    path = table_path or f"{work_dir(spark, 'incremental')}/bronze_admissions"
+    return load_bronze_incrementally(claims, path, DEFAULT_SLICE, cutoffs)

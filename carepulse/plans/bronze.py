@@ -123,3 +123,10 @@ WHERE m NOT IN (
   WHERE starts_with(UF_ZI, '35') AND ANO_CMPT = '2024' AND MES_CMPT IS NOT NULL
 )
 """
+
+BRONZE_ADMISSIONS_WITH_LANDING_SQL = """
+SELECT UF_ZI, ANO_CMPT, MES_CMPT, MUNIC_RES, MUNIC_MOV, DT_INTER, DT_SAIDA,
+       DIAS_PERM, VAL_TOT, IDADE, SEXO, DIAG_PRINC, CNES, source_file, loaded_at
+FROM admission_claims
+WHERE starts_with(UF_ZI, '35') AND ANO_CMPT = '2024' AND MES_CMPT IN ('02', '06', '08', '12')
+"""

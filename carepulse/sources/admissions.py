@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The thirteen fields the analysis keeps from each claim, in their source names.
 ADMISSION_FIELDS: tuple[str, ...] = (
@@ -24,6 +25,11 @@ CLAIM_COLUMNS: tuple[str, ...] = (
 # Landing metadata keeps its own type; every source field is text.
 _TYPED_COLUMNS = {"loaded_at": "timestamp"}
 
+# Declared schema of a landed claim file, for readers that must not infer it (streams).
+CLAIM_SCHEMA = T.StructType(
+    [T.StructField(c, T.TimestampType() if c == "loaded_at" else T.StringType(), True) for c in CLAIM_COLUMNS]
+)
+
 
 def _as_delivered(df: DataFrame) -> DataFrame:
     """Source fields as text, absent fields as NULL, in the standard column order."""
