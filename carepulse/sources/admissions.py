@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,8 +60,9 @@ def read_admission_files(spark: SparkSession, paths: Sequence[str] | str) -> Dat
         raise FileNotFoundError("no admission files given")
     try:
         return _as_delivered(spark.read.option("mergeSchema", "true").parquet(*paths))
-    except AnalysisException as exc:
-        if "CANNOT_MERGE" not in str(exc) and "merge" not in str(exc).lower():
+    except Exception as exc:
+        # Spark reports the conflict as CANNOT_MERGE_SCHEMAS (or an incompatible-type merge).
+        if "CANNOT_MERGE" not in str(exc) and "Failed to merge" not in str(exc):
             raise
     # Type conflict between files: read each schema group separately.
     groups: dict[str, list[str]] = {}

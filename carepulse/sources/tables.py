@@ -124,14 +124,11 @@ class TableStore:
 def register_sql_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Expose the Parquet files at ``path`` as the SQL table ``name`` without copying them.
 
-    The table is external: dropping it never touches the files, and a later
-    replacement of the files through :func:`replace_table` is visible through
-    the same name.
+    The name is bound to the query text ``SELECT * FROM parquet.`path```,
+    which Spark resolves again on every use, so a later replacement of the
+    files is visible through the same name without registering it again.
+    Dropping the name never touches the files.
     """
-    quoted = path.replace("'", "\\'")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{quoted}'")
+    location = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{location}`")
     return spark.table(name)
