@@ -7,6 +7,7 @@ fitted parameters and metrics reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -63,16 +64,20 @@ def best_kmeans(
     zcols = [f"z_{f}" for f in CLUSTER_FEATURES]
     features = VectorAssembler(inputCols=zcols, outputCol="features").transform(z).select(KEY, "features")
     features = features.coalesce(1).cache()
-    best = None
+    features.count()
+
+    def fit(start_seed: int):
+        km = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=start_seed, featuresCol="features",
+                    predictionCol="cluster")
+        model = km.fit(features)
+        return model.summary.trainingCost, start_seed, model
+
     try:
-        for i in range(starts):
-            km = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed + i, featuresCol="features",
-                        predictionCol="cluster")
-            model = km.fit(features)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, seed + i, model)
-        cost, chosen_seed, model = best
+        # The starts are independent Spark jobs; submitting them from a few
+        # threads lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
+            fitted = list(pool.map(fit, [seed + i for i in range(starts)]))
+        cost, chosen_seed, model = min(fitted, key=lambda t: (t[0], t[1]))
         labels = model.transform(features).select(KEY, F.col("cluster").cast("int").alias("cluster"))
         labels = labels.cache()
         labels.count()
