@@ -13,10 +13,9 @@ from carepulse.config import SEX_FEMALE, SEX_MALE, SEX_UNKNOWN
 
 _WHITESPACE = " \t\n\r\f\v"
 
-# A plain decimal number with an optional exponent: '12', '-1.00', '.5', '1e2'.
-_DOT_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-_EIGHT_DIGITS = r"^[0-9]{8}$"
+# Characters a plain dot-decimal number may use: '12', '-1.00', '.5', '1e2'.
+_NUMBER_CHARS = "0123456789.eE+-"
+_DIGITS = "0123456789"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,14 +43,18 @@ def parse_int(c: Column | str) -> Column:
 def parse_double(c: Column | str) -> Column:
     """Dot-decimal text to a finite double, or NULL ('1234,56', 'NaN', '' give NULL)."""
     t = trimmed(c)
-    v = F.when(t.rlike(_DOT_DECIMAL), t.try_cast("double"))
-    return F.when(F.abs(v) < F.lit(float("inf")), v)
+    v = t.try_cast("double")
+    # The cast alone also accepts 'NaN', 'Infinity' and '1.5d'; none of them is
+    # made of number characters only.  Overflow ('1e999') is caught as infinite.
+    only_number_chars = F.length(F.translate(t, _NUMBER_CHARS, "")) == 0
+    return F.when(only_number_chars & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_date(c: Column | str) -> Column:
     """Compact ``yyyyMMdd`` text naming a real calendar date, else NULL."""
     t = trimmed(c)
-    return F.when(t.rlike(_EIGHT_DIGITS), F.try_to_date(t, "yyyyMMdd"))
+    eight_digits = (F.length(t) == 8) & (F.length(F.translate(t, _DIGITS, "")) == 0)
+    return F.when(eight_digits, F.try_to_date(t, "yyyyMMdd"))
 
 
 def decode_sex(c: Column | str) -> Column:

@@ -34,33 +34,42 @@ def bronze_admissions(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> DataF
     return claims.filter(slice_.admission_filter()).select(*ADMISSION_FIELDS)
 
 
+def _present_months(claims: DataFrame, slice_: Slice) -> tuple[int, set[tuple[str, str]]]:
+    """Rows of the state and years, and the requested (year, month) pairs present; one job.
+
+    The set holds at most one entry per requested pair, so it is bounded by
+    the request, whatever the size of the source.
+    """
+    wanted = F.col("MES_CMPT").isin(*slice_.month_texts)
+    row = claims.filter(slice_.state_year_filter()).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.when(wanted, F.struct("ANO_CMPT", "MES_CMPT"))).alias("present"),
+    ).first()
+    return row["n"], {(p["ANO_CMPT"], p["MES_CMPT"]) for p in row["present"]}
+
+
 def missing_months(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> DataFrame:
     """Requested (year, month) pairs of the slice that the landed source lacks.
 
     Raises :class:`NoSourceData` when the source holds no row at all for the
     state and years, since then every month would be reported and the cause is
-    elsewhere.
+    elsewhere.  Eager: one aggregate over the pushed-down slice runs here.
     """
-    spark = claims.sparkSession
-    if not claims.filter(slice_.state_year_filter()).limit(1).count():
+    n, present = _present_months(claims, slice_)
+    if n == 0:
         raise NoSourceData(
             f"no admission claims for state {slice_.state} ({slice_.state_code}) "
             f"and years {', '.join(slice_.year_texts)}"
         )
-    requested = spark.createDataFrame(
-        [(y, m) for y in slice_.year_texts for m in slice_.month_texts],
-        "ano_competencia string, mes_competencia string",
-    )
-    present = (
-        claims.filter(slice_.admission_filter())
-        .select(F.col("ANO_CMPT").alias("ano_competencia"), F.col("MES_CMPT").alias("mes_competencia"))
-        .distinct()
-    )
-    return requested.join(present, ["ano_competencia", "mes_competencia"], "left_anti")
+    gaps = [(y, m) for y in slice_.year_texts for m in slice_.month_texts if (y, m) not in present]
+    return claims.sparkSession.createDataFrame(gaps, "ano_competencia string, mes_competencia string")
 
 
 def warn_missing_months(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> list[str]:
-    """Log a warning naming the requested months the source lacks; return them as 'YYYY-MM'."""
+    """Log a warning naming the requested months the source lacks; return them as 'YYYY-MM'.
+
+    Raises :class:`NoSourceData` when the state and years have no rows at all.
+    """
     gaps = sorted(f"{r[0]}-{r[1]}" for r in missing_months(claims, slice_).collect())
     if gaps:
         log.warning("requested months absent from the admission source: %s", ", ".join(gaps))

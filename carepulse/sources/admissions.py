@@ -47,24 +47,29 @@ def _as_delivered(df: DataFrame) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def read_admission_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+def read_admission_files(
+    spark: SparkSession, paths: Sequence[str] | str, harmonize_types: bool = False
+) -> DataFrame:
     """Append landed claim files, matching columns by name.
 
-    A column missing from a file reads as NULL and repeated rows stay.  When
-    files disagree on a column's type (an id landed as a number in one month
-    and as text in another) each group of files sharing a schema is read on
-    its own, cast to text and appended by name.
+    Files are read with the declared claim schema, so no footer-merging job
+    runs first: a column missing from a file reads as NULL, extra columns are
+    ignored and repeated rows stay.  When some files landed a field with
+    another type (an id as a number in one month, as text in another), pass
+    ``harmonize_types=True``: each group of files sharing a schema is then
+    read on its own, cast to text and appended by name.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise FileNotFoundError("no admission files given")
+    if not harmonize_types:
+        return _as_delivered(spark.read.schema(CLAIM_SCHEMA).parquet(*paths))
     try:
         return _as_delivered(spark.read.option("mergeSchema", "true").parquet(*paths))
     except Exception as exc:
         # Spark reports the conflict as CANNOT_MERGE_SCHEMAS (or an incompatible-type merge).
         if "CANNOT_MERGE" not in str(exc) and "Failed to merge" not in str(exc):
             raise
-    # Type conflict between files: read each schema group separately.
     groups: dict[str, list[str]] = {}
     for p in paths:
         groups.setdefault(spark.read.parquet(p).schema.simpleString(), []).append(p)

@@ -93,3 +93,15 @@ def test_volume_reconciliation_rules(spark):
     assert sum(r.total_internacoes for r in vol.values()) == 7
     # The NULL-facility row counts in the total but not among distinct facilities.
     assert (vol[350950].total_internacoes, vol[350950].estabelecimentos_distintos) == (2, 1)
+
+
+def test_coverage_report_and_failure(spark):
+    import pytest
+
+    from carepulse.config import Slice
+
+    claims = claims_df(spark)
+    gaps = bronze.missing_months(claims, Slice(months=(2, 6, 7, 8, 12))).collect()
+    assert [(r.ano_competencia, r.mes_competencia) for r in gaps] == [("2024", "07")]
+    with pytest.raises(bronze.NoSourceData):
+        bronze.missing_months(claims, Slice(state="MG"))

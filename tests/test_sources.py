@@ -39,11 +39,13 @@ def test_admission_files_union_by_name(spark, tmp_path):
     b = spark.createDataFrame([(2, "2024", "350950")], "N_AIH long, ANO_CMPT string, UF_ZI string")
     a.write.parquet(str(tmp_path / "a"))
     b.write.parquet(str(tmp_path / "b"))
-    df = read_admission_files(spark, [str(tmp_path / "a"), str(tmp_path / "b")])
+    df = read_admission_files(spark, [str(tmp_path / "a"), str(tmp_path / "b")], harmonize_types=True)
     assert df.columns[: len(CLAIM_COLUMNS)] == list(CLAIM_COLUMNS)
     rows = sorted((r.N_AIH, r.UF_ZI, r.MES_CMPT) for r in df.collect())
     assert rows == [("1", "355030", None), ("2", "350950", None)]
     assert dict(df.dtypes)["N_AIH"] == "string"
+    plain = read_admission_files(spark, [str(tmp_path / "a")])
+    assert [(r.N_AIH, r.UF_ZI, r.MES_CMPT) for r in plain.collect()] == [("1", "355030", None)]
 
 
 def test_replace_table_is_atomic_and_recovers(spark, tmp_path):
