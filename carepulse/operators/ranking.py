@@ -18,3 +18,10 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], position_col: str = "p
     best = df.orderBy(*order).limit(k)
     numbered = best.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select(position_col, *[c for c in best.columns]).orderBy(position_col)
+
+
+def value_counts(df: DataFrame, column: str, count_col: str = "count") -> DataFrame:
+    """Rows per value of ``column``, most frequent first, ties by value (NULL is one value)."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_col)).orderBy(
+        F.desc(count_col), F.asc_nulls_last(column)
+    )

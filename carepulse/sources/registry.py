@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.operators.flatten import flatten_struct
+
 # Record fields of the registry and the Spark type each one is read as.
 RECORD_FIELDS: tuple[tuple[str, str], ...] = (
     ("codigo_cnes", "bigint"),
@@ -25,8 +27,7 @@ RECORD_FIELDS: tuple[tuple[str, str], ...] = (
     ("estabelecimento_possui_centro_cirurgico", "bigint"),
     ("latitude_estabelecimento_decimo_grau", "double"),
     ("longitude_estabelecimento_decimo_grau", "double"),
-    ("tipo_unidade.codigo", "bigint"),
-    ("tipo_unidade.descricao", "string"),
+    ("tipo_unidade", "struct<codigo: bigint, descricao: string>"),
     ("servicos", "array<string>"),
     ("observacao", "string"),
 )
@@ -129,7 +130,11 @@ def flatten_records(records: DataFrame, record_col: str = "record") -> DataFrame
     r = F.col(record_col)
     fields = [F.try_variant_get(r, f"$.{name}", kind).alias(name) for name, kind in RECORD_FIELDS]
     keep = [c for c in records.columns if c != record_col]
-    return records.select(*keep, *fields)
+    out = records.select(*keep, *fields)
+    for name, kind in RECORD_FIELDS:
+        if kind.startswith("struct<"):
+            out = flatten_struct(out, name)
+    return out
 
 
 def archive_json(records: DataFrame, path: str, record_col: str = "record") -> None:

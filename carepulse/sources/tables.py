@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _INCOMING = ".__incoming"
 _PREVIOUS = ".__previous"
@@ -59,13 +60,18 @@ def recover(spark: SparkSession, path: str) -> None:
             fs.rename(previous, path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the Parquet table at ``path``, replacing the old one atomically."""
+def replace_table(df: DataFrame, path: str) -> int | None:
+    """Write ``df`` as the Parquet table at ``path``, replacing the old one atomically.
+
+    Returns the number of rows written, counted while writing.
+    """
     spark = df.sparkSession
     path = path.rstrip("/")
+    seen = Observation("rows_written")
+    df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if not _has_jvm(spark):
         df.write.mode("overwrite").parquet(path)
-        return
+        return seen.get["rows"]
     recover(spark, path)
     incoming = path + _INCOMING
     previous = path + _PREVIOUS
@@ -82,6 +88,7 @@ def replace_table(df: DataFrame, path: str) -> None:
         spark.catalog.refreshByPath(path)
     except Exception:
         pass
+    return seen.get["rows"]
 
 
 def table_rows(spark: SparkSession, path: str) -> int:
@@ -101,9 +108,7 @@ class TableStore:
 
     def write(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace a table and return its row count."""
-        target = self.path(layer, name)
-        replace_table(df, target)
-        return table_rows(self.spark, target)
+        return replace_table(df, self.path(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
         target = self.path(layer, name)

@@ -118,3 +118,23 @@ def test_top_k_positions_break_ties(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 1)], "code string, n int")
     rows = [tuple(r) for r in top_k(df, 3, [F.desc("n"), F.asc("code")]).collect()]
     assert rows == [(1, "c", 9), (2, "a", 5), (3, "b", 5)]
+
+
+def test_flatten_struct_dotted_leaves(spark):
+    from carepulse.operators import flatten_struct
+
+    df = spark.createDataFrame(
+        [(1, (5, ("x", 2.0)), [1, 2]), (2, None, None)],
+        "k int, t struct<codigo: int, inner: struct<nome: string, v: double>>, l array<int>",
+    )
+    out = flatten_struct(df, "t")
+    assert out.columns == ["k", "l", "t.codigo", "t.inner.nome", "t.inner.v"]
+    rows = [tuple(r) for r in out.orderBy("k").collect()]
+    assert rows == [(1, [1, 2], 5, "x", 2.0), (2, None, None, None, None)]
+
+
+def test_value_counts_most_frequent_first(spark):
+    from carepulse.operators import value_counts
+
+    df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("a",), ("c",)], "p string")
+    assert [tuple(r) for r in value_counts(df, "p").collect()] == [("a", 2), ("b", 2), ("c", 1), (None, 1)]
