@@ -75,7 +75,8 @@ def best_kmeans(
     try:
         # The starts are independent Spark jobs; submitting them from a few
         # threads lets the scheduler run them side by side.
-        with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
+        workers = max(1, min(starts, base.sparkSession.sparkContext.defaultParallelism))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
             fitted = list(pool.map(fit, [seed + i for i in range(starts)]))
         cost, chosen_seed, model = min(fitted, key=lambda t: (t[0], t[1]))
         labels = model.transform(features).select(KEY, F.col("cluster").cast("int").alias("cluster"))

@@ -1,7 +1,7 @@
-"""Shared pieces of the DuckDB reference SQL that tests compare the Spark plans with.
+"""Shared pieces of the DuckDB expected-result SQL that tests compare the Spark plans with.
 
 The fragments restate the parsing rules of :mod:`carepulse.functions.parsing`
-in DuckDB's dialect, so each reference query reads the raw landed tables
+in DuckDB's dialect, so each expected-result query reads the raw landed tables
 (``admission_claims``, ``bed_reports``, ``registry_pages``) directly.
 """
 

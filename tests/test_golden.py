@@ -9,7 +9,7 @@ from carepulse.plans import bronze, explore, gold, indicators, models, silver
 from .golden import beds_df, claims_df
 
 
-def _pipeline(spark):
+def _layers(spark):
     b = bronze.bronze_admissions(claims_df(spark))
     s = silver.silver_admissions(b)
     cap = silver.silver_facility_capacity(bronze.bronze_beds(beds_df(spark)))
@@ -17,7 +17,7 @@ def _pipeline(spark):
 
 
 def test_layer_counts(spark):
-    b, s, cap = _pipeline(spark)
+    b, s, cap = _layers(spark)
     assert b.count() == 10
     assert s.count() == 8
     assert silver.silver_crosswalk(s).count() == 5
@@ -27,7 +27,7 @@ def test_layer_counts(spark):
 
 
 def test_capacity_rounds_half_away(spark):
-    _, _, cap = _pipeline(spark)
+    _, _, cap = _layers(spark)
     row = cap.filter(F.col("cnes") == 1).first()
     assert row.leitos_existentes_media == 11.0
     assert row.leitos_sus_media == 8.0
@@ -35,7 +35,7 @@ def test_capacity_rounds_half_away(spark):
 
 
 def test_pressure_indicator_golden(spark):
-    _, s, cap = _pipeline(spark)
+    _, s, cap = _layers(spark)
     got = [tuple(r) for r in gold.pressure_indicator_from_silver(s, cap).collect()]
     assert got == [
         (350950, 2, 2.5, 1, 4.0, 2.0, 0.5),
@@ -46,7 +46,7 @@ def test_pressure_indicator_golden(spark):
 
 
 def test_two_paths_to_the_indicator_agree(spark):
-    _, s, cap = _pipeline(spark)
+    _, s, cap = _layers(spark)
     direct = gold.pressure_indicator_from_silver(s, cap)
     layered = gold.gold_pressure_indicator(
         gold.gold_municipal_volume(s), gold.gold_municipal_capacity(cap, silver.silver_crosswalk(s))
@@ -55,7 +55,7 @@ def test_two_paths_to_the_indicator_agree(spark):
 
 
 def test_monthly_seasonality_golden(spark):
-    _, s, _ = _pipeline(spark)
+    _, s, _ = _layers(spark)
     got = [tuple(r) for r in gold.gold_monthly_seasonality(s).collect()]
     assert got == [
         ("02", 2, 3.5, 150.25, 300.5),
@@ -66,7 +66,7 @@ def test_monthly_seasonality_golden(spark):
 
 
 def test_top_pressure_and_model_base(spark):
-    _, s, cap = _pipeline(spark)
+    _, s, cap = _layers(spark)
     ind = gold.pressure_indicator_from_silver(s, cap)
     top = [tuple(r) for r in indicators.top_pressure_municipalities(ind).collect()]
     assert top == [(1, 350950, 0.5, 2), (2, 355030, 0.2, 3)]
@@ -77,7 +77,7 @@ def test_top_pressure_and_model_base(spark):
 
 
 def test_stay_summaries_golden(spark):
-    _, s, _ = _pipeline(spark)
+    _, s, _ = _layers(spark)
     exact = explore.stay_summary_exact(s).first()
     assert (exact.minimo, exact.maximo, exact.internacoes_longa_permanencia) == (0, 120, 1)
     # Sorted stays: 0 1 2 3 4 5 90 120; ceil(0.5*8)=4th -> 3, ceil(0.9*8)=8th -> 120.
@@ -87,7 +87,7 @@ def test_stay_summaries_golden(spark):
 
 
 def test_volume_reconciliation_rules(spark):
-    _, s, _ = _pipeline(spark)
+    _, s, _ = _layers(spark)
     vol = {r.municipio_codigo: r for r in gold.gold_municipal_volume(s).collect()}
     # The NULL-municipality row counts in seasonality but not in volume.
     assert sum(r.total_internacoes for r in vol.values()) == 7
