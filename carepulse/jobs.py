@@ -255,6 +255,16 @@ def model_base(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.model_base(_indicator(spark, source_dir))
 
 
+def _stored_model_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model base written once to the shared checkpoint folder.
+
+    The models read it many times (statistics, every k-means start, the split,
+    the forest); the checkpoint cuts the lineage back to the claims scan, so
+    it is neither recomputed nor lost with an executor.
+    """
+    return model_base(spark, source_dir).checkpoint(eager=True)
+
+
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.standardize_features(model_base(spark, source_dir))
 
@@ -264,7 +274,7 @@ def municipal_pressure_profiles(spark: SparkSession, source_dir: str) -> DataFra
 
     Eager: the ten k-means starts run when this is called.
     """
-    profiles = models.municipal_pressure_profiles(model_base(spark, source_dir))
+    profiles = models.municipal_pressure_profiles(_stored_model_base(spark, source_dir))
     profiles.write.mode("overwrite").option("header", "true").csv(
         f"{work_dir(spark, 'gold')}/municipios_com_cluster"
     )
@@ -272,7 +282,7 @@ def municipal_pressure_profiles(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def cluster_profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = model_base(spark, source_dir)
+    base = _stored_model_base(spark, source_dir)
     return models.cluster_profile_summary(models.municipal_pressure_profiles(base))
 
 
@@ -281,7 +291,7 @@ def train_test_split_municipalities(spark: SparkSession, source_dir: str) -> Dat
 
 
 def _forest(spark: SparkSession, source_dir: str) -> models.VolumeForest:
-    base = model_base(spark, source_dir)
+    base = _stored_model_base(spark, source_dir)
     return models.fit_volume_forest(base, models.train_test_split(base))
 
 

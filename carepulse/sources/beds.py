@@ -35,7 +35,11 @@ def detect_delimiter(spark: SparkSession, path: str) -> str:
 
 
 def _typed(df: DataFrame) -> DataFrame:
-    """Counts and period as long (NULL when unreadable), ids and names as text."""
+    """Counts and period as long (NULL when unreadable), ids and names as text.
+
+    The nine fields come first; any other source columns follow unchanged, so
+    a row stays identifiable as a whole (duplicate checks compare every column).
+    """
     missing = [c for c in BED_FIELDS if c not in df.columns]
     if missing:
         raise ValueError(f"bed source lacks columns {missing}")
@@ -51,7 +55,8 @@ def _typed(df: DataFrame) -> DataFrame:
         elif types[name] != "string":
             c = c.cast("string")
         cols.append(c.alias(name))
-    return df.select(*cols)
+    extra = [F.col(f"`{c}`") for c in df.columns if c not in BED_FIELDS]
+    return df.select(*cols, *extra)
 
 
 def read_bed_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:

@@ -32,6 +32,27 @@ def test_latin1_bed_csv_keeps_accents_and_zeros(spark, tmp_path, sep):
     assert (got[0].COMP, got[0].LEITOS_EXISTENTES, got[0].UTI_TOTAL_SUS) == (202402, 10, None)
     assert got[1].LEITOS_SUS is None
     assert dict(df.dtypes)["COMP"] == "bigint"
+    assert df.columns[9:] == ["REGIAO", "DS_TIPO_UNIDADE", "EXTRA"]
+
+
+def test_bed_supply_counts_rows_identical_in_every_column_once(spark):
+    from carepulse.plans.indicators import monthly_bed_supply
+
+    # Rows equal in the nine kept fields but not in the unit type are two reports.
+    rows = [
+        (202402, "SUDESTE", "SP", "A", "0000001", "H", "GERAL", 10, 8, 2, 1),
+        (202402, "SUDESTE", "SP", "A", "0000001", "H", "GERAL", 10, 8, 2, 1),
+        (202402, "SUDESTE", "SP", "A", "0000001", "H", "DIA", 10, 8, 2, 1),
+    ]
+    schema = (
+        "COMP bigint, REGIAO string, UF string, MUNICIPIO string, CNES string, NOME_ESTABELECIMENTO string, "
+        "DS_TIPO_UNIDADE string, LEITOS_EXISTENTES bigint, LEITOS_SUS bigint, UTI_TOTAL_EXIST bigint, "
+        "UTI_TOTAL_SUS bigint"
+    )
+    from carepulse.sources.beds import _typed
+
+    got = monthly_bed_supply(_typed(spark.createDataFrame(rows, schema))).first()
+    assert (got.estabelecimentos, got.leitos_existentes) == (1, 20)
 
 
 def test_admission_files_union_by_name(spark, tmp_path):
