@@ -17,18 +17,20 @@ def _threshold(k: int, n: int) -> float:
 
 
 def _smallest_keys(keyed: DataFrame, key: Column, k: int, n: int) -> DataFrame:
-    """The k rows with the smallest keys.
+    """The k rows with the smallest keys, stored in the shared checkpoint folder.
 
     A filter keeps only rows under a cut-off chosen so that at least k
     survive with overwhelming probability; only that thin slice reaches the
-    final top-k, so no task ever holds more than about k rows.  If fewer
-    survive, the cut-off is widened and the filter retried (counts only).
+    final top-k, so no task ever holds more than about k rows.  The result
+    (k rows) is checkpointed and counted; in the rare case that fewer than k
+    survived, the cut-off is widened and the pass repeated.
     """
     t = _threshold(k, n)
     while True:
         thin = keyed.filter(key <= F.lit(t)) if t < 1.0 else keyed
-        if t >= 1.0 or thin.count() >= k:
-            return thin.orderBy(key).limit(k)
+        picked = thin.orderBy(key).limit(k).checkpoint(eager=True)
+        if t >= 1.0 or picked.count() >= k:
+            return picked
         t = min(1.0, t * 2)
 
 

@@ -73,12 +73,13 @@ def claim_value_summary(admissions: DataFrame) -> DataFrame:
 
 
 def capped_stay(admissions: DataFrame, cap: int = STAY_CAP_DAYS):
+    """Stay capped at ``cap`` days: at most cap + 1 distinct values, since stays are >= 0."""
     return F.least(F.col("dias_permanencia"), F.lit(cap))
 
 
 def stay_histogram(admissions: DataFrame, cap: int = STAY_CAP_DAYS, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Histogram of the stay capped at ``cap`` days, over every clean admission."""
-    return equal_width_histogram(admissions, capped_stay(admissions, cap), bins)
+    return equal_width_histogram(admissions, capped_stay(admissions, cap), bins, few_distinct_values=True)
 
 
 def sample_admissions(admissions: DataFrame, k: int = CHART_SAMPLE_ROWS, seed: int = 42) -> DataFrame:
@@ -95,7 +96,7 @@ def stay_histogram_sampled(
 ) -> DataFrame:
     """The chart's histogram: the capped stay of a uniform sample of ``k`` admissions."""
     sample = exact_sample(admissions.select("dias_permanencia"), k, seed)
-    return equal_width_histogram(sample, capped_stay(sample, cap), bins)
+    return equal_width_histogram(sample, capped_stay(sample, cap), bins, few_distinct_values=True)
 
 
 STAY_SUMMARY_EXACT_SQL = f"""

@@ -138,3 +138,11 @@ def test_value_counts_most_frequent_first(spark):
 
     df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("a",), ("c",)], "p string")
     assert [tuple(r) for r in value_counts(df, "p").collect()] == [("a", 2), ("b", 2), ("c", 1), (None, 1)]
+
+
+def test_histogram_single_pass_mode_agrees(spark):
+    values = [0, 0, 1, 5, 5, 5, 17, 60, 60, 33]
+    df = _ints(spark, values)
+    a = [tuple(r) for r in equal_width_histogram(df, F.col("x"), 30).collect()]
+    b = [tuple(r) for r in equal_width_histogram(df, F.col("x"), 30, few_distinct_values=True).collect()]
+    assert a == b
