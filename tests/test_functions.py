@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carepulse.functions import (
@@ -84,3 +86,37 @@ def test_month_label_and_thousands(spark):
     df = spark.createDataFrame([("02", 1234567), ("12", 999), ("2", 0), (None, 1000)], "m string, n long")
     rows = df.select(month_label(F.col("m")).alias("l"), thousands_dot(F.col("n")).alias("t")).collect()
     assert [(r.l, r.t) for r in rows] == [("Fev", "1.234.567"), ("Dez", "999"), (None, "0"), (None, "1.000")]
+
+
+def _python_parse_int(text):
+    """The integer rule written out in plain Python, for comparison."""
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    if not t or any(ch not in "0123456789+-.eE" for ch in t):
+        return None
+    try:
+        d = Decimal(t)
+    except InvalidOperation:
+        return None
+    if not d.is_finite() or abs(d) >= Decimal(10) ** 20:
+        return None
+    v = int(d.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    return v if -(2**31) <= v < 2**31 else None
+
+
+_number_text = st.one_of(
+    st.integers(min_value=-(2**33), max_value=2**33).map(str),
+    st.decimals(min_value=-10**6, max_value=10**6, places=3, allow_nan=False).map(str),
+    st.from_regex(r"\A[ ]?0{0,3}[0-9]{1,6}(\.[05])?[ ]?\Z"),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_number_text, min_size=1, max_size=40))
+def test_parse_int_matches_plain_rule(spark, texts):
+    rows = _one_col(spark, texts).select("x", parse_int("x").alias("v")).collect()
+    for r in rows:
+        assert r.v == _python_parse_int(r.x), r.x
