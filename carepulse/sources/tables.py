@@ -9,11 +9,14 @@ folder.  If a run stops between the two renames, the next write (or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
+
 _INCOMING = ".__incoming"
 _PREVIOUS = ".__previous"
 
@@ -60,24 +63,28 @@ def recover(spark: SparkSession, path: str) -> None:
             fs.rename(previous, path)
 
 
-def replace_table(df: DataFrame, path: str) -> int | None:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int | None:
     """Write ``df`` as the Parquet table at ``path``, replacing the old one atomically.
 
-    Returns the number of rows written, counted while writing.
+    ``partition_by`` lays the files out in one folder per value of those
+    columns.  Returns the number of rows written, counted while writing.
     """
     spark = df.sparkSession
     path = path.rstrip("/")
     seen = Observation("rows_written")
     df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if not _has_jvm(spark):
-        df.write.mode("overwrite").parquet(path)
+        writer.parquet(path)
         return seen.get["rows"]
     recover(spark, path)
     incoming = path + _INCOMING
     previous = path + _PREVIOUS
     # A stopped earlier attempt may have left a partial staging folder; the
     # overwrite below replaces it, and readers never look there.
-    df.write.mode("overwrite").parquet(incoming)
+    writer.parquet(incoming)
     fs = _FileSystem(spark, path)
     if fs.exists(path):
         fs.rename(path, previous)
@@ -107,13 +114,17 @@ class TableStore:
         return f"{self.base.rstrip('/')}/{layer}/{name}"
 
     def write(self, df: DataFrame, layer: str, name: str) -> int:
-        """Replace a table and return its row count."""
-        return replace_table(df, self.path(layer, name))
+        """Replace a table (partitioned as declared for it) and return its row count."""
+        return replace_table(df, self.path(layer, name), PARTITION_COLUMNS.get(name, ()))
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """A stored table, with its declared schema and column order when it has one."""
         target = self.path(layer, name)
         recover(self.spark, target)
-        return self.spark.read.parquet(target)
+        schema = TABLE_SCHEMAS.get(name)
+        if schema is None:
+            return self.spark.read.parquet(target)
+        return self.spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
     def exists(self, layer: str, name: str) -> bool:
         target = self.path(layer, name)

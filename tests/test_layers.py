@@ -43,16 +43,44 @@ def test_run_all_then_rerun(spark, tmp_path):
     assert report["gold_pressure_indicator"] == ("gold", 4)
     assert report["bronze_facility_registry"] == ("bronze", 1)
     before = _snapshot(spark, store)
+    # Admissions are stored one folder per reporting year and month; months read back as text.
+    import os
+
+    assert sorted(os.listdir(store.path("bronze", "bronze_admissions") + "/ANO_CMPT=2024")) == [
+        "MES_CMPT=02", "MES_CMPT=06", "MES_CMPT=08", "MES_CMPT=12",
+    ]
+    silver_back = store.read("silver", "silver_admissions")
+    assert silver_back.columns[-2:] == ["ano_competencia", "mes_competencia"]
+    assert dict(silver_back.dtypes)["mes_competencia"] == "string"
+    assert sorted({r.mes_competencia for r in silver_back.collect()}) == ["02", "06", "08", "12"]
+    bronze_back = store.read("bronze", "bronze_admissions")
+    assert bronze_back.columns[:3] == ["UF_ZI", "ANO_CMPT", "MES_CMPT"]
+    pruned = bronze_back.filter("MES_CMPT = '06'")
+    assert "PartitionFilters: [isnotnull(MES_CMPT" in pruned._jdf.queryExecution().executedPlan().toString()
     rerun = layers.run_layers(spark, store, None, layers=("silver", "gold")).collect()
     assert len(rerun) == 8
     assert _snapshot(spark, store) == before
     # A stop inside gold: one table swapped out and not yet back, a partial staging copy left.
     path = store.path("gold", "gold_municipal_volume")
-    import os
-
     os.rename(path, path + ".__previous")
     os.makedirs(store.path("gold", "gold_pressure_indicator") + ".__incoming/_temporary")
     layers.run_layers(spark, store, None, layers=("gold",))
     assert _snapshot(spark, store) == before
     leftovers = [n for n in os.listdir(tmp_path / "base" / "gold") if "__" in n]
     assert leftovers == []
+
+
+def test_stored_tables_match_declared_schemas(spark, tmp_path):
+    from carepulse.schemas import TABLE_SCHEMAS
+
+    store = TableStore(spark, str(tmp_path / "base"))
+    layers.run_layers(spark, store, _sources(spark, tmp_path))
+    for layer, names in layers.LAYER_TABLES.items():
+        for name in names:
+            if name not in TABLE_SCHEMAS:
+                continue
+            raw = spark.read.parquet(store.path(layer, name))
+            want = {f.name: f.dataType for f in TABLE_SCHEMAS[name].fields}
+            got = {f.name: f.dataType for f in raw.schema.fields if f.name not in ("ANO_CMPT", "MES_CMPT", "ano_competencia", "mes_competencia")}
+            assert {k: v for k, v in want.items() if k in got} == got, name
+            assert set(want) == {f.name for f in raw.schema.fields}, name
