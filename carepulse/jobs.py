@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.config import DEFAULT_SLICE, TWO_YEAR_SLICE
 from carepulse.plans import audits, bronze, explore, gold, indicators, layers, models, silver
 from carepulse.session import work_dir
+from carepulse.sources.admissions import ROW_ID_COLUMNS
+from carepulse.sources.landed import LandedSources
 from carepulse.sources.tables import TableStore, register_sql_table
 from carepulse.streaming.incremental import DEFAULT_CUTOFFS, load_bronze_incrementally
-from carepulse.sources.landed import LandedSources
 
 
 def _sources(spark: SparkSession, source_dir: str) -> LandedSources:
@@ -27,6 +28,12 @@ def _silver(spark: SparkSession, source_dir: str, slice_=DEFAULT_SLICE) -> DataF
     return silver.silver_admissions(bronze.bronze_admissions(claims, slice_))
 
 
+def _silver_with_row_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean admissions carrying each row's landed file and row index."""
+    claims = _sources(spark, source_dir).admission_claims(row_ids=True)
+    return silver.silver_admissions(bronze.bronze_admissions(claims, DEFAULT_SLICE, carry=ROW_ID_COLUMNS))
+
+
 def _capacity(spark: SparkSession, source_dir: str, slice_=DEFAULT_SLICE) -> DataFrame:
     beds = _sources(spark, source_dir).bed_reports()
     return silver.silver_facility_capacity(bronze.bronze_beds(beds, slice_))
@@ -204,11 +211,12 @@ def stay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stay_histogram_sampled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.stay_histogram_sampled(_silver(spark, source_dir))
+    return explore.stay_histogram_sampled(_silver_with_row_ids(spark, source_dir), row_id_cols=ROW_ID_COLUMNS)
 
 
 def sample_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.sample_admissions(_silver(spark, source_dir))
+    """Eager: 50,000 clean admissions, the same for the same landed files on any cluster."""
+    return explore.sample_admissions(_silver_with_row_ids(spark, source_dir), row_id_cols=ROW_ID_COLUMNS)
 
 
 # --- audits -----------------------------------------------------------------

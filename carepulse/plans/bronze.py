@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,15 @@ class NoSourceData(RuntimeError):
     """The landed source holds nothing at all for the requested state and year."""
 
 
-def bronze_admissions(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> DataFrame:
+def bronze_admissions(claims: DataFrame, slice_: Slice = DEFAULT_SLICE, carry: Sequence[str] = ()) -> DataFrame:
     """Claims of the slice's state, years and months; thirteen fields, text unchanged.
 
     Matching is exact text: the state is a prefix of ``UF_ZI``, ``'2'`` does
     not match month ``'02'`` and NULL never matches.  Repeated rows stay.  The
-    predicates reach the Parquet scan as pushed filters.
+    predicates reach the Parquet scan as pushed filters.  ``carry`` names
+    further columns to keep (row identities, landing metadata).
     """
-    return claims.filter(slice_.admission_filter()).select(*ADMISSION_FIELDS)
+    return claims.filter(slice_.admission_filter()).select(*ADMISSION_FIELDS, *carry)
 
 
 def _present_months(claims: DataFrame, slice_: Slice) -> tuple[int, set[tuple[str, str]]]:

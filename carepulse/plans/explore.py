@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,9 +84,17 @@ def stay_histogram(admissions: DataFrame, cap: int = STAY_CAP_DAYS, bins: int =
     return equal_width_histogram(admissions, capped_stay(admissions, cap), bins, few_distinct_values=True)
 
 
-def sample_admissions(admissions: DataFrame, k: int = CHART_SAMPLE_ROWS, seed: int = 42) -> DataFrame:
-    """Exactly min(k, n) clean admissions drawn uniformly without replacement."""
-    return exact_sample(admissions, k, seed)
+def sample_admissions(
+    admissions: DataFrame, k: int = CHART_SAMPLE_ROWS, seed: int = 42, row_id_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Exactly min(k, n) clean admissions drawn uniformly without replacement.
+
+    With ``row_id_cols`` (see ``read_admission_files(row_ids=True)``) each row's
+    key is a seeded hash of its identity, so the same seed and files give the
+    same sample on any cluster; the identity columns are dropped afterwards.
+    """
+    sample = exact_sample(admissions, k, seed, key_cols=list(row_id_cols) or None)
+    return sample.drop(*row_id_cols)
 
 
 def stay_histogram_sampled(
@@ -93,9 +103,11 @@ def stay_histogram_sampled(
     seed: int = 42,
     cap: int = STAY_CAP_DAYS,
     bins: int = HISTOGRAM_BINS,
+    row_id_cols: Sequence[str] = (),
 ) -> DataFrame:
     """The chart's histogram: the capped stay of a uniform sample of ``k`` admissions."""
-    sample = exact_sample(admissions.select("dias_permanencia"), k, seed)
+    ids = list(row_id_cols)
+    sample = exact_sample(admissions.select("dias_permanencia", *ids), k, seed, key_cols=ids or None)
     return equal_width_histogram(sample, capped_stay(sample, cap), bins, few_distinct_values=True)
 
 

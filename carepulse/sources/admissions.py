@@ -47,8 +47,20 @@ def _as_delivered(df: DataFrame) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+ROW_ID_COLUMNS: tuple[str, ...] = ("_arquivo", "_linha")
+
+
+def _with_row_ids(df: DataFrame) -> DataFrame:
+    """Add the landed file's name and the row's index within it: a stable identity of every row."""
+    return df.select(
+        "*",
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("_arquivo"),
+        F.col("_metadata.row_index").alias("_linha"),
+    )
+
+
 def read_admission_files(
-    spark: SparkSession, paths: Sequence[str] | str, harmonize_types: bool = False
+    spark: SparkSession, paths: Sequence[str] | str, harmonize_types: bool = False, row_ids: bool = False
 ) -> DataFrame:
     """Append landed claim files, matching columns by name.
 
@@ -58,14 +70,18 @@ def read_admission_files(
     another type (an id as a number in one month, as text in another), pass
     ``harmonize_types=True``: each group of files sharing a schema is then
     read on its own, cast to text and appended by name.
+
+    ``row_ids=True`` adds ``_arquivo`` and ``_linha`` (file name and row index
+    in it), which identify a row whatever the cluster or file split layout.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise FileNotFoundError("no admission files given")
+    tag = _with_row_ids if row_ids else (lambda df: df)
     if not harmonize_types:
-        return _as_delivered(spark.read.schema(CLAIM_SCHEMA).parquet(*paths))
+        return _as_delivered(tag(spark.read.schema(CLAIM_SCHEMA).parquet(*paths)))
     try:
-        return _as_delivered(spark.read.option("mergeSchema", "true").parquet(*paths))
+        return _as_delivered(tag(spark.read.option("mergeSchema", "true").parquet(*paths)))
     except Exception as exc:
         # Spark reports the conflict as CANNOT_MERGE_SCHEMAS (or an incompatible-type merge).
         if "CANNOT_MERGE" not in str(exc) and "Failed to merge" not in str(exc):
@@ -73,7 +89,7 @@ def read_admission_files(
     groups: dict[str, list[str]] = {}
     for p in paths:
         groups.setdefault(spark.read.parquet(p).schema.simpleString(), []).append(p)
-    frames = [_as_delivered(spark.read.parquet(*ps)) for ps in groups.values()]
+    frames = [_as_delivered(tag(spark.read.parquet(*ps))) for ps in groups.values()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

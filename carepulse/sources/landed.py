@@ -25,8 +25,8 @@ class LandedSources:
     def _path(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/{name}"
 
-    def admission_claims(self) -> DataFrame:
-        return read_admission_files(self.spark, [self._path("admission_claims.parquet")])
+    def admission_claims(self, row_ids: bool = False) -> DataFrame:
+        return read_admission_files(self.spark, [self._path("admission_claims.parquet")], row_ids=row_ids)
 
     def bed_reports(self) -> DataFrame:
         csv = self._path("bed_reports.csv")
