@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from carepulse.config import DEFAULT_SLICE
 from carepulse.functions.parsing import parse_int, state_prefix, trimmed
 from carepulse.operators.latest import latest_per_key
-from carepulse.plans.bronze import BRONZE_BEDS_SQL
-from carepulse.plans.silver import SILVER_ADMISSIONS_SQL, SILVER_CROSSWALK_SQL, SILVER_FACILITY_CAPACITY_SQL
-from carepulse.plans.sql_fragments import sql_int
+from carepulse.plans.bronze import BRONZE_BEDS_SQL, registry_records_sql
+from carepulse.plans.silver import (
+    SILVER_ADMISSIONS_SQL,
+    SILVER_CROSSWALK_SQL,
+    SILVER_FACILITY_CAPACITY_SQL,
+)
+from carepulse.plans.sql_fragments import sql_int, sql_json_field
 from carepulse.sources.admissions import CLAIM_COLUMNS
 from carepulse.sources.registry import cut_pages, explode_records, flatten_records
 
@@ -206,3 +210,24 @@ FROM (SELECT DISTINCT cnes FROM r) f
 CROSS JOIN (VALUES (202402), (202406), (202408), (202412)) p(comp)
 WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.cnes = f.cnes AND r.comp = p.comp)
 """
+
+LATEST_FACILITY_REGISTRY_SQL = f"""
+SELECT cnes, codigo_uf, nome_fantasia, municipio_codigo, bairro, possui_hospitalar, possui_centro_cirurgico,
+       latitude, longitude, atualizado_em
+FROM (
+  SELECT {sql_json_field('codigo_cnes', 'BIGINT')} AS cnes,
+         {sql_json_field('codigo_uf', 'BIGINT')} AS codigo_uf,
+         {sql_json_field('nome_fantasia', 'VARCHAR')} AS nome_fantasia,
+         {sql_json_field('codigo_municipio', 'BIGINT')} AS municipio_codigo,
+         {sql_json_field('bairro_estabelecimento', 'VARCHAR')} AS bairro,
+         {sql_json_field('estabelecimento_possui_atendimento_hospitalar', 'BIGINT')} AS possui_hospitalar,
+         {sql_json_field('estabelecimento_possui_centro_cirurgico', 'BIGINT')} AS possui_centro_cirurgico,
+         {sql_json_field('latitude_estabelecimento_decimo_grau', 'DOUBLE')} AS latitude,
+         {sql_json_field('longitude_estabelecimento_decimo_grau', 'DOUBLE')} AS longitude,
+         fetched_at AS atualizado_em,
+         row_number() OVER (PARTITION BY {sql_json_field('codigo_cnes', 'BIGINT')}
+                            ORDER BY fetched_at DESC, crawl_id DESC, page_no DESC, posicao DESC) AS rn
+  FROM ({registry_records_sql(None, None)})
+  WHERE {sql_json_field('codigo_cnes', 'BIGINT')} IS NOT NULL
+) WHERE rn = 1
+"""

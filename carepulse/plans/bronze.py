@@ -141,3 +141,61 @@ SELECT UF_ZI, ANO_CMPT, MES_CMPT, MUNIC_RES, MUNIC_MOV, DT_INTER, DT_SAIDA,
 FROM admission_claims
 WHERE starts_with(UF_ZI, '35') AND ANO_CMPT = '2024' AND MES_CMPT IN ('02', '06', '08', '12')
 """
+
+
+def registry_pages_sql(state_code: int | None, target: int | None) -> str:
+    """Expected-result SQL of the kept registry pages, with their records as a JSON array.
+
+    The first records of consecutive pages are compared as sorted (key, value)
+    lists, so key order does not matter.
+    """
+    if state_code is None:
+        matches = "n"
+    else:
+        matches = (
+            "(SELECT COUNT(*) FROM (SELECT unnest(json_extract(recs, '$[*]')) AS rec) u "
+            "WHERE json_type(rec, '$.codigo_uf') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"AND json_extract(rec, '$.codigo_uf')::DOUBLE = {state_code})"
+        )
+    target_rule = "" if target is None else f" AND matched_before < {target}"
+    return f"""
+WITH p AS (
+  SELECT crawl_id, page_no, fetched_at,
+         CASE WHEN json_type(body::JSON) = 'ARRAY' THEN body::JSON
+              ELSE json_extract(body::JSON, '$.estabelecimentos') END AS recs
+  FROM registry_pages
+), q AS (
+  SELECT *, COALESCE(CASE WHEN json_type(recs) = 'ARRAY' THEN json_array_length(recs) END, 0) AS n,
+         row_number() OVER (PARTITION BY crawl_id ORDER BY page_no) AS rk
+  FROM p
+), r AS (
+  SELECT *, {matches} AS n_uf,
+         CASE WHEN n > 0 THEN list_sort(map_entries(
+           json_transform(json_extract(recs, '$[0]'), '"MAP(VARCHAR, JSON)"'))) END AS sig
+  FROM q WHERE rk <= 100
+), r2 AS (
+  SELECT *, CASE WHEN n = 0 OR COALESCE(sig = LAG(sig) OVER (PARTITION BY crawl_id ORDER BY page_no), false)
+                 THEN 1 ELSE 0 END AS stop_here
+  FROM r
+), s AS (
+  SELECT *, MAX(stop_here) OVER (PARTITION BY crawl_id ORDER BY page_no ROWS UNBOUNDED PRECEDING) AS stopped,
+         COALESCE(SUM(n_uf) OVER (PARTITION BY crawl_id ORDER BY page_no
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS matched_before
+  FROM r2
+)
+SELECT crawl_id, page_no, fetched_at, recs, n, n_uf FROM s WHERE stopped = 0{target_rule}
+"""
+
+
+REGISTRY_PAGE_CUTOFF_SQL = f"""
+SELECT crawl_id, page_no, n::INTEGER AS registros, n_uf::INTEGER AS registros_uf
+FROM ({registry_pages_sql(35, 300)})
+"""
+
+
+def registry_records_sql(state_code: int | None, target: int | None) -> str:
+    """One row per record of the kept pages, with its position on the page."""
+    return f"""
+SELECT crawl_id, page_no, fetched_at, i AS posicao, json_extract(recs, '$[' || i || ']') AS rec
+FROM ({registry_pages_sql(state_code, target)}) k, generate_series(0, CAST(k.n AS BIGINT) - 1) g(i)
+"""

@@ -34,3 +34,10 @@ def sql_date(col: str) -> str:
         f"(CASE WHEN regexp_full_match({t}, '[0-9]{{8}}') "
         f"THEN TRY_CAST(try_strptime({t}, '%Y%m%d') AS DATE) END)"
     )
+
+
+def sql_json_field(name: str, kind: str) -> str:
+    """A field of the JSON record ``rec``: text decoded, other kinds cast (NULL when unreadable)."""
+    if kind == "VARCHAR":
+        return f"json_extract_string(rec, '$.{name}')"
+    return f"TRY_CAST(json_extract_string(rec, '$.{name}') AS {kind})"
