@@ -15,7 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.config import DEFAULT_SLICE, Slice
 from carepulse.plans import bronze, gold, silver
-from carepulse.plans.gold import GOLD_PRESSURE_INDICATOR_SQL
+from carepulse.plans.bronze import BRONZE_ADMISSIONS_SQL, BRONZE_BEDS_SQL
+from carepulse.plans.gold import (
+    GOLD_MONTHLY_SEASONALITY_SQL,
+    GOLD_MUNICIPAL_CAPACITY_SQL,
+    GOLD_MUNICIPAL_VOLUME_SQL,
+    GOLD_PRESSURE_INDICATOR_SQL,
+)
+from carepulse.plans.silver import (
+    SILVER_ADMISSIONS_SQL,
+    SILVER_CROSSWALK_SQL,
+    SILVER_FACILITIES_SQL,
+    SILVER_FACILITY_CAPACITY_SQL,
+)
 from carepulse.sources.landed import LandedSources
 from carepulse.sources.registry import archive_json
 from carepulse.sources.tables import TableStore
@@ -131,3 +143,34 @@ FROM ({GOLD_PRESSURE_INDICATOR_SQL})
 ORDER BY total_internacoes DESC, municipio_codigo
 LIMIT 5
 """
+
+# Expected-result SQL of each layer table; the bronze registry has one row per silver facility row.
+_TABLE_SQL: dict[str, str] = {
+    "bronze_admissions": BRONZE_ADMISSIONS_SQL,
+    "bronze_beds": BRONZE_BEDS_SQL,
+    "bronze_facility_registry": SILVER_FACILITIES_SQL,
+    "silver_admissions": SILVER_ADMISSIONS_SQL,
+    "silver_facility_capacity": SILVER_FACILITY_CAPACITY_SQL,
+    "silver_facilities": SILVER_FACILITIES_SQL,
+    "silver_crosswalk": SILVER_CROSSWALK_SQL,
+    "gold_monthly_seasonality": GOLD_MONTHLY_SEASONALITY_SQL,
+    "gold_municipal_volume": GOLD_MUNICIPAL_VOLUME_SQL,
+    "gold_municipal_capacity": GOLD_MUNICIPAL_CAPACITY_SQL,
+    "gold_pressure_indicator": GOLD_PRESSURE_INDICATOR_SQL,
+}
+
+
+def layer_counts_sql(chosen: Sequence[str]) -> str:
+    """Expected (camada, tabela, linhas) rows for a run of the ``chosen`` layers."""
+    parts = [
+        f"SELECT '{layer}' AS camada, '{name}' AS tabela, COUNT(*)::BIGINT AS linhas FROM ({_TABLE_SQL[name]})"
+        for layer in LAYERS
+        if layer in chosen
+        for name in LAYER_TABLES[layer]
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+RUN_ALL_LAYERS_SQL = layer_counts_sql(LAYERS)
+
+RERUN_LAYERS_SQL = layer_counts_sql(("silver", "gold"))
