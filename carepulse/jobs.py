@@ -183,6 +183,22 @@ def approx_distinct_facilities_by_municipality(spark: SparkSession, source_dir:
     return indicators.approx_distinct_facilities_by_municipality(_silver(spark, source_dir))
 
 
+def _silver_with(spark: SparkSession, source_dir: str, fields: tuple[str, ...]) -> DataFrame:
+    """Clean admissions carrying further source fields of the claims."""
+    claims = _sources(spark, source_dir).admission_claims()
+    return silver.silver_admissions(bronze.bronze_admissions(claims, DEFAULT_SLICE, carry=fields))
+
+
+def intensive_care_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Intensive-care days per intensive-care bed per treating municipality."""
+    return indicators.intensive_care_pressure(_silver_with(spark, source_dir, ("UTI_MES_TO",)), _capacity(spark, source_dir))
+
+
+def in_hospital_mortality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of clean admissions ending in death per treating municipality."""
+    return indicators.in_hospital_mortality(_silver_with(spark, source_dir, ("MORTE",)))
+
+
 def seasonality_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.seasonality_chart_series(gold_monthly_seasonality(spark, source_dir))
 

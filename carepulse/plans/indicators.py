@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carepulse.config import LONG_STAY_DAYS
 from carepulse.functions.formatting import month_label, thousands_dot
-from carepulse.functions.parsing import parse_int
+from carepulse.functions.parsing import parse_int, trimmed
 from carepulse.functions.rounding import round_half_away, safe_ratio
 from carepulse.operators.ranking import top_k
 from carepulse.plans.bronze import BRONZE_ADMISSIONS_SQL
@@ -17,7 +17,7 @@ from carepulse.plans.silver import (
     SILVER_FACILITY_CAPACITY_SQL,
     silver_admissions_sql_over,
 )
-from carepulse.plans.sql_fragments import sql_int
+from carepulse.plans.sql_fragments import WS, sql_double, sql_int
 
 MUNICIPALITY = "municipio_estabelecimento"
 
@@ -183,6 +183,48 @@ def approx_distinct_facilities_by_municipality(admissions: DataFrame, rsd: float
     )
 
 
+def intensive_care_pressure(admissions: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Intensive-care days per intensive-care bed per treating municipality.
+
+    ``admissions`` are clean admissions carrying the source field
+    ``UTI_MES_TO`` (intensive-care days; unreadable or negative counts as
+    unknown).  ICU beds come through the same crosswalk as the pressure
+    indicator: each (municipality, facility) pair lends the facility's rounded
+    mean ICU beds.  One pass over admissions: pair rollup, join, aggregate.
+    """
+    icu_days = parse_int("UTI_MES_TO")
+    pairs = (
+        _treated(admissions)
+        .withColumn("_uti", F.when(icu_days >= 0, icu_days))
+        .groupBy(MUNICIPALITY, "cnes")
+        .agg(F.count(F.lit(1)).alias("internacoes"), F.sum("_uti").alias("dias_uti"))
+    )
+    beds = capacity.filter(F.col("cnes").isNotNull()).select("cnes", "uti_existentes_media")
+    per_municipality = (
+        pairs.join(beds, "cnes", "left")
+        .groupBy(F.col(MUNICIPALITY).alias("municipio_codigo"))
+        .agg(
+            F.sum("internacoes").alias("total_internacoes"),
+            F.coalesce(F.sum("dias_uti"), F.lit(0)).cast("long").alias("dias_uti"),
+            F.sum("uti_existentes_media").alias("uti_existentes_total"),
+        )
+    )
+    return per_municipality.withColumn(
+        "dias_uti_por_leito_uti",
+        round_half_away(safe_ratio(F.col("dias_uti"), F.col("uti_existentes_total")), 2),
+    )
+
+
+def in_hospital_mortality(admissions: DataFrame) -> DataFrame:
+    """Admissions ending in death per treating municipality, from the carried source field ``MORTE``."""
+    died = trimmed("MORTE") == "1"
+    counted = _treated(admissions).groupBy(F.col(MUNICIPALITY).alias("municipio_codigo")).agg(
+        F.count(F.lit(1)).alias("total_internacoes"),
+        F.count_if(F.coalesce(died, F.lit(False))).alias("obitos"),
+    )
+    return counted.withColumn("taxa_mortalidade", safe_ratio(F.col("obitos"), F.col("total_internacoes")))
+
+
 def seasonality_chart_series(seasonality: DataFrame) -> DataFrame:
     """Monthly totals with a month label and the count formatted with '.' thousands."""
     return seasonality.select(
@@ -355,3 +397,41 @@ SELECT COMP AS comp, COUNT(DISTINCT {sql_int('CNES')}) AS estabelecimentos,
 FROM (SELECT DISTINCT * FROM bed_reports WHERE UF = 'SP' AND COMP BETWEEN 202401 AND 202412)
 GROUP BY 1
 """
+
+_BRONZE_WITH_ICU_AND_DEATH_SQL = BRONZE_ADMISSIONS_SQL.replace(
+    "DIAG_PRINC, CNES\nFROM", "DIAG_PRINC, CNES, UTI_MES_TO, MORTE\nFROM"
+)
+
+_CLEAN_WITH_ICU_AND_DEATH_SQL = f"""
+SELECT {sql_int('MUNIC_MOV')} AS municipio_estabelecimento, {sql_int('CNES')} AS cnes,
+       {sql_int('UTI_MES_TO')} AS dias_uti, MORTE
+FROM ({_BRONZE_WITH_ICU_AND_DEATH_SQL})
+WHERE {sql_int('DIAS_PERM')} >= 0 AND {sql_double('VAL_TOT')} >= 0
+"""
+
+INTENSIVE_CARE_PRESSURE_SQL = f"""
+WITH pairs AS (
+  SELECT municipio_estabelecimento, cnes, COUNT(*) AS internacoes,
+         SUM(CASE WHEN dias_uti >= 0 THEN dias_uti END) AS dias_uti
+  FROM ({_CLEAN_WITH_ICU_AND_DEATH_SQL}) WHERE municipio_estabelecimento IS NOT NULL
+  GROUP BY 1, 2
+), m AS (
+  SELECT p.municipio_estabelecimento AS municipio_codigo, SUM(p.internacoes) AS total_internacoes,
+         COALESCE(SUM(p.dias_uti), 0)::BIGINT AS dias_uti, SUM(c.uti_existentes_media) AS uti_existentes_total
+  FROM pairs p LEFT JOIN ({SILVER_FACILITY_CAPACITY_SQL}) c ON p.cnes = c.cnes
+  GROUP BY 1
+)
+SELECT municipio_codigo, total_internacoes::BIGINT AS total_internacoes, dias_uti, uti_existentes_total,
+       ROUND(dias_uti / NULLIF(uti_existentes_total, 0), 2) AS dias_uti_por_leito_uti
+FROM m
+"""
+
+IN_HOSPITAL_MORTALITY_SQL = f"""
+SELECT municipio_codigo, total_internacoes, obitos, obitos / total_internacoes::DOUBLE AS taxa_mortalidade
+FROM (
+  SELECT municipio_estabelecimento AS municipio_codigo, COUNT(*) AS total_internacoes,
+         COUNT(*) FILTER (WHERE trim(MORTE, {WS}) = '1')::BIGINT AS obitos
+  FROM ({_CLEAN_WITH_ICU_AND_DEATH_SQL}) WHERE municipio_estabelecimento IS NOT NULL
+  GROUP BY 1
+)
+"""

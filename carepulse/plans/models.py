@@ -41,6 +41,14 @@ def standardize_features(base: DataFrame) -> DataFrame:
     return z.select(KEY, *[f"z_{f}" for f in CLUSTER_FEATURES])
 
 
+def _parallelism(df: DataFrame) -> int:
+    """Task slots of the cluster (8 when the session does not expose them)."""
+    try:
+        return int(df.sparkSession.sparkContext.defaultParallelism)
+    except Exception:
+        return 8
+
+
 @dataclass(frozen=True)
 class KMeansChoice:
     """The best of several seeded k-means starts."""
@@ -75,7 +83,7 @@ def best_kmeans(
     try:
         # The starts are independent Spark jobs; submitting them from a few
         # threads lets the scheduler run them side by side.
-        workers = max(1, min(starts, base.sparkSession.sparkContext.defaultParallelism))
+        workers = max(1, min(starts, _parallelism(base)))
         with ThreadPoolExecutor(max_workers=workers) as pool:
             fitted = list(pool.map(fit, [seed + i for i in range(starts)]))
         cost, chosen_seed, model = min(fitted, key=lambda t: (t[0], t[1]))
