@@ -9,13 +9,14 @@ the action to the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepulse.config import DEFAULT_SLICE, TWO_YEAR_SLICE
 from carepulse.plans import audits, bronze, explore, gold, indicators, layers, models, silver
 from carepulse.session import work_dir
 from carepulse.sources.admissions import ROW_ID_COLUMNS
 from carepulse.sources.landed import LandedSources
-from carepulse.sources.tables import TableStore, register_sql_table
+from carepulse.sources.tables import TableStore, register_sql_table, upsert_latest
 from carepulse.streaming.incremental import DEFAULT_CUTOFFS, load_bronze_incrementally
 
 
@@ -73,9 +74,16 @@ def silver_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver(spark, source_dir)
 
 
-def admission_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+def admission_rejects(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    """Quarantine the rejected bronze rows as a table beside silver under ``base``; returns it.
+
+    Eager.  Without ``base`` a fresh shared folder is used.
+    """
     claims = _sources(spark, source_dir).admission_claims()
-    return silver.admission_rejects(bronze.bronze_admissions(claims, DEFAULT_SLICE))
+    rejects = silver.admission_rejects(bronze.bronze_admissions(claims, DEFAULT_SLICE))
+    store = TableStore(spark, base or work_dir(spark, "layers"))
+    store.write(rejects, "silver", "admission_rejects")
+    return store.read("silver", "admission_rejects")
 
 
 def silver_facility_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,8 +254,17 @@ def duplicate_admission_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.duplicate_admission_rows(_sources(spark, source_dir).admission_claims())
 
 
-def dedup_corrected_claims(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.dedup_corrected_claims(_sources(spark, source_dir).admission_claims())
+def dedup_corrected_claims(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
+    """Upsert every landed claim into the current-claims table at ``table_path``; returns it.
+
+    Eager.  Without ``table_path`` a fresh shared folder is used.  The claims
+    are first reduced to one version per claim number, then merged with the
+    stored table by the same version order.
+    """
+    path = table_path or f"{work_dir(spark, 'claims')}/current_claims"
+    current = audits.dedup_corrected_claims(_sources(spark, source_dir).admission_claims())
+    upsert_latest(spark, path, current, ["N_AIH"], audits.claim_version_order())
+    return spark.read.parquet(path)
 
 
 def stay_date_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,8 +285,15 @@ def bed_report_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.bed_report_gaps(bronze_beds(spark, source_dir), DEFAULT_SLICE.periods)
 
 
-def latest_facility_registry(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.latest_facility_registry(_sources(spark, source_dir).registry_pages())
+def latest_facility_registry(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
+    """Upsert the latest record of every facility into the registry table at ``table_path``; returns it.
+
+    Eager.  Without ``table_path`` a fresh shared folder is used.
+    """
+    path = table_path or f"{work_dir(spark, 'registry')}/current_registry"
+    latest = audits.latest_facility_registry(_sources(spark, source_dir).registry_pages())
+    upsert_latest(spark, path, latest, ["cnes"], [F.col("atualizado_em").desc()])
+    return spark.read.parquet(path)
 
 
 # --- models -----------------------------------------------------------------

@@ -63,9 +63,13 @@ def _bronze(sources: LandedSources, store: TableStore, slice_: Slice) -> list[tu
     return out
 
 
-def _silver(store: TableStore) -> list[tuple[str, str, int]]:
-    admissions = silver.silver_admissions(store.read("bronze", "bronze_admissions"))
+def _silver(store: TableStore, quarantine: bool = False) -> list[tuple[str, str, int]]:
+    bronze_rows = store.read("bronze", "bronze_admissions")
+    admissions = silver.silver_admissions(bronze_rows)
     out = [("silver", "silver_admissions", store.write(admissions, "silver", "silver_admissions"))]
+    if quarantine:
+        rejects = silver.admission_rejects(bronze_rows)
+        out.append(("silver", "admission_rejects", store.write(rejects, "silver", "admission_rejects")))
     capacity = silver.silver_facility_capacity(store.read("bronze", "bronze_beds"))
     out.append(("silver", "silver_facility_capacity", store.write(capacity, "silver", "silver_facility_capacity")))
     facilities = silver.silver_facilities(store.read("bronze", "bronze_facility_registry"))
@@ -100,12 +104,14 @@ def run_layers(
     sources: LandedSources | None = None,
     layers: Sequence[str] = LAYERS,
     slice_: Slice = DEFAULT_SLICE,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Write the chosen layers in order and return (camada, tabela, linhas) per table written.
 
     Bronze needs ``sources``; silver and gold read the stored tables of the
-    layer before, so they can be rerun alone.  The first failing step raises
-    and stops the run.
+    layer before, so they can be rerun alone.  With ``quarantine`` the bronze
+    rows that cleaning drops are also stored beside silver, with the reason.
+    The first failing step raises and stops the run.
     """
     unknown = [layer for layer in layers if layer not in LAYERS]
     if unknown:
@@ -119,7 +125,7 @@ def run_layers(
                 raise ValueError("the bronze layer needs the landed sources")
             step = _bronze(sources, store, slice_)
         elif layer == "silver":
-            step = _silver(store)
+            step = _silver(store, quarantine)
         else:
             step = _gold(store)
         for camada, tabela, linhas in step:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
@@ -98,6 +98,26 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return seen.get["rows"]
 
 
+def upsert_latest(
+    spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column]
+) -> int | None:
+    """Merge ``incoming`` rows into the table at ``path``, keeping one current row per key.
+
+    The stored rows and the incoming ones are ranked together by ``order``
+    (winner first) and the table is replaced atomically, so applying the same
+    batch twice changes nothing and a stop leaves the previous version.
+    Returns the number of rows stored.
+    """
+    from carepulse.operators.latest import latest_per_key
+
+    recover(spark, path)
+    exists = _FileSystem(spark, path).exists(path) if _has_jvm(spark) else False
+    merged = incoming
+    if exists:
+        merged = spark.read.schema(incoming.schema).parquet(path).unionByName(incoming)
+    return replace_table(latest_per_key(merged, keys, order), path)
+
+
 def table_rows(spark: SparkSession, path: str) -> int:
     """Row count of a stored table (answered from Parquet footers)."""
     return spark.read.parquet(path).count()

@@ -84,3 +84,13 @@ def test_stored_tables_match_declared_schemas(spark, tmp_path):
             got = {f.name: f.dataType for f in raw.schema.fields if f.name not in ("ANO_CMPT", "MES_CMPT", "ano_competencia", "mes_competencia")}
             assert {k: v for k, v in want.items() if k in got} == got, name
             assert set(want) == {f.name for f in raw.schema.fields}, name
+
+
+def test_quarantine_accounts_for_every_bronze_row(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "base"))
+    report = {
+        r.tabela: r.linhas
+        for r in layers.run_layers(spark, store, _sources(spark, tmp_path), quarantine=True).collect()
+    }
+    assert len(report) == 12
+    assert report["admission_rejects"] + report["silver_admissions"] == report["bronze_admissions"]

@@ -96,3 +96,19 @@ def test_stream_dedup_any_arrival_order(spark, tmp_path):
     fixed = out.filter(F.col("N_AIH") == "3500000000000").first()
     assert (fixed.MES_CMPT, fixed.VAL_TOT) == ("06", "150.00")
     assert os.path.isdir(str(tmp_path / "cp"))
+
+
+def test_upsert_current_claims_is_idempotent_and_order_free(spark, tmp_path):
+    from carepulse.sources.tables import upsert_latest
+
+    claims = _claims(spark)
+    path = str(tmp_path / "current")
+    order = audits.claim_version_order()
+    newer = claims.filter(F.year("loaded_at") == 2025)
+    older = claims.filter(F.year("loaded_at") == 2024)
+    upsert_latest(spark, path, audits.dedup_corrected_claims(newer), ["N_AIH"], order)
+    upsert_latest(spark, path, audits.dedup_corrected_claims(older), ["N_AIH"], order)
+    upsert_latest(spark, path, audits.dedup_corrected_claims(older), ["N_AIH"], order)
+    got = spark.read.parquet(path)
+    want = audits.dedup_corrected_claims(claims)
+    assert _rows(got, CLAIM_COLUMNS) == _rows(want, CLAIM_COLUMNS)
