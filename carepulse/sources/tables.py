@@ -1,14 +1,17 @@
 """Layer tables stored as Parquet folders under one base location.
 
-A table is replaced atomically: the new version is written next to it under
-a staging name, then swapped in with two renames on the cluster file system,
-so a reader sees either the old table or the new one, never a half-written
-folder.  If a run stops between the two renames, the next write (or
-``recover``) puts the previous version back first.
+A table is replaced atomically: the new version is written to a fresh
+staging folder (``_staging/<table>-<id>`` beside the table, never read as a
+table), then swapped in with two renames on the cluster file system, so a
+reader sees either the old table or the new one, never a half-written folder.
+The old version, moved aside by this same call, is then removed.  If a run
+stops between the two renames, the next write (or :func:`recover`) renames
+the previous version back; nothing a different run made is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 
 from carepulse.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
 
-_INCOMING = ".__incoming"
-_PREVIOUS = ".__previous"
+_STAGING = "_staging"
+_ASIDE = ".previous"
 
 
 class _FileSystem:
@@ -40,6 +43,13 @@ class _FileSystem:
     def delete_tree(self, path: str) -> None:
         self.fs.delete(self._Path(path), True)
 
+    def newest(self, pattern: str) -> str | None:
+        """The most recently modified path matching a glob pattern, if any."""
+        found = self.fs.globStatus(self._Path(pattern)) or []
+        if not found:
+            return None
+        return max(found, key=lambda st: st.getModificationTime()).getPath().toString()
+
 
 def _has_jvm(spark: SparkSession) -> bool:
     try:
@@ -48,19 +58,22 @@ def _has_jvm(spark: SparkSession) -> bool:
         return False
 
 
+def _staging_prefix(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{_STAGING}/{name}-"
+
+
 def recover(spark: SparkSession, path: str) -> None:
-    """Undo a swap that stopped half-way: bring the previous version back."""
+    """Undo a swap that stopped half-way: if the table is missing, rename the version set aside back."""
     if not _has_jvm(spark):
         return
     path = path.rstrip("/")
     fs = _FileSystem(spark, path)
-    previous = path + _PREVIOUS
-    if fs.exists(previous):
-        if fs.exists(path):
-            # The new version is in place; the saved copy is this writer's own.
-            fs.delete_tree(previous)
-        else:
-            fs.rename(previous, path)
+    if fs.exists(path):
+        return
+    aside = fs.newest(f"{_staging_prefix(path)}*{_ASIDE}")
+    if aside is not None:
+        fs.rename(aside, path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int | None:
@@ -73,24 +86,27 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     path = path.rstrip("/")
     seen = Observation("rows_written")
     df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     if not _has_jvm(spark):
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return seen.get["rows"]
     recover(spark, path)
-    incoming = path + _INCOMING
-    previous = path + _PREVIOUS
-    # A stopped earlier attempt may have left a partial staging folder; the
-    # overwrite below replaces it, and readers never look there.
-    writer.parquet(incoming)
+    stage = f"{_staging_prefix(path)}{uuid.uuid4().hex}"
+    aside = stage + _ASIDE
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(stage)
     fs = _FileSystem(spark, path)
+    moved_aside = False
     if fs.exists(path):
-        fs.rename(path, previous)
-    fs.rename(incoming, path)
-    if fs.exists(previous):
-        fs.delete_tree(previous)
+        fs.rename(path, aside)
+        moved_aside = True
+    fs.rename(stage, path)
+    if moved_aside:
+        fs.delete_tree(aside)
     try:
         spark.catalog.refreshByPath(path)
     except Exception:

@@ -74,16 +74,17 @@ def test_replace_table_is_atomic_and_recovers(spark, tmp_path):
     replace_table(spark.range(3), path)
     replace_table(spark.range(5), path)
     assert spark.read.parquet(path).count() == 5
-    assert sorted(os.listdir(tmp_path)) == ["t"]
+    assert os.listdir(tmp_path / "_staging") == []
     # A swap stopped between its two renames: the old version sits aside, nothing at the path.
-    os.rename(path, path + ".__previous")
+    os.rename(path, str(tmp_path / "_staging" / "t-stopped.previous"))
     recover(spark, path)
     assert spark.read.parquet(path).count() == 5
-    # A stopped write left a partial staging folder; the next write replaces it.
-    os.makedirs(path + ".__incoming/_temporary")
+    # A stopped write left a partial staging folder; it is never read and never reused.
+    os.makedirs(tmp_path / "_staging" / "t-partial" / "_temporary")
     replace_table(spark.range(7), path)
     assert spark.read.parquet(path).count() == 7
-    assert sorted(os.listdir(tmp_path)) == ["t"]
+    assert sorted(os.listdir(tmp_path)) == ["_staging", "t"]
+    assert os.listdir(tmp_path / "_staging") == ["t-partial"]
 
 
 def test_sql_table_sees_rewrites(spark, tmp_path):
