@@ -56,12 +56,9 @@ def main(argv: list[str] | None = None) -> int:
         layers.run_layers(spark, TableStore(spark, args.base), sources, chosen).show(truncate=False)
         return 0
     result = getattr(jobs, args.name)(spark, args.source_dir)
-    if args.format == "parquet":
-        rows = replace_table(result, args.output)
-    else:
-        result.write.mode("overwrite").option("header", "true").format(args.format).save(args.output)
-        rows = None
-    print(f"{args.name}: {'' if rows is None else f'{rows} rows '}written to {args.output}")
+    options = {"header": "true"} if args.format == "csv" else {}
+    rows = replace_table(result, args.output, fmt=args.format, options=options)
+    print(f"{args.name}: {rows} rows written to {args.output}")
     return 0
 
 

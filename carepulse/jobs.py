@@ -323,7 +323,7 @@ def municipal_pressure_profiles(spark: SparkSession, source_dir: str) -> DataFra
     Eager: the ten k-means starts run when this is called.
     """
     profiles = models.municipal_pressure_profiles(_stored_model_base(spark, source_dir))
-    profiles.write.mode("overwrite").option("header", "true").csv(
+    profiles.write.mode("errorifexists").option("header", "true").csv(
         f"{work_dir(spark, 'gold')}/municipios_com_cluster"
     )
     return profiles

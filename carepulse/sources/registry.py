@@ -137,6 +137,11 @@ def flatten_records(records: DataFrame, record_col: str = "record") -> DataFrame
     return out
 
 
-def archive_json(records: DataFrame, path: str, record_col: str = "record") -> None:
-    """Archive the raw records as UTF-8 JSON Lines, one record per line, accents unescaped."""
-    records.select(F.to_json(F.col(record_col)).alias("value")).write.mode("overwrite").text(path)
+def archive_json(records: DataFrame, path: str, record_col: str = "record") -> int | None:
+    """Archive the raw records as UTF-8 JSON Lines, one record per line, accents unescaped.
+
+    The archive replaces the previous one atomically; returns the records written.
+    """
+    from carepulse.sources.tables import replace_table
+
+    return replace_table(records.select(F.to_json(F.col(record_col)).alias("value")), path, fmt="text")

@@ -76,29 +76,37 @@ def recover(spark: SparkSession, path: str) -> None:
         fs.rename(aside, path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int | None:
-    """Write ``df`` as the Parquet table at ``path``, replacing the old one atomically.
+def replace_table(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> int | None:
+    """Write ``df`` as the table at ``path``, replacing the old one atomically.
 
     ``partition_by`` lays the files out in one folder per value of those
-    columns.  Returns the number of rows written, counted while writing.
+    columns; ``fmt`` and ``options`` choose the file format (Parquet by
+    default; CSV, JSON or text for exports).  Returns the number of rows
+    written, counted while writing.
     """
     spark = df.sparkSession
     path = path.rstrip("/")
     seen = Observation("rows_written")
     df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if not _has_jvm(spark):
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.save(path)
         return seen.get["rows"]
     recover(spark, path)
     stage = f"{_staging_prefix(path)}{uuid.uuid4().hex}"
     aside = stage + _ASIDE
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(stage)
+    writer.save(stage)
     fs = _FileSystem(spark, path)
     moved_aside = False
     if fs.exists(path):

@@ -14,6 +14,8 @@ with the same code as the batch jobs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,8 +202,9 @@ def stream_claim_dedup(
 
     The streaming state keeps, per claim number, the greatest version seen so
     far; each micro-batch upserts the claims it changed into a change table
-    (one folder per batch, rewritten whole if the batch is replayed), and the
-    current table is the newest change per claim.
+    (a fresh folder per batch attempt; a replayed batch writes the same rows
+    again), and the current table is the newest change per claim, so repeated
+    or partial attempts never change the result.
     """
     path = table_path.rstrip("/")
     best = (
@@ -212,7 +215,8 @@ def stream_claim_dedup(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.select("v.row.*").write.mode("overwrite").parquet(f"{path}/lote={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.select("v.row.*").write.mode("errorifexists").parquet(f"{path}/lote={batch_id}/tentativa={attempt}")
 
     query = (
         best.writeStream.outputMode("update")
@@ -227,6 +231,6 @@ def stream_claim_dedup(
 
 def current_claims(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest change of every claim in a change table written by :func:`stream_claim_dedup`."""
-    changes = spark.read.parquet(table_path)
+    changes = spark.read.parquet(table_path).drop("tentativa")
     latest = latest_per_key(changes, ["N_AIH"], [F.col("lote").desc(), *claim_version_order()])
     return latest.select(*CLAIM_COLUMNS)

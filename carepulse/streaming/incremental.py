@@ -1,14 +1,16 @@
 """Bronze admissions loaded batch by batch, with a durable record of committed batches.
 
 Rows are split into batches by their landing time ``loaded_at`` at fixed
-cut-offs.  Each batch is written to its own folder and then recorded in a
-commit log beside the table.  Readers only see recorded batches, so a batch
-stopped half-way is invisible; running it again overwrites its own folder,
-and a recorded batch is skipped, so reruns never lose or double rows.
+cut-offs.  Each attempt at a batch is written to a fresh folder
+(``lote=<n>/tentativa=<id>``) and then recorded in a commit log beside the
+table.  Readers only see the recorded attempt of each batch, so an attempt
+stopped half-way is invisible (and left alone); a recorded batch is skipped,
+so reruns never lose or double rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,9 @@ from carepulse.sources.admissions import ADMISSION_FIELDS
 DEFAULT_CUTOFFS: tuple[str, ...] = ("2024-07-01 00:00:00",)
 
 BATCH_COLUMN = "lote"
+ATTEMPT_COLUMN = "tentativa"
 _LOG = "_lotes_confirmados"
+_LOG_SCHEMA = "lote int, tentativa string, inicio string, fim string"
 
 
 def batch_bounds(cutoffs: Sequence[str]) -> list[tuple[str | None, str | None]]:
@@ -42,21 +46,24 @@ def _in_batch(lo: str | None, hi: str | None, last: bool) -> Column:
     return cond
 
 
-def committed_batches(spark: SparkSession, table_path: str) -> dict[int, tuple[str | None, str | None]]:
-    """Batches recorded in the table's commit log: id -> (lo, hi)."""
+def _log_rows(spark: SparkSession, table_path: str) -> list:
     log_path = f"{table_path.rstrip('/')}/{_LOG}"
     try:
-        rows = spark.read.schema("lote int, inicio string, fim string").json(log_path).collect()
+        return spark.read.schema(_LOG_SCHEMA).json(log_path).collect()
     except Exception:
-        return {}
-    return {r["lote"]: (r["inicio"], r["fim"]) for r in rows}
+        return []
+
+
+def committed_batches(spark: SparkSession, table_path: str) -> dict[int, tuple[str | None, str | None]]:
+    """Batches recorded in the table's commit log: id -> (lo, hi)."""
+    return {r["lote"]: (r["inicio"], r["fim"]) for r in _log_rows(spark, table_path)}
 
 
 def read_committed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored table restricted to committed batches."""
-    done = sorted(committed_batches(spark, table_path))
+    """The stored table restricted to the committed attempt of each batch (partition pruning)."""
+    attempts = [r["tentativa"] for r in _log_rows(spark, table_path)]
     table = spark.read.parquet(table_path.rstrip("/"))
-    return table.filter(F.col(BATCH_COLUMN).isin(*done)).drop(BATCH_COLUMN)
+    return table.filter(F.col(ATTEMPT_COLUMN).isin(*attempts)).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 def load_bronze_incrementally(
@@ -90,9 +97,11 @@ def load_bronze_incrementally(
             .filter(slice_.admission_filter())
             .select(*ADMISSION_FIELDS, "source_file", "loaded_at")
         )
-        rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={i}")
-        spark.createDataFrame([(i, lo, hi)], "lote int, inicio string, fim string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{path}/{_LOG}/{BATCH_COLUMN}={i}")
+        attempt = uuid.uuid4().hex
+        rows.write.mode("errorifexists").parquet(f"{path}/{BATCH_COLUMN}={i}/{ATTEMPT_COLUMN}={attempt}")
+        # The log entry is the commit: one small file, written only after the data.
+        spark.createDataFrame([(i, attempt, lo, hi)], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            f"{path}/{_LOG}/{BATCH_COLUMN}={i}"
+        )
         newly += 1
     return read_committed(spark, path)

@@ -48,7 +48,9 @@ def test_incremental_stop_and_resume(spark, tmp_path):
     cutoffs = ("2024-06-01 00:00:00", "2024-10-01 00:00:00")
     first = load_bronze_incrementally(claims, path, cutoffs=cutoffs, stop_after=1)
     # Debris of a batch stopped part-way: data written, never recorded.
-    claims.limit(3).select(*ADMISSION_FIELDS, "source_file", "loaded_at").write.parquet(f"{path}/lote=1")
+    claims.limit(3).select(*ADMISSION_FIELDS, "source_file", "loaded_at").write.parquet(
+        f"{path}/lote=1/tentativa=stopped"
+    )
     assert first.count() <= load_bronze_incrementally(claims, path, cutoffs=cutoffs, stop_after=0).count()
     final = load_bronze_incrementally(claims, path, cutoffs=cutoffs)
     again = load_bronze_incrementally(claims, path, cutoffs=cutoffs)
