@@ -2,10 +2,12 @@
 
     python -m carepulse list
     python -m carepulse layers SOURCE_DIR BASE [--layers bronze,silver,gold]
+    python -m carepulse analysis BASE
     python -m carepulse job NAME SOURCE_DIR OUTPUT [--format parquet|csv|json]
 
 ``layers`` materialises the chosen layers under BASE (bronze needs
-SOURCE_DIR) and prints the table report.  ``job`` runs one job and writes its
+SOURCE_DIR) and prints the table report; ``analysis`` then stores the charts'
+data and both models under BASE/analysis.  ``job`` runs one job and writes its
 result to OUTPUT, replacing what was there.  The session comes from the
 environment (``spark-submit`` settings or a local default).
 """
@@ -18,6 +20,7 @@ import sys
 
 from carepulse import jobs
 from carepulse.plans import layers
+from carepulse.plans.analysis import run_analysis
 from carepulse.session import build_session
 from carepulse.sources.landed import LandedSources
 from carepulse.sources.tables import TableStore, replace_table
@@ -39,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("source_dir")
     run.add_argument("base")
     run.add_argument("--layers", default="bronze,silver,gold")
+    analysis = sub.add_parser("analysis", help="charts' data and models from stored layers")
+    analysis.add_argument("base")
     job = sub.add_parser("job", help="run one job and write its result")
     job.add_argument("name", choices=job_names())
     job.add_argument("source_dir")
@@ -55,6 +60,9 @@ def main(argv: list[str] | None = None) -> int:
         sources = LandedSources(spark, args.source_dir) if "bronze" in chosen else None
         layers.run_layers(spark, TableStore(spark, args.base), sources, chosen).show(truncate=False)
         return 0
+    if args.command == "analysis":
+        run_analysis(spark, TableStore(spark, args.base)).show(truncate=False)
+        return 0
     result = getattr(jobs, args.name)(spark, args.source_dir)
     options = {"header": "true"} if args.format == "csv" else {}
     rows = replace_table(result, args.output, fmt=args.format, options=options)

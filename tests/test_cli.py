@@ -21,3 +21,19 @@ def test_job_writes_parquet(spark, data_root, tmp_path):
 def test_layers_command(spark, data_root, tmp_path, capsys):
     assert main(["layers", f"{data_root}/sf0.001", str(tmp_path / "lake")]) == 0
     assert "gold_pressure_indicator" in capsys.readouterr().out
+
+
+def test_analysis_after_layers(spark, data_root, tmp_path, capsys):
+    import os
+
+    from carepulse.plans.analysis import ANALYSIS_TABLES
+
+    lake = str(tmp_path / "lake")
+    assert main(["layers", f"{data_root}/sf0.001", lake]) == 0
+    assert main(["analysis", lake]) == 0
+    out = capsys.readouterr().out
+    assert all(name in out for name in ANALYSIS_TABLES)
+    csv = spark.read.option("header", "true").csv(f"{lake}/analysis/municipios_com_cluster.csv")
+    assert "perfil" in csv.columns
+    assert csv.count() == spark.read.parquet(f"{lake}/analysis/model_base").count()
+    assert os.path.isdir(f"{lake}/analysis/volume_feature_importances")
