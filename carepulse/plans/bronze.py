@@ -50,12 +50,12 @@ def _present_months(claims: DataFrame, slice_: Slice) -> tuple[int, set[tuple[st
     return row["n"], {(p["ANO_CMPT"], p["MES_CMPT"]) for p in row["present"]}
 
 
-def missing_months(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> DataFrame:
-    """Requested (year, month) pairs of the slice that the landed source lacks.
+def missing_month_pairs(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> list[tuple[str, str]]:
+    """Requested (year, month) pairs the landed source lacks, in request order.
 
     Raises :class:`NoSourceData` when the source holds no row at all for the
     state and years, since then every month would be reported and the cause is
-    elsewhere.  Eager: one aggregate over the pushed-down slice runs here.
+    elsewhere.  One aggregate over the pushed-down slice runs here.
     """
     n, present = _present_months(claims, slice_)
     if n == 0:
@@ -63,7 +63,12 @@ def missing_months(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> DataFram
             f"no admission claims for state {slice_.state} ({slice_.state_code}) "
             f"and years {', '.join(slice_.year_texts)}"
         )
-    gaps = [(y, m) for y in slice_.year_texts for m in slice_.month_texts if (y, m) not in present]
+    return [(y, m) for y in slice_.year_texts for m in slice_.month_texts if (y, m) not in present]
+
+
+def missing_months(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> DataFrame:
+    """The missing (ano_competencia, mes_competencia) pairs as a table; see :func:`missing_month_pairs`."""
+    gaps = missing_month_pairs(claims, slice_)
     return claims.sparkSession.createDataFrame(gaps, "ano_competencia string, mes_competencia string")
 
 
@@ -72,7 +77,7 @@ def warn_missing_months(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> lis
 
     Raises :class:`NoSourceData` when the state and years have no rows at all.
     """
-    gaps = sorted(f"{r[0]}-{r[1]}" for r in missing_months(claims, slice_).collect())
+    gaps = [f"{y}-{m}" for y, m in missing_month_pairs(claims, slice_)]
     if gaps:
         log.warning("requested months absent from the admission source: %s", ", ".join(gaps))
     return gaps
