@@ -1,5 +1,8 @@
 """Materialise bronze, silver and gold in order, each layer reading the stored one before.
 
+Within a layer, tables that do not read each other are written as concurrent
+Spark jobs, so small tables do not leave the cluster idle.
+
 Every table is replaced atomically (see :mod:`carepulse.sources.tables`), so a
 run stopped inside a layer can simply be restarted from that layer: tables
 already rewritten are rewritten again with the same content, and no reader
@@ -9,7 +12,8 @@ ever sees a half-written table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,50 +55,79 @@ LAYER_TABLES: dict[str, tuple[str, ...]] = {
 RESULT_SCHEMA = "camada string, tabela string, linhas bigint"
 
 
+Step = Callable[[], tuple[str, str, int]]
+
+
+def _together(steps: Sequence[Step]) -> list[tuple[str, str, int]]:
+    """Run independent table writes as concurrent Spark jobs; results in the given order.
+
+    The first failure (in the given order) is raised once every step ended.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
+def _write(store: TableStore, layer: str, name: str, df: DataFrame) -> tuple[str, str, int]:
+    return (layer, name, store.write(df, layer, name))
+
+
 def _bronze(sources: LandedSources, store: TableStore, slice_: Slice) -> list[tuple[str, str, int]]:
     claims = sources.admission_claims()
     bronze.warn_missing_months(claims, slice_)
-    out = [("bronze", "bronze_admissions", store.write(bronze.bronze_admissions(claims, slice_), "bronze", "bronze_admissions"))]
-    out.append(("bronze", "bronze_beds", store.write(bronze.bronze_beds(sources.bed_reports(), slice_), "bronze", "bronze_beds")))
     pages = sources.registry_pages()
-    archive_json(bronze.registry_raw_records(pages, slice_), store.path("bronze", "registry_records_json"))
-    registry = bronze.bronze_facility_registry(pages, slice_)
-    out.append(("bronze", "bronze_facility_registry", store.write(registry, "bronze", "bronze_facility_registry")))
-    return out
+
+    def registry() -> tuple[str, str, int]:
+        archive_json(bronze.registry_raw_records(pages, slice_), store.path("bronze", "registry_records_json"))
+        return _write(store, "bronze", "bronze_facility_registry", bronze.bronze_facility_registry(pages, slice_))
+
+    return _together([
+        lambda: _write(store, "bronze", "bronze_admissions", bronze.bronze_admissions(claims, slice_)),
+        lambda: _write(store, "bronze", "bronze_beds", bronze.bronze_beds(sources.bed_reports(), slice_)),
+        registry,
+    ])
 
 
 def _silver(store: TableStore, quarantine: bool = False) -> list[tuple[str, str, int]]:
     bronze_rows = store.read("bronze", "bronze_admissions")
-    admissions = silver.silver_admissions(bronze_rows)
-    out = [("silver", "silver_admissions", store.write(admissions, "silver", "silver_admissions"))]
+    first: list[Step] = [
+        lambda: _write(store, "silver", "silver_admissions", silver.silver_admissions(bronze_rows)),
+        lambda: _write(
+            store, "silver", "silver_facility_capacity",
+            silver.silver_facility_capacity(store.read("bronze", "bronze_beds")),
+        ),
+        lambda: _write(
+            store, "silver", "silver_facilities",
+            silver.silver_facilities(store.read("bronze", "bronze_facility_registry")),
+        ),
+    ]
     if quarantine:
-        rejects = silver.admission_rejects(bronze_rows)
-        out.append(("silver", "admission_rejects", store.write(rejects, "silver", "admission_rejects")))
-    capacity = silver.silver_facility_capacity(store.read("bronze", "bronze_beds"))
-    out.append(("silver", "silver_facility_capacity", store.write(capacity, "silver", "silver_facility_capacity")))
-    facilities = silver.silver_facilities(store.read("bronze", "bronze_facility_registry"))
-    out.append(("silver", "silver_facilities", store.write(facilities, "silver", "silver_facilities")))
-    crosswalk = silver.silver_crosswalk(store.read("silver", "silver_admissions"))
-    out.append(("silver", "silver_crosswalk", store.write(crosswalk, "silver", "silver_crosswalk")))
+        first.insert(1, lambda: _write(store, "silver", "admission_rejects", silver.admission_rejects(bronze_rows)))
+    out = _together(first)
+    out.append(
+        _write(store, "silver", "silver_crosswalk", silver.silver_crosswalk(store.read("silver", "silver_admissions")))
+    )
     return out
 
 
 def _gold(store: TableStore) -> list[tuple[str, str, int]]:
     admissions = store.read("silver", "silver_admissions")
-    out = [
-        ("gold", "gold_monthly_seasonality",
-         store.write(gold.gold_monthly_seasonality(admissions), "gold", "gold_monthly_seasonality")),
-        ("gold", "gold_municipal_volume",
-         store.write(gold.gold_municipal_volume(admissions), "gold", "gold_municipal_volume")),
-    ]
-    capacity = gold.gold_municipal_capacity(
-        store.read("silver", "silver_facility_capacity"), store.read("silver", "silver_crosswalk")
-    )
-    out.append(("gold", "gold_municipal_capacity", store.write(capacity, "gold", "gold_municipal_capacity")))
+    out = _together([
+        lambda: _write(store, "gold", "gold_monthly_seasonality", gold.gold_monthly_seasonality(admissions)),
+        lambda: _write(store, "gold", "gold_municipal_volume", gold.gold_municipal_volume(admissions)),
+        lambda: _write(
+            store, "gold", "gold_municipal_capacity",
+            gold.gold_municipal_capacity(
+                store.read("silver", "silver_facility_capacity"), store.read("silver", "silver_crosswalk")
+            ),
+        ),
+    ])
     indicator = gold.gold_pressure_indicator(
         store.read("gold", "gold_municipal_volume"), store.read("gold", "gold_municipal_capacity")
     )
-    out.append(("gold", "gold_pressure_indicator", store.write(indicator, "gold", "gold_pressure_indicator")))
+    out.append(_write(store, "gold", "gold_pressure_indicator", indicator))
     return out
 
 
