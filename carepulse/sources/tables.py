@@ -142,11 +142,6 @@ def upsert_latest(
     return replace_table(latest_per_key(merged, keys, order), path)
 
 
-def table_rows(spark: SparkSession, path: str) -> int:
-    """Row count of a stored table (answered from Parquet footers)."""
-    return spark.read.parquet(path).count()
-
-
 @dataclass(frozen=True)
 class TableStore:
     """Bronze, silver and gold tables under ``base``: ``<base>/<layer>/<table>``."""
