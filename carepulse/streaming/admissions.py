@@ -36,6 +36,16 @@ def claim_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     return reader.parquet(landing_dir)
 
 
+def _read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table the stream wrote, or an empty one with its schema when nothing has landed yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -68,7 +78,7 @@ def stream_bronze_admissions(
         .start()
     )
     _await(query)
-    return spark.read.parquet(table_path)
+    return _read_stored(spark, table_path, rows.schema)
 
 
 def _publish_snapshots(aggregate: DataFrame, snapshot_path: str, checkpoint_dir: str) -> None:
@@ -128,7 +138,7 @@ def stream_monthly_seasonality(
     sums = monthly_sums(_clean_stream(spark, landing_dir, slice_, files_per_batch))
     path = f"{state_dir.rstrip('/')}/somas_mensais"
     _publish_snapshots(sums, path, checkpoint_dir)
-    return seasonality_from_sums(spark.read.parquet(path))
+    return seasonality_from_sums(_read_stored(spark, path, sums.schema))
 
 
 def _rollup_snapshot(
@@ -137,7 +147,7 @@ def _rollup_snapshot(
     rollup = gold.municipal_facility_rollup(_clean_stream(spark, landing_dir, slice_, files_per_batch))
     path = f"{state_dir.rstrip('/')}/municipio_estabelecimento"
     _publish_snapshots(rollup, path, checkpoint_dir)
-    return spark.read.parquet(path)
+    return _read_stored(spark, path, rollup.schema)
 
 
 def stream_municipal_volume(

@@ -114,3 +114,12 @@ def test_upsert_current_claims_is_idempotent_and_order_free(spark, tmp_path):
     got = spark.read.parquet(path)
     want = audits.dedup_corrected_claims(claims)
     assert _rows(got, CLAIM_COLUMNS) == _rows(want, CLAIM_COLUMNS)
+
+
+def test_streams_before_anything_landed(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = streams.stream_bronze_admissions(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "c1"))
+    assert out.count() == 0 and out.columns == [*ADMISSION_FIELDS, "source_file", "loaded_at"]
+    season = streams.stream_monthly_seasonality(spark, str(landing), str(tmp_path / "s"), str(tmp_path / "c2"))
+    assert season.count() == 0 and season.columns[0] == "mes_competencia"
