@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse.config import DEFAULT_SLICE, Slice
 from carepulse.functions.rounding import round_half_away, safe_ratio
@@ -241,6 +242,9 @@ def stream_claim_dedup(
 
 def current_claims(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest change of every claim in a change table written by :func:`stream_claim_dedup`."""
-    changes = spark.read.parquet(table_path).drop("tentativa")
+    schema = T.StructType(
+        [*CLAIM_SCHEMA.fields, T.StructField("lote", T.LongType()), T.StructField("tentativa", T.StringType())]
+    )
+    changes = _read_stored(spark, table_path, schema).drop("tentativa")
     latest = latest_per_key(changes, ["N_AIH"], [F.col("lote").desc(), *claim_version_order()])
     return latest.select(*CLAIM_COLUMNS)

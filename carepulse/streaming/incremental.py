@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse.config import DEFAULT_SLICE, Slice
 from carepulse.sources.admissions import ADMISSION_FIELDS
@@ -59,10 +60,24 @@ def committed_batches(spark: SparkSession, table_path: str) -> dict[int, tuple[s
     return {r["lote"]: (r["inicio"], r["fim"]) for r in _log_rows(spark, table_path)}
 
 
+# Stored columns: the thirteen bronze fields and the landing metadata, then the batch folders.
+STORED_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ADMISSION_FIELDS]
+    + [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField(BATCH_COLUMN, T.IntegerType()),
+        T.StructField(ATTEMPT_COLUMN, T.StringType()),
+    ]
+)
+
+
 def read_committed(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored table restricted to the committed attempt of each batch (partition pruning)."""
     attempts = [r["tentativa"] for r in _log_rows(spark, table_path)]
-    table = spark.read.parquet(table_path.rstrip("/"))
+    if not attempts:
+        return spark.createDataFrame([], STORED_SCHEMA).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+    table = spark.read.schema(STORED_SCHEMA).parquet(table_path.rstrip("/"))
     return table.filter(F.col(ATTEMPT_COLUMN).isin(*attempts)).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 

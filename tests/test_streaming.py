@@ -123,3 +123,13 @@ def test_streams_before_anything_landed(spark, tmp_path):
     assert out.count() == 0 and out.columns == [*ADMISSION_FIELDS, "source_file", "loaded_at"]
     season = streams.stream_monthly_seasonality(spark, str(landing), str(tmp_path / "s"), str(tmp_path / "c2"))
     assert season.count() == 0 and season.columns[0] == "mes_competencia"
+
+
+def test_empty_batches_and_empty_dedup_stream(spark, tmp_path):
+    claims = _claims(spark).limit(0)
+    out = load_bronze_incrementally(claims, str(tmp_path / "b"))
+    assert out.count() == 0 and out.columns == [*ADMISSION_FIELDS, "source_file", "loaded_at"]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    cur = streams.stream_claim_dedup(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "c"))
+    assert cur.count() == 0 and cur.columns == list(CLAIM_COLUMNS)
