@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from carepulse.plans import audits, bronze
 from carepulse.sources.registry import cut_pages, explode_records, flatten_records
 
@@ -101,3 +104,61 @@ def test_latest_registry_prefers_latest_fetch_then_last_occurrence(spark):
     df = spark.createDataFrame(rows, "crawl_id string, page_no int, fetched_at timestamp, body string")
     got = {r.cnes: r.nome_fantasia for r in audits.latest_facility_registry(df).collect()}
     assert got == {1: "A3", 2: "B"}
+
+
+def _python_cutoff(crawls, state_code=35, target=300, max_pages=100):
+    """The stop rules written out in plain Python, for comparison."""
+    kept = []
+    for crawl, pages in crawls.items():
+        previous_first, matched = None, 0
+        for no, records in enumerate(pages[:max_pages]):
+            if not records:
+                break
+            first = json.dumps(records[0], sort_keys=True)
+            if first == previous_first:
+                break
+            previous_first = first
+            n_uf = sum(
+                1 for r in records
+                if isinstance(r.get("codigo_uf"), (int, float)) and not isinstance(r.get("codigo_uf"), bool)
+                and r["codigo_uf"] == state_code
+            )
+            kept.append((crawl, no, len(records), n_uf))
+            matched += n_uf
+            if matched >= target:
+                break
+    return sorted(kept)
+
+
+_record = st.builds(
+    lambda cnes, uf: {"codigo_cnes": cnes, "codigo_uf": uf, "nome_fantasia": f"H{cnes}"},
+    st.integers(1, 30),
+    st.sampled_from([35, 35, 33, "35", None]),
+)
+_page = st.lists(_record, min_size=0, max_size=4)
+
+
+@st.composite
+def _crawls(draw):
+    crawls = {}
+    for c in range(draw(st.integers(1, 3))):
+        pages = []
+        for _ in range(draw(st.integers(1, 6))):
+            if pages and pages[-1] and draw(st.booleans()) and draw(st.booleans()):
+                # The source repeats the previous page with the first record's keys reordered.
+                repeat = [dict(reversed(list(pages[-1][0].items()))), *pages[-1][1:]]
+                pages.append(repeat)
+            else:
+                pages.append(draw(_page))
+        crawls[f"c{c}"] = pages
+    return crawls
+
+
+@settings(max_examples=6, deadline=None)
+@given(_crawls(), st.integers(1, 6))
+def test_cutoff_matches_plain_rules(spark, crawls, target):
+    df = _pages(spark, crawls)
+    got = sorted(
+        (r.crawl_id, r.page_no, r.registros, r.registros_uf) for r in cut_pages(df, state_code=35, target=target).collect()
+    )
+    assert got == _python_cutoff(crawls, target=target)
