@@ -71,7 +71,9 @@ def best_kmeans(
     z = standardize_features(base)
     zcols = [f"z_{f}" for f in CLUSTER_FEATURES]
     features = VectorAssembler(inputCols=zcols, outputCol="features").transform(z).select(KEY, "features")
-    features = features.coalesce(1).cache()
+    # One partition in key order: the starts then see the same rows in the same
+    # order on any cluster, so a seed always gives the same clustering.
+    features = features.coalesce(1).sortWithinPartitions(KEY).cache()
     features.count()
 
     def fit(start_seed: int):
@@ -156,7 +158,9 @@ def fit_volume_forest(
     does; ``max_bins`` sets how finely continuous features are split.
     """
     data = _volume_features(base).join(split, KEY, "inner")
-    train = data.filter(F.col("conjunto") == TRAIN_SET)
+    # Bootstrap draws follow row order within partitions; a single partition in
+    # key order (the base has one row per municipality) makes the seed decisive.
+    train = data.filter(F.col("conjunto") == TRAIN_SET).coalesce(1).sortWithinPartitions(KEY)
     test = data.filter(F.col("conjunto") == TEST_SET)
     forest = RandomForestRegressor(
         numTrees=trees,
