@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from carepulse.config import DEFAULT_SLICE, Slice
 from carepulse.sources.admissions import ADMISSION_FIELDS
 
-DEFAULT_CUTOFFS: tuple[str, ...] = ("2024-07-01 00:00:00",)
+# Landing-time cut-offs between batches, as ISO instants with their zone.
+DEFAULT_CUTOFFS: tuple[str, ...] = ("2024-07-01T00:00:00Z",)
 
 BATCH_COLUMN = "lote"
 ATTEMPT_COLUMN = "tentativa"
@@ -29,7 +30,11 @@ _LOG_SCHEMA = "lote int, tentativa string, inicio string, fim string"
 
 
 def batch_bounds(cutoffs: Sequence[str]) -> list[tuple[str | None, str | None]]:
-    """Half-open [lo, hi) landing-time intervals; the first has no lower bound, the last no upper."""
+    """Half-open [lo, hi) landing-time intervals; the first has no lower bound, the last no upper.
+
+    A cut-off without a zone is read in the session time zone; give one
+    (``...Z`` or ``+00:00``) to pin it.
+    """
     edges: list[str | None] = [None, *sorted(cutoffs), None]
     return list(zip(edges[:-1], edges[1:]))
 
