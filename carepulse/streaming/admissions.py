@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,18 +69,37 @@ def stream_bronze_admissions(
     records committed files in its own log, so readers never see a batch
     twice or half.
     """
-    rows = claim_stream(spark, landing_dir, files_per_batch).filter(slice_.admission_filter()).select(
+    rows = _bronze_rows(spark, landing_dir, slice_, files_per_batch)
+    _await(_bronze_writer(rows, table_path, checkpoint_dir).trigger(availableNow=True).start())
+    return _read_stored(spark, table_path, rows.schema)
+
+
+def _bronze_rows(spark: SparkSession, landing_dir: str, slice_: Slice, files_per_batch: int | None) -> DataFrame:
+    return claim_stream(spark, landing_dir, files_per_batch).filter(slice_.admission_filter()).select(
         *ADMISSION_FIELDS, "source_file", "loaded_at"
     )
-    query = (
-        rows.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(query)
-    return _read_stored(spark, table_path, rows.schema)
+
+
+def _bronze_writer(rows: DataFrame, table_path: str, checkpoint_dir: str):
+    return rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint_dir)
+
+
+def start_bronze_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    table_path: str,
+    checkpoint_dir: str,
+    slice_: Slice = DEFAULT_SLICE,
+    every: str = "1 minute",
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Run the bronze ingest as a service: a micro-batch every ``every``; returns the running query.
+
+    Same output and checkpoint as :func:`stream_bronze_admissions`, so the two
+    can take turns on one table.
+    """
+    rows = _bronze_rows(spark, landing_dir, slice_, files_per_batch)
+    return _bronze_writer(rows, table_path, checkpoint_dir).trigger(processingTime=every).start()
 
 
 def _publish_snapshots(aggregate: DataFrame, snapshot_path: str, checkpoint_dir: str) -> None:
@@ -218,6 +238,11 @@ def stream_claim_dedup(
     or partial attempts never change the result.
     """
     path = table_path.rstrip("/")
+    _await(_dedup_writer(spark, landing_dir, path, checkpoint_dir, files_per_batch).trigger(availableNow=True).start())
+    return current_claims(spark, path)
+
+
+def _dedup_writer(spark: SparkSession, landing_dir: str, path: str, checkpoint_dir: str, files_per_batch):
     best = (
         claim_stream(spark, landing_dir, files_per_batch)
         .filter(F.col("N_AIH").isNotNull())
@@ -229,15 +254,20 @@ def stream_claim_dedup(
         attempt = uuid.uuid4().hex
         batch.select("v.row.*").write.mode("errorifexists").parquet(f"{path}/lote={batch_id}/tentativa={attempt}")
 
-    query = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(query)
-    return current_claims(spark, path)
+    return best.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+
+
+def start_claim_dedup_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    table_path: str,
+    checkpoint_dir: str,
+    every: str = "1 minute",
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Run the claim dedup as a service; read the current claims with :func:`current_claims`."""
+    writer = _dedup_writer(spark, landing_dir, table_path.rstrip("/"), checkpoint_dir, files_per_batch)
+    return writer.trigger(processingTime=every).start()
 
 
 def current_claims(spark: SparkSession, table_path: str) -> DataFrame:

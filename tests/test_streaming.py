@@ -133,3 +133,27 @@ def test_empty_batches_and_empty_dedup_stream(spark, tmp_path):
     landing.mkdir()
     cur = streams.stream_claim_dedup(spark, str(landing), str(tmp_path / "t"), str(tmp_path / "c"))
     assert cur.count() == 0 and cur.columns == list(CLAIM_COLUMNS)
+
+
+def test_service_mode_then_catch_up_share_one_checkpoint(spark, tmp_path):
+    claims = _claims(spark)
+    landing, table, cp = (str(tmp_path / n) for n in ("landing", "table", "cp"))
+    _land(claims, landing, range(1, 7))
+    service = streams.start_bronze_stream(spark, landing, table, cp, every="1 second")
+    try:
+        service.processAllAvailable()
+    finally:
+        service.stop()
+    _land(claims, landing, range(7, 13))
+    _land(claims, landing, None)
+    out = streams.stream_bronze_admissions(spark, landing, table, cp)
+    cols = [*ADMISSION_FIELDS, "source_file", "loaded_at"]
+    want = claims.filter(bronze.DEFAULT_SLICE.admission_filter()).select(*cols)
+    assert _rows(out, cols) == _rows(want, cols)
+    dedup = streams.start_claim_dedup_stream(spark, landing, str(tmp_path / "cur"), str(tmp_path / "cp2"), every="1 second")
+    try:
+        dedup.processAllAvailable()
+    finally:
+        dedup.stop()
+    current = streams.current_claims(spark, str(tmp_path / "cur"))
+    assert _rows(current, CLAIM_COLUMNS) == _rows(audits.dedup_corrected_claims(claims), CLAIM_COLUMNS)
