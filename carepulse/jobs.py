@@ -207,6 +207,11 @@ def in_hospital_mortality(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.in_hospital_mortality(_silver_with(spark, source_dir, ("MORTE",)))
 
 
+def mortality_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of clean admissions ending in death per main diagnosis."""
+    return indicators.mortality_by_diagnosis(_silver_with(spark, source_dir, ("MORTE",)))
+
+
 def seasonality_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.seasonality_chart_series(gold_monthly_seasonality(spark, source_dir))
 

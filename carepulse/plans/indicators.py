@@ -225,6 +225,21 @@ def in_hospital_mortality(admissions: DataFrame) -> DataFrame:
     return counted.withColumn("taxa_mortalidade", safe_ratio(F.col("obitos"), F.col("total_internacoes")))
 
 
+def mortality_by_diagnosis(admissions: DataFrame) -> DataFrame:
+    """Admissions ending in death per main diagnosis code (codes compared exactly, empty codes left out)."""
+    diag = F.col("diagnostico_principal")
+    died = trimmed("MORTE") == "1"
+    counted = (
+        admissions.filter(diag.isNotNull() & (diag != ""))
+        .groupBy("diagnostico_principal")
+        .agg(
+            F.count(F.lit(1)).alias("total_internacoes"),
+            F.count_if(F.coalesce(died, F.lit(False))).alias("obitos"),
+        )
+    )
+    return counted.withColumn("taxa_mortalidade", safe_ratio(F.col("obitos"), F.col("total_internacoes")))
+
+
 def seasonality_chart_series(seasonality: DataFrame) -> DataFrame:
     """Monthly totals with a month label and the count formatted with '.' thousands."""
     return seasonality.select(
@@ -404,7 +419,7 @@ _BRONZE_WITH_ICU_AND_DEATH_SQL = BRONZE_ADMISSIONS_SQL.replace(
 
 _CLEAN_WITH_ICU_AND_DEATH_SQL = f"""
 SELECT {sql_int('MUNIC_MOV')} AS municipio_estabelecimento, {sql_int('CNES')} AS cnes,
-       {sql_int('UTI_MES_TO')} AS dias_uti, MORTE
+       {sql_int('UTI_MES_TO')} AS dias_uti, MORTE, DIAG_PRINC AS diagnostico_principal
 FROM ({_BRONZE_WITH_ICU_AND_DEATH_SQL})
 WHERE {sql_int('DIAS_PERM')} >= 0 AND {sql_double('VAL_TOT')} >= 0
 """
@@ -435,3 +450,14 @@ FROM (
   GROUP BY 1
 )
 """
+
+MORTALITY_BY_DIAGNOSIS_SQL = f"""
+SELECT diagnostico_principal, total_internacoes, obitos, obitos / total_internacoes::DOUBLE AS taxa_mortalidade
+FROM (
+  SELECT diagnostico_principal, COUNT(*) AS total_internacoes,
+         COUNT(*) FILTER (WHERE trim(MORTE, {WS}) = '1')::BIGINT AS obitos
+  FROM ({_CLEAN_WITH_ICU_AND_DEATH_SQL})
+  WHERE diagnostico_principal IS NOT NULL AND diagnostico_principal <> ''
+  GROUP BY 1
+)
+"""
