@@ -27,6 +27,11 @@ def trimmed(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(_WHITESPACE))
 
 
+def _only_number_chars(t: Column) -> Column:
+    """True when the text uses only ASCII digits, '.', 'e', 'E', '+' and '-'."""
+    return F.length(F.translate(t, _NUMBER_CHARS, "")) == 0
+
+
 def parse_int(c: Column | str) -> Column:
     """Text to a 32-bit integer, or NULL.
 
@@ -36,7 +41,8 @@ def parse_int(c: Column | str) -> Column:
     '1e2' -> 100).  Empty, non-numeric or out-of-range text gives NULL.
     """
     t = trimmed(c)
-    as_decimal = t.try_cast("decimal(38,18)")
+    # The decimal fallback only sees plain ASCII number text ('１２' is not a number here).
+    as_decimal = F.when(_only_number_chars(t), t.try_cast("decimal(38,18)"))
     return F.coalesce(t.try_cast("int"), F.round(as_decimal, 0).try_cast("int"))
 
 
@@ -46,8 +52,7 @@ def parse_double(c: Column | str) -> Column:
     v = t.try_cast("double")
     # The cast alone also accepts 'NaN', 'Infinity' and '1.5d'; none of them is
     # made of number characters only.  Overflow ('1e999') is caught as infinite.
-    only_number_chars = F.length(F.translate(t, _NUMBER_CHARS, "")) == 0
-    return F.when(only_number_chars & (F.abs(v) < F.lit(float("inf"))), v)
+    return F.when(_only_number_chars(t) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_date(c: Column | str) -> Column:

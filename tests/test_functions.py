@@ -30,6 +30,7 @@ def test_parse_int_rules(spark):
     cases = {
         "0012": 12, " 12 ": 12, "\t7\n": 7, "12.5": 13, "-12.5": -13, "3.0": 3, "1e2": 100,
         "": None, "x": None, "NA": None, "3000000000": None, "-1": -1, "+7": 7, "NaN": None, None: None,
+        "\uff11\uff12": None, "\uff11\uff12.5": None,
     }
     rows = _one_col(spark, list(cases)).select("x", parse_int("x").alias("v")).collect()
     assert {r.x: r.v for r in rows} == cases
