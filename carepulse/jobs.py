@@ -44,7 +44,7 @@ def _capacity(spark: SparkSession, source_dir: str, slice_=DEFAULT_SLICE) -> Dat
 
 
 def bronze_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Default slice of the admission claims; warns about requested months the source lacks."""
+    """Default slice of the admission claims; warns (one aggregate, run here) about requested months the source lacks."""
     claims = _sources(spark, source_dir).admission_claims()
     bronze.warn_missing_months(claims, DEFAULT_SLICE)
     return bronze.bronze_admissions(claims, DEFAULT_SLICE)
@@ -55,7 +55,7 @@ def bronze_beds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def missing_months_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Requested months absent from the source; fails when the state and year have no rows."""
+    """Requested months absent from the source; fails when the state and year have no rows. Eager."""
     return bronze.missing_months(_sources(spark, source_dir).admission_claims(), DEFAULT_SLICE)
 
 
@@ -236,10 +236,12 @@ def claim_value_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eager: the capped stays are reduced to value counts here; binning is lazy."""
     return explore.stay_histogram(_silver(spark, source_dir))
 
 
 def stay_histogram_sampled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eager: draws the 50,000-row sample here."""
     return explore.stay_histogram_sampled(_silver_with_row_ids(spark, source_dir), row_id_cols=ROW_ID_COLUMNS)
 
 
@@ -319,6 +321,7 @@ def _stored_model_base(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eager: computes the feature means and deviations here."""
     return models.standardize_features(model_base(spark, source_dir))
 
 
@@ -335,11 +338,13 @@ def municipal_pressure_profiles(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def cluster_profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eager: fits the profiles (same seeds, same assignment as municipal_pressure_profiles)."""
     base = _stored_model_base(spark, source_dir)
     return models.cluster_profile_summary(models.municipal_pressure_profiles(base))
 
 
 def train_test_split_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eager: counts the model base and stores the test set."""
     return models.train_test_split(model_base(spark, source_dir))
 
 
@@ -354,10 +359,12 @@ def volume_drivers_predictions(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def volume_drivers_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eager: fits the forest when called (same fit as volume_drivers_predictions)."""
     return models.volume_drivers_scores(_forest(spark, source_dir).predictions)
 
 
 def volume_feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eager: fits the forest when called."""
     return models.volume_feature_importances(_forest(spark, source_dir))
 
 
