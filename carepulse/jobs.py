@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carepulse.config import DEFAULT_SLICE, TWO_YEAR_SLICE
 from carepulse.plans import audits, bronze, explore, gold, indicators, layers, models, silver
 from carepulse.session import work_dir
-from carepulse.sources.admissions import ROW_ID_COLUMNS
+from carepulse.sources.admissions import CLAIM_COLUMNS, ROW_ID_COLUMNS
 from carepulse.sources.landed import LandedSources
 from carepulse.sources.tables import TableStore, register_sql_table, upsert_latest
 from carepulse.streaming.incremental import DEFAULT_CUTOFFS, load_bronze_incrementally
@@ -264,13 +264,15 @@ def duplicate_admission_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedup_corrected_claims(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert every landed claim into the current-claims table at ``table_path``; returns it.
 
-    Eager.  Without ``table_path`` a fresh shared folder is used.  The claims
-    are first reduced to one version per claim number, then merged with the
-    stored table by the same version order.
+    Eager.  Without ``table_path`` a fresh shared folder is used.  The
+    claims and the stored table are ranked together by the version order,
+    so one window (one shuffle of the claims) does the merge.
     """
     path = table_path or f"{work_dir(spark, 'claims')}/current_claims"
-    current = audits.dedup_corrected_claims(_sources(spark, source_dir).admission_claims())
-    upsert_latest(spark, path, current, ["N_AIH"], audits.claim_version_order())
+    claims = _sources(spark, source_dir).admission_claims()
+    # One window over stored and incoming rows together: the only shuffle of the claims.
+    incoming = claims.filter(F.col("N_AIH").isNotNull()).select(*CLAIM_COLUMNS)
+    upsert_latest(spark, path, incoming, ["N_AIH"], audits.claim_version_order())
     return spark.read.parquet(path)
 
 
