@@ -300,9 +300,10 @@ def latest_facility_registry(spark: SparkSession, source_dir: str, table_path: s
     Eager.  Without ``table_path`` a fresh shared folder is used.
     """
     path = table_path or f"{work_dir(spark, 'registry')}/current_registry"
-    latest = audits.latest_facility_registry(_sources(spark, source_dir).registry_pages())
-    upsert_latest(spark, path, latest, ["cnes"], [F.col("atualizado_em").desc()])
-    return spark.read.parquet(path)
+    versions = audits.registry_record_versions(_sources(spark, source_dir).registry_pages())
+    # Stored rows keep their fetch position, so one window ranks old and new versions alike.
+    upsert_latest(spark, path, versions, ["cnes"], audits.registry_version_order())
+    return spark.read.parquet(path).select(*audits.REGISTRY_COLUMNS)
 
 
 # --- models -----------------------------------------------------------------

@@ -118,21 +118,22 @@ def bed_report_gaps(bronze_beds: DataFrame, periods: Sequence[int] = DEFAULT_SLI
     return expected.join(reported.distinct(), ["cnes", "comp"], "left_anti")
 
 
-def latest_facility_registry(pages: DataFrame, max_pages: int = 100) -> DataFrame:
-    """One current registry record per facility across every crawl.
+REGISTRY_COLUMNS: tuple[str, ...] = (
+    "cnes", "codigo_uf", "nome_fantasia", "municipio_codigo", "bairro", "possui_hospitalar",
+    "possui_centro_cirurgico", "latitude", "longitude", "atualizado_em",
+)
+
+
+def registry_record_versions(pages: DataFrame, max_pages: int = 100) -> DataFrame:
+    """Every registry record of the pages that count, renamed, with where and when it was fetched.
 
     Pages are cut by the empty-page, repeated-page and page-limit rules only
-    (no record target, no state filter); the record of the most recently
-    fetched page wins, and within a page the last occurrence.
+    (no record target, no state filter).  ``crawl_id``, ``page_no`` and
+    ``posicao`` stay beside the record so versions can be ranked.
     """
     kept = cut_pages(pages, state_code=None, target=None, max_pages=max_pages)
     flat = flatten_records(explode_records(kept)).filter(F.col("codigo_cnes").isNotNull())
-    latest = latest_per_key(
-        flat,
-        ["codigo_cnes"],
-        [F.col("fetched_at").desc(), F.col("crawl_id").desc(), F.col("page_no").desc(), F.col("posicao").desc()],
-    )
-    return latest.select(
+    return flat.select(
         F.col("codigo_cnes").alias("cnes"),
         "codigo_uf",
         "nome_fantasia",
@@ -143,9 +144,26 @@ def latest_facility_registry(pages: DataFrame, max_pages: int = 100) -> DataFram
         F.col("latitude_estabelecimento_decimo_grau").alias("latitude"),
         F.col("longitude_estabelecimento_decimo_grau").alias("longitude"),
         F.col("fetched_at").alias("atualizado_em"),
+        "crawl_id",
+        "page_no",
+        "posicao",
     )
 
 
+# The most recently fetched page wins; within a page, the last occurrence.
+REGISTRY_VERSION_ORDER = ("atualizado_em", "crawl_id", "page_no", "posicao")
+
+
+def registry_version_order():
+    return [F.col(c).desc() for c in REGISTRY_VERSION_ORDER]
+
+
+def latest_facility_registry(pages: DataFrame, max_pages: int = 100) -> DataFrame:
+    """One current registry record per facility across every crawl."""
+    versions = registry_record_versions(pages, max_pages)
+    return latest_per_key(versions, ["cnes"], registry_version_order()).select(*REGISTRY_COLUMNS)
+
+
 _ALL_CLAIM_COLUMNS = ", ".join(CLAIM_COLUMNS)
 
 RAW_COVERAGE_BY_STATE_MONTH_SQL = """
