@@ -37,3 +37,12 @@ def test_analysis_after_layers(spark, data_root, tmp_path, capsys):
     assert "perfil" in csv.columns
     assert csv.count() == spark.read.parquet(f"{lake}/analysis/model_base").count()
     assert os.path.isdir(f"{lake}/analysis/volume_feature_importances")
+
+
+def test_job_csv_export_replaces_previous(spark, data_root, tmp_path):
+    out = str(tmp_path / "top")
+    assert main(["job", "top_diagnoses", f"{data_root}/sf0.001", out, "--format", "csv"]) == 0
+    assert main(["job", "top_diagnoses", f"{data_root}/sf0.001", out, "--format", "csv"]) == 0
+    back = spark.read.option("header", "true").csv(out)
+    assert back.columns == ["posicao", "diagnostico_principal", "total_internacoes"]
+    assert back.count() == 20
