@@ -270,11 +270,70 @@ def start_claim_dedup_stream(
     return writer.trigger(processingTime=every).start()
 
 
-def current_claims(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest change of every claim in a change table written by :func:`stream_claim_dedup`."""
-    schema = T.StructType(
+_COMPACTIONS = "_compactoes"
+
+
+def _changes_schema() -> T.StructType:
+    return T.StructType(
         [*CLAIM_SCHEMA.fields, T.StructField("lote", T.LongType()), T.StructField("tentativa", T.StringType())]
     )
-    changes = _read_stored(spark, table_path, schema).drop("tentativa")
+
+
+def _latest_compaction(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
+    """The newest recorded compaction of a change table: (batch, attempt), if any."""
+    try:
+        rows = spark.read.schema("lote long, tentativa string").json(f"{table_path}/{_COMPACTIONS}").collect()
+    except Exception:
+        return None
+    if not rows:
+        return None
+    best = max(rows, key=lambda r: (r["lote"], r["tentativa"]))
+    return best["lote"], best["tentativa"]
+
+
+def _live_changes(spark: SparkSession, table_path: str) -> DataFrame:
+    """Changes a reader needs: the latest compacted snapshot and every later batch."""
+    changes = _read_stored(spark, table_path, _changes_schema())
+    compaction = _latest_compaction(spark, table_path)
+    if compaction is None:
+        return changes
+    upto, attempt = compaction
+    return changes.filter((F.col("lote") > upto) | (F.col("tentativa") == attempt))
+
+
+def current_claims(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest change of every claim in a change table written by :func:`stream_claim_dedup`."""
+    changes = _live_changes(spark, table_path.rstrip("/")).drop("tentativa")
     latest = latest_per_key(changes, ["N_AIH"], [F.col("lote").desc(), *claim_version_order()])
     return latest.select(*CLAIM_COLUMNS)
+
+
+def compact_claim_changes(spark: SparkSession, table_path: str) -> int | None:
+    """Fold the change table into one snapshot so readers stop scanning its whole history.
+
+    The snapshot covers every batch before the newest one: a batch starts only
+    after the previous one finished, so those are complete even while the
+    stream runs.  It is written as a fresh attempt of that batch and then
+    recorded; readers then read the snapshot and the later batches only.
+    Nothing is deleted: superseded folders stay until a retention job removes
+    them.  Returns the batch the snapshot covers, or None when there is
+    nothing to fold.
+    """
+    path = table_path.rstrip("/")
+    live = _live_changes(spark, path)
+    newest = live.agg(F.max("lote")).first()[0]
+    if newest is None or newest == 0:
+        return None
+    upto = newest - 1
+    folded = latest_per_key(
+        live.filter(F.col("lote") <= upto).drop("tentativa"),
+        ["N_AIH"],
+        [F.col("lote").desc(), *claim_version_order()],
+    ).select(*CLAIM_COLUMNS)
+    attempt = f"compactado-{uuid.uuid4().hex}"
+    folded.write.mode("errorifexists").parquet(f"{path}/lote={upto}/tentativa={attempt}")
+    # The record is the commit: written only once the snapshot is complete.
+    spark.createDataFrame([(upto, attempt)], "lote long, tentativa string").coalesce(1).write.mode(
+        "errorifexists"
+    ).json(f"{path}/{_COMPACTIONS}/{attempt}")
+    return upto
