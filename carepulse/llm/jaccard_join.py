@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.hashing import mix, read_words, text_chunks, windows
-from carepulse.llm.links import components, filter_bit, id_filter, match_groups, spread_groups
+from carepulse.llm.links import bit_table, components, filter_bit, match_groups, spread_groups
 
 SIMILARITY = 0.8
 WORDS = 5
@@ -52,8 +52,8 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, word
         _alike(similarity - CANDIDATE_MARGIN))
     clusters = components(near)
 
-    wanted = id_filter(clusters.select("id"))
-    full = texts.select("doc_id", "text", filter_bit("doc_id").alias("bit")).mapInArrow(
+    wanted = bit_table(clusters.select(filter_bit(F.xxhash64("id"))))
+    full = texts.select("doc_id", "text", filter_bit(F.xxhash64("doc_id")).alias("bit")).mapInArrow(
         _full_sets(words, wanted), "id long, payload binary")
     members = clusters.join(sets.select("id", "weight"), "id").select(
         F.col("component").alias("group"), "id", "weight")

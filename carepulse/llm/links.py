@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PART_ROWS = 512
@@ -105,23 +105,23 @@ def components(edges: DataFrame) -> DataFrame:
             return known
 
 
-def id_filter(ids: DataFrame) -> np.ndarray:
-    """Bit table of the ids in the only column of `ids`: its size is fixed, however many there are.
+def bit_table(keys: DataFrame) -> np.ndarray:
+    """Which filter bits the only column of `keys`, made with `filter_bit`, holds; its size is fixed.
 
-    Look ids up with `filter_bit`. A set bit may belong to another id, so an exact join must follow.
+    A set bit may stem from another key, so an exact join must follow a lookup in `bit_table(...)[bit - 1]`.
     """
-    bits = ids.select(filter_bit(ids.columns[0]).alias("_bit"))
-    rows = bits.groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits")).collect()
+    bit = keys.columns[0]
+    rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")).collect()
     table = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
     for bucket, packed in rows:
         table[bucket - 1] = np.frombuffer(packed, np.uint8)
     return np.unpackbits(table.ravel(), bitorder="little").view(bool)
 
 
-def filter_bit(column: str):
-    """Place of an id in the table of `id_filter`; counts from 1, as Spark's bitmaps do."""
-    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+def filter_bit(hashed: Column) -> Column:
+    """Bit of a hash in `bit_table`; counts from 1, as Spark's bitmaps do."""
+    return F.pmod(hashed, F.lit(FILTER_BITS)) + 1
 
 
 def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:

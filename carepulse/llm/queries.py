@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.llm.decontaminate import contaminated_documents
 from carepulse.llm.jaccard_join import similar_documents
 from carepulse.llm.line_dedup import drop_shared_lines
 from carepulse.llm.quality import score_quality, train_quality
 from carepulse.llm.toxicity import score_toxicity, train_toxicity
 from carepulse.llm.url_filter import UrlRule, filter_urls
+from carepulse.llm.vector_dedup import similar_vectors
 
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -57,3 +59,14 @@ def _held_out():
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class and number of links of every document, linked at a Jaccard similarity of 0.8 over five-word n-grams."""
     return similar_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and component of every vector, linked at a cosine of 0.98 inside its label."""
+    return similar_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item, also where its names and numbers were exchanged."""
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet")
+    return contaminated_documents(documents, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
