@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.llm.byte_bpe import decode, encode, read_ranks
 from carepulse.llm.decontaminate import contaminated_documents
 from carepulse.llm.jaccard_join import similar_documents
 from carepulse.llm.line_dedup import drop_shared_lines
@@ -70,3 +73,16 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item, also where its names and numbers were exchanged."""
     documents = spark.read.parquet(f"{source_dir}/documents.parquet")
     return contaminated_documents(documents, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to.
+
+    `rank_file` defaults to byte_bpe_multi_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    """
+    ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet")
+    encoded = documents.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
