@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm.byte_bpe import decode, encode, read_ranks
 from carepulse.llm.decontaminate import contaminated_documents
+from carepulse.llm.identifiers import KINDS, find_identifiers
 from carepulse.llm.jaccard_join import similar_documents
 from carepulse.llm.line_dedup import drop_shared_lines
 from carepulse.llm.quality import score_quality, train_quality
@@ -54,7 +55,7 @@ def documents_without_shared_lines(spark: SparkSession, source_dir: str) -> Data
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def _held_out():
+def _held_out() -> Column:
     """One document in five, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
@@ -86,3 +87,18 @@ def document_tokens(spark: SparkSession, source_dir: str, rank_file: str | None
     return encoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what fixed patterns find, and all spans."""
+    found = find_identifiers(spark.read.parquet(f"{source_dir}/documents.parquet"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
