@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
@@ -41,6 +41,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def parts(columns: Iterator[pa.Array], rows: int = 500) -> Iterator[list]:
+    """The values of successive Arrow columns, a few rows at a time, so that few exist as Python objects at once."""
+    for column in columns:
+        for start in range(0, len(column), rows):
+            yield column.slice(start, rows).to_pylist()
+        del column
+        pa.default_memory_pool().release_unused()
+
+
 def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, boundaries) of consecutive rows of a string column, about CHUNK_BYTES at a time."""
     if isinstance(column, pa.ChunkedArray):

@@ -60,15 +60,15 @@ def find_identifiers(documents: DataFrame) -> DataFrame:
     """(doc_id, base_spans, spans) of every row of `documents` (doc_id, text).
 
     Spans are arrays of (kind, start, end) in code points, end exclusive, by start and then by kind. `base_spans`
-    holds what the fixed patterns find and `spans` also what contexts give away. Null texts are empty. Rows with the
-    same doc_id, or none, get the same further spans only if they are alike, as these are kept by row.
+    holds what the fixed patterns find and `spans` also what contexts give away. Null texts are empty. Each row is
+    judged by itself, also where a doc_id is null or comes twice.
     """
     read = documents.select("doc_id", "text").mapInArrow(
         _read, "doc_id long, base_spans array<struct<kind:string,start:int,end:int>>, places array<struct<kind:string,"
-               "start:int,end:int,value:string,patterns:array<string>>>").checkpoint()
+               "start:int,end:int,value:string,patterns:array<string>>>",
+    ).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     trusted = _trusted_patterns(read)
-    rows = read.withColumn("_row", F.monotonically_increasing_id())  # stored rows keep their order
-    unknown = rows.select("_row", F.explode(F.filter("places", lambda place: place["kind"].isNull())).alias("place"))
+    unknown = read.select("_row", F.explode(F.filter("places", lambda place: place["kind"].isNull())).alias("place"))
     further = (
         unknown.select("_row", "place.start", "place.end", F.explode("place.patterns").alias("pattern"))
         .join(trusted, "pattern")
@@ -80,7 +80,7 @@ def find_identifiers(documents: DataFrame) -> DataFrame:
         span["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), span["kind"]).alias("place"),
         span["end"].alias("end"), span["kind"].alias("kind")))
     spans = F.transform(F.sort_array(order), lambda span: F.struct(span["kind"], span["start"], span["end"]))
-    return rows.join(further, "_row", "left").select("doc_id", "base_spans", spans.alias("spans"))
+    return read.join(further, "_row", "left").select("doc_id", "base_spans", spans.alias("spans"))
 
 
 def _trusted_patterns(read: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def _sketched(words: int):
             sums, sketches = np.zeros((2, size), np.uint64), [None] * size
             for row, found in _shingle_sets(batch["text"], words):
                 sums[0, row], sums[1, row] = mix(found).sum(), mix(found ^ _FACTORS[0]).sum()
-                least = np.full(POSITIONS, np.iinfo(np.uint64).max)
+                least = np.full(POSITIONS, np.iinfo(np.uint64).max, np.uint64)
                 for start in range(0, len(found), 256):
                     least = np.minimum(least, (found[start : start + 256, None] * _FACTORS).min(axis=0))
                 sketches[row] = mix(least).astype(np.uint16).tobytes()

@@ -14,13 +14,15 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+
+from carepulse.llm.hashing import parts
 
 BITS = 18
-CHANCE = 4.0  # standard errors that a log ratio must lie away from zero
+CHANCE = 16.0  # likelihood-ratio statistic below which an indicator's link with the label may be chance
 
 
 @dataclass(frozen=True)
@@ -66,17 +68,17 @@ class LinearModel:
         """Score of a text column; null counts as empty."""
         grams, features, weights, intercept = self.grams, self.features, self.weights, self.intercept
 
-        @pandas_udf("double")
-        def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @arrow_udf("double")
+        def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             table = np.zeros(1 << BITS)
             table[features] = weights
             used, slots = table != 0, np.zeros(1 << BITS, np.int32)
-            for texts in batches:
+            for texts in parts(columns):
                 margins = np.full(len(texts), intercept)
                 for row, one in enumerate(texts):
                     found = grams.of(one)
                     margins[row] += table[_once(found[used[found]], slots)].sum()
-                yield pd.Series(1 / (1 + np.exp(-np.clip(margins, -50, 50))))
+                yield pa.array(1 / (1 + np.exp(-np.clip(margins, -50, 50))))
 
         return scored(text)
 
@@ -102,16 +104,18 @@ def train(texts: DataFrame, labels: DataFrame, id_column: str, label: str, grams
     # At most max_rows small rows, so that the texts themselves are not shuffled by id.
     sample = texts.select(F.col(id_column).alias("_id"), F.col("text").alias("_text")).join(F.broadcast(wanted), "_id")
 
-    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries, marks, slots = [], [], np.zeros(1 << BITS, np.int32)
         for batch in batches:
             for text, mark in zip(batch["_text"], batch["_label"]):
-                entries.append(_once(grams.of(text), slots).astype(np.int32))
-                marks.append(mark)
+                entries.append(_once(grams.of(text.as_py()), slots).astype(np.int32))
+                marks.append(mark.as_py())
         features, weights, intercept = _fit_rows(entries, np.array(marks, float), fit)
-        yield pd.DataFrame({"feature": np.append(features, -1), "weight": np.append(weights, intercept)})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(features, -1).astype(np.int32)), pa.array(np.append(weights, intercept))],
+            ["feature", "weight"])
 
-    rows = sample.repartition(1).sortWithinPartitions(F.xxhash64("_id"), "_id").mapInPandas(
+    rows = sample.repartition(1).sortWithinPartitions(F.xxhash64("_id"), "_id").mapInArrow(
         fitted, "feature int, weight double").toPandas()
     features, weights = rows["feature"].to_numpy(), rows["weight"].to_numpy()
     if not len(rows):
@@ -126,17 +130,12 @@ def fit_logistic(features: np.ndarray, rows: np.ndarray, values: np.ndarray, lab
     size = int(features.max(initial=-1)) + 1
     weights, ahead = np.zeros(size + 1), np.zeros(size + 1)
     squares = np.bincount(rows, values * values, n) + 1
-    rate = 4 / (squares.max() * n / 4 + penalty)
-    previous = np.inf
+    rate = 1 / (squares.sum() / 4 + penalty)  # no step overshoots
     for step in range(1, steps + 1):
         margins = np.bincount(rows, ahead[features] * values, n) + ahead[-1]
         errors = 1 / (1 + np.exp(-np.clip(margins, -50, 50))) - labels
         slope = np.append(np.bincount(features, errors[rows] * values, size) + penalty * ahead[:-1], errors.sum())
         moved = ahead - rate * slope
-        loss = np.logaddexp(0, margins).sum() - labels @ margins + penalty * (ahead[:-1] ** 2).sum() / 2
-        if loss > previous:  # too far: start again from here with smaller steps
-            rate, moved = rate / 2, weights
-        previous = loss
         ahead = moved + (step - 1) / (step + 2) * (moved - weights)
         weights = moved
     return weights[:-1], float(weights[-1])
@@ -179,10 +178,8 @@ def _fit_rows(entries: list[np.ndarray], labels: np.ndarray, fit: Fit) -> tuple[
     counts = [np.zeros(1 << BITS), np.zeros(1 << BITS)]
     for found, label in zip(entries, labels):
         counts[int(label)][found] += 1
-    with_one, with_zero = counts[1] + 0.5, counts[0] + 0.5
-    ratios = np.log(with_one / (ones + 1)) - np.log(with_zero / (n - ones + 1))
-    spread = np.sqrt(np.maximum(1 / with_one - 1 / (ones + 1), 0) + np.maximum(1 / with_zero - 1 / (n - ones + 1), 0))
-    ratios[np.abs(ratios) < CHANCE * spread] = 0
+    ratios = np.log((counts[1] + 0.5) / (ones + 1)) - np.log((counts[0] + 0.5) / (n - ones + 1))
+    ratios[_association(counts[1], counts[0], ones, n - ones) < CHANCE] = 0
     kept = np.flatnonzero(ratios)
     place = np.cumsum(ratios != 0) - 1
     chosen = [place[found[ratios[found] != 0]] for found in entries]
@@ -194,6 +191,17 @@ def _fit_rows(entries: list[np.ndarray], labels: np.ndarray, fit: Fit) -> tuple[
     return kept.astype(np.int32), weights * scales, intercept
 
 
+def _association(with_one: np.ndarray, with_zero: np.ndarray, ones: float, zeros: float) -> np.ndarray:
+    """Likelihood-ratio statistic of each indicator against the label."""
+
+    def term(count):
+        return count * np.log(np.maximum(count, 1))
+
+    present = with_one + with_zero
+    return 2 * (term(with_one) + term(with_zero) + term(ones - with_one) + term(zeros - with_zero)
+                - term(present) - term(ones + zeros - present) - term(ones) - term(zeros) + term(ones + zeros))
+
+
 def _logistic_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and shift that turn margins into log odds, by Newton's method on softened labels."""
     ones = labels.sum()

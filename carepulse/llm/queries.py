@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.byte_bpe import decode, encode, read_ranks
+from carepulse.llm.byte_bpe import read_ranks, round_trip
 from carepulse.llm.decontaminate import contaminated_documents
 from carepulse.llm.identifiers import KINDS, find_identifiers
 from carepulse.llm.jaccard_join import similar_documents
@@ -83,10 +83,10 @@ def document_tokens(spark: SparkSession, source_dir: str, rank_file: str | None
     """
     ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     documents = spark.read.parquet(f"{source_dir}/documents.parquet")
-    encoded = documents.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    tokens = documents.select("doc_id", round_trip(F.col("text"), ranks).alias("_"))
+    return tokens.select(
+        "doc_id", (F.length("_.ids") / 4).cast("long").alias("n_tokens"), F.sha2("_.ids", 256).alias("ids_sha256"),
+        F.sha2("_.decoded", 256).alias("decoded_sha256"))
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
