@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.byte_bpe import decode, encode, read_ranks
+from carepulse.llm.byte_bpe import read_ranks, round_trip
 from carepulse.llm.decontaminate import contaminated_documents
 from carepulse.llm.jaccard_join import similar_documents
 from carepulse.llm.line_dedup import drop_shared_lines
@@ -45,10 +45,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, with the check that they decode to its text."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.withColumn("token_ids", encode(F.col("text"), ranks))
-    intact = decode(F.col("token_ids"), ranks) == F.encode(F.coalesce("text", F.lit("")), "utf-8")
-    return encoded.select("doc_id", "lang", "source", "token_ids", (F.length("token_ids") / 4).cast("long")
-                          .alias("n_tokens"), intact.alias("decodes_to_text"))
+    tokens = docs.withColumn("_", round_trip(F.col("text"), ranks))
+    intact = F.col("_.decoded") == F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    return tokens.select("doc_id", "lang", "source", F.col("_.ids").alias("token_ids"),
+                         (F.length("_.ids") / 4).cast("long").alias("n_tokens"), intact.alias("decodes_to_text"))
 
 
 STAGES = [
