@@ -1,7 +1,7 @@
 """Command line.
 
     python -m carepulse list
-    python -m carepulse layers SOURCE_DIR BASE [--layers bronze,silver,gold]
+    python -m carepulse layers SOURCE_DIR BASE [--layers bronze,silver,gold] [--state SP] [--years 2024] [--months 2,6]
     python -m carepulse analysis BASE
     python -m carepulse job NAME SOURCE_DIR OUTPUT [--format parquet|csv|json]
 
@@ -19,6 +19,7 @@ import inspect
 import sys
 
 from carepulse import jobs
+from carepulse.config import DEFAULT_SLICE, Slice
 from carepulse.plans import layers
 from carepulse.plans.analysis import run_analysis
 from carepulse.session import build_session
@@ -42,6 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("source_dir")
     run.add_argument("base")
     run.add_argument("--layers", default="bronze,silver,gold")
+    run.add_argument("--state", default=DEFAULT_SLICE.state, help="abbreviation, such as SP")
+    run.add_argument("--years", default=",".join(map(str, DEFAULT_SLICE.years)))
+    run.add_argument("--months", default=",".join(map(str, DEFAULT_SLICE.months)))
     analysis = sub.add_parser("analysis", help="charts' data and models from stored layers")
     analysis.add_argument("base")
     job = sub.add_parser("job", help="run one job and write its result")
@@ -58,7 +62,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "layers":
         chosen = tuple(x for x in args.layers.split(",") if x)
         sources = LandedSources(spark, args.source_dir) if "bronze" in chosen else None
-        layers.run_layers(spark, TableStore(spark, args.base), sources, chosen).show(truncate=False)
+        years, months = (tuple(int(x) for x in text.split(",") if x) for text in (args.years, args.months))
+        slice_ = Slice(args.state, years, months)
+        layers.run_layers(spark, TableStore(spark, args.base), sources, chosen, slice_).show(truncate=False)
         return 0
     if args.command == "analysis":
         run_analysis(spark, TableStore(spark, args.base)).show(truncate=False)

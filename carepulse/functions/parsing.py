@@ -59,7 +59,7 @@ def parse_date(c: Column | str) -> Column:
     """Compact ``yyyyMMdd`` text naming a real calendar date, else NULL."""
     t = trimmed(c)
     eight_digits = (F.length(t) == 8) & (F.length(F.translate(t, _DIGITS, "")) == 0)
-    return F.when(eight_digits, F.try_to_date(t, "yyyyMMdd"))
+    return F.when(eight_digits & ~t.startswith("0000"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def decode_sex(c: Column | str) -> Column:

@@ -8,10 +8,12 @@ the action to the caller.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.config import DEFAULT_SLICE, TWO_YEAR_SLICE
+from carepulse.config import DEFAULT_SLICE, TWO_YEAR_SLICE, Slice
 from carepulse.plans import audits, bronze, explore, gold, indicators, layers, models, silver
 from carepulse.session import work_dir
 from carepulse.sources.admissions import CLAIM_COLUMNS, ROW_ID_COLUMNS
@@ -19,6 +21,8 @@ from carepulse.sources.landed import LandedSources
 from carepulse.sources.tables import TableStore, register_sql_table, upsert_latest
 from carepulse.streaming.incremental import DEFAULT_CUTOFFS, load_bronze_incrementally
 
+log = logging.getLogger(__name__)
+
 
 def _sources(spark: SparkSession, source_dir: str) -> LandedSources:
     return LandedSources(spark, source_dir)
@@ -40,87 +44,131 @@ def _capacity(spark: SparkSession, source_dir: str, slice_=DEFAULT_SLICE) -> Dat
     return silver.silver_facility_capacity(bronze.bronze_beds(beds, slice_))
 
 
+def _stored(spark: SparkSession, layer: str, name: str, df: DataFrame, base: str | None) -> DataFrame:
+    """Replace a layer table under ``base`` (a fresh shared folder by default), log its rows and return it."""
+    store = TableStore(spark, base or work_dir(spark, "layers"))
+    log.info("%s/%s: %d rows written", layer, name, store.write(df, layer, name))
+    return store.read(layer, name)
+
+
+def _registry(spark: SparkSession, source_dir: str, slice_: Slice) -> DataFrame:
+    return bronze.bronze_facility_registry(_sources(spark, source_dir).registry_pages(), slice_)
+
+
+def _crosswalk(spark: SparkSession, source_dir: str, slice_: Slice = DEFAULT_SLICE) -> DataFrame:
+    return silver.silver_crosswalk(_silver(spark, source_dir, slice_))
+
+
+# The jobs of this and the next two sections write their layer's table and return it as stored: eager.
+
 # --- bronze -----------------------------------------------------------------
 
 
-def bronze_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Default slice of the admission claims; warns (one aggregate, run here) about requested months the source lacks."""
+def bronze_admissions(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    """The slice of the admission claims; warns about requested months the source lacks."""
     claims = _sources(spark, source_dir).admission_claims()
-    bronze.warn_missing_months(claims, DEFAULT_SLICE)
-    return bronze.bronze_admissions(claims, DEFAULT_SLICE)
+    bronze.warn_missing_months(claims, slice_)
+    return _stored(spark, "bronze", "bronze_admissions", bronze.bronze_admissions(claims, slice_), base)
 
 
-def bronze_beds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bronze.bronze_beds(_sources(spark, source_dir).bed_reports(), DEFAULT_SLICE)
+def bronze_beds(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    beds = bronze.bronze_beds(_sources(spark, source_dir).bed_reports(), slice_)
+    return _stored(spark, "bronze", "bronze_beds", beds, base)
 
 
-def missing_months_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def missing_months_report(spark: SparkSession, source_dir: str, slice_: Slice = DEFAULT_SLICE) -> DataFrame:
     """Requested months absent from the source; fails when the state and year have no rows. Eager."""
-    return bronze.missing_months(_sources(spark, source_dir).admission_claims(), DEFAULT_SLICE)
+    return bronze.missing_months(_sources(spark, source_dir).admission_claims(), slice_)
 
 
 def registry_page_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze.registry_page_cutoff(_sources(spark, source_dir).registry_pages(), DEFAULT_SLICE)
 
 
-def bronze_facility_registry(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bronze.bronze_facility_registry(_sources(spark, source_dir).registry_pages(), DEFAULT_SLICE)
+def bronze_facility_registry(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    return _stored(spark, "bronze", "bronze_facility_registry", _registry(spark, source_dir, slice_), base)
 
 
 # --- silver -----------------------------------------------------------------
 
 
-def silver_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir)
-
+def silver_admissions(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    return _stored(spark, "silver", "silver_admissions", _silver(spark, source_dir, slice_), base)
 
-def admission_rejects(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
-    """Quarantine the rejected bronze rows as a table beside silver under ``base``; returns it.
 
-    Eager.  Without ``base`` a fresh shared folder is used.
-    """
+def admission_rejects(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    """The bronze rows that cleaning drops, quarantined beside silver with the reason."""
     claims = _sources(spark, source_dir).admission_claims()
-    rejects = silver.admission_rejects(bronze.bronze_admissions(claims, DEFAULT_SLICE))
-    store = TableStore(spark, base or work_dir(spark, "layers"))
-    store.write(rejects, "silver", "admission_rejects")
-    return store.read("silver", "admission_rejects")
+    rejects = silver.admission_rejects(bronze.bronze_admissions(claims, slice_))
+    return _stored(spark, "silver", "admission_rejects", rejects, base)
 
 
-def silver_facility_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _capacity(spark, source_dir)
+def silver_facility_capacity(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    return _stored(spark, "silver", "silver_facility_capacity", _capacity(spark, source_dir, slice_), base)
 
 
-def silver_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_facilities(bronze_facility_registry(spark, source_dir))
+def silver_facilities(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    facilities = silver.silver_facilities(_registry(spark, source_dir, slice_))
+    return _stored(spark, "silver", "silver_facilities", facilities, base)
 
 
-def silver_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_crosswalk(_silver(spark, source_dir))
+def silver_crosswalk(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    return _stored(spark, "silver", "silver_crosswalk", _crosswalk(spark, source_dir, slice_), base)
 
 
 # --- gold -------------------------------------------------------------------
 
 
-def gold_monthly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.gold_monthly_seasonality(_silver(spark, source_dir))
+def gold_monthly_seasonality(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    seasonality = gold.gold_monthly_seasonality(_silver(spark, source_dir, slice_))
+    return _stored(spark, "gold", "gold_monthly_seasonality", seasonality, base).orderBy("mes_competencia")
 
 
-def gold_municipal_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.gold_municipal_volume(_silver(spark, source_dir))
+def gold_municipal_volume(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    volume = gold.gold_municipal_volume(_silver(spark, source_dir, slice_))
+    return _stored(spark, "gold", "gold_municipal_volume", volume, base)
 
 
-def gold_municipal_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
-    rollup = gold.municipal_facility_rollup(_silver(spark, source_dir))
-    return gold.gold_municipal_capacity(_capacity(spark, source_dir), gold.crosswalk_from_rollup(rollup))
+def gold_municipal_capacity(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    rollup = gold.municipal_facility_rollup(_silver(spark, source_dir, slice_))
+    capacity = gold.gold_municipal_capacity(
+        _capacity(spark, source_dir, slice_), gold.crosswalk_from_rollup(rollup))
+    return _stored(spark, "gold", "gold_municipal_capacity", capacity, base)
 
 
-def gold_pressure_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_pressure_indicator(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
     """The central indicator: admissions per existing bed per treating municipality."""
-    return gold.pressure_indicator_from_silver(_silver(spark, source_dir), _capacity(spark, source_dir))
+    stored = _stored(spark, "gold", "gold_pressure_indicator", _indicator(spark, source_dir, slice_), base)
+    return stored.orderBy(F.desc_nulls_last("internacoes_por_leito"), "municipio_codigo")
 
 
-def _indicator(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_pressure_indicator(spark, source_dir)
+def _indicator(spark: SparkSession, source_dir: str, slice_: Slice = DEFAULT_SLICE) -> DataFrame:
+    return gold.pressure_indicator_from_silver(
+        _silver(spark, source_dir, slice_), _capacity(spark, source_dir, slice_))
 
 
 def _facility_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,7 +261,7 @@ def mortality_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seasonality_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return indicators.seasonality_chart_series(gold_monthly_seasonality(spark, source_dir))
+    return indicators.seasonality_chart_series(gold.gold_monthly_seasonality(_silver(spark, source_dir)))
 
 
 def monthly_bed_supply(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -282,16 +330,17 @@ def stay_date_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def facilities_in_several_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.facilities_in_several_municipalities(
-        silver_crosswalk(spark, source_dir), _capacity(spark, source_dir)
+        _crosswalk(spark, source_dir), _capacity(spark, source_dir)
     )
 
 
 def beds_without_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.beds_without_admissions(_capacity(spark, source_dir), silver_crosswalk(spark, source_dir))
+    return audits.beds_without_admissions(_capacity(spark, source_dir), _crosswalk(spark, source_dir))
 
 
 def bed_report_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.bed_report_gaps(bronze_beds(spark, source_dir), DEFAULT_SLICE.periods)
+    return audits.bed_report_gaps(
+        bronze.bronze_beds(_sources(spark, source_dir).bed_reports(), DEFAULT_SLICE), DEFAULT_SLICE.periods)
 
 
 def latest_facility_registry(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
@@ -325,7 +374,7 @@ def _stored_model_base(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eager: computes the feature means and deviations here."""
-    return models.standardize_features(model_base(spark, source_dir))
+    return models.standardize_features(_stored_model_base(spark, source_dir))
 
 
 def municipal_pressure_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -348,7 +397,7 @@ def cluster_profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def train_test_split_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eager: counts the model base and stores the test set."""
-    return models.train_test_split(model_base(spark, source_dir))
+    return models.train_test_split(_stored_model_base(spark, source_dir))
 
 
 def _forest(spark: SparkSession, source_dir: str) -> models.VolumeForest:
@@ -374,13 +423,15 @@ def volume_feature_importances(spark: SparkSession, source_dir: str) -> DataFram
 # --- stored layers ------------------------------------------------------------
 
 
-def run_all_layers(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+def run_all_layers(
+    spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
     """Write all eleven layer tables under ``base`` (a fresh shared folder by default).
 
     Eager: returns the (camada, tabela, linhas) report after the run.
     """
     store = TableStore(spark, base or work_dir(spark, "layers"))
-    return layers.run_layers(spark, store, _sources(spark, source_dir))
+    return layers.run_layers(spark, store, _sources(spark, source_dir), slice_=slice_)
 
 
 def rerun_layers_after_stop(

@@ -11,12 +11,7 @@ from carepulse.functions.parsing import parse_int, trimmed
 from carepulse.functions.rounding import round_half_away, safe_ratio
 from carepulse.operators.ranking import top_k
 from carepulse.plans.bronze import BRONZE_ADMISSIONS_SQL
-from carepulse.plans.gold import GOLD_MONTHLY_SEASONALITY_SQL, GOLD_PRESSURE_INDICATOR_SQL
-from carepulse.plans.silver import (
-    SILVER_ADMISSIONS_SQL,
-    SILVER_FACILITY_CAPACITY_SQL,
-    silver_admissions_sql_over,
-)
+from carepulse.plans.silver import SILVER_ADMISSIONS_SQL, silver_admissions_sql_over
 from carepulse.plans.sql_fragments import WS, sql_double, sql_int
 
 MUNICIPALITY = "municipio_estabelecimento"
@@ -171,15 +166,15 @@ def admissions_by_sex(admissions: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_facilities_by_municipality(admissions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per treating municipality: exact count and a HyperLogLog++ estimate of distinct facilities.
+def approx_distinct_facilities_by_municipality(admissions: DataFrame) -> DataFrame:
+    """Per treating municipality: exact count and an estimate of distinct facilities.
 
-    The estimate keeps a fixed-size sketch per group, so memory does not grow
-    with the number of facilities; ``rsd`` is the target relative error.
+    The estimate keeps a sketch of at most 2^14 registers per group, so memory does not grow with the number of
+    facilities; sketches of few facilities are exact.
     """
     return _treated(admissions).groupBy(F.col(MUNICIPALITY).alias("municipio_codigo")).agg(
         F.count(F.lit(1)).alias("total_internacoes"),
-        F.approx_count_distinct("cnes", rsd).alias("estabelecimentos_aprox"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("cnes", 14)).alias("estabelecimentos_aprox"),
     )
 
 
@@ -294,18 +289,6 @@ FROM ({SILVER_ADMISSIONS_SQL}) WHERE cnes IS NOT NULL
 GROUP BY 1
 """
 
-FACILITY_PRESSURE_SQL = f"""
-SELECT v.cnes, v.total_internacoes, c.leitos_existentes_media,
-       ROUND(v.total_internacoes / NULLIF(c.leitos_existentes_media, 0), 2) AS internacoes_por_leito
-FROM ({FACILITY_VOLUME_SQL}) v
-LEFT JOIN ({SILVER_FACILITY_CAPACITY_SQL}) c ON v.cnes = c.cnes
-"""
-
-PRESSURE_BY_PUBLIC_BEDS_SQL = f"""
-SELECT municipio_codigo, total_internacoes, leitos_sus_total,
-       ROUND(total_internacoes / NULLIF(leitos_sus_total, 0), 2) AS internacoes_por_leito_sus
-FROM ({GOLD_PRESSURE_INDICATOR_SQL})
-"""
 
 RESIDENCE_TREATMENT_FLOWS_SQL = f"""
 SELECT municipio_residencia, municipio_estabelecimento, COUNT(*) AS internacoes
@@ -348,32 +331,6 @@ FROM (
 ORDER BY posicao LIMIT 20
 """
 
-TOP_FACILITIES_BY_VOLUME_SQL = f"""
-SELECT t.posicao, t.cnes, t.total_internacoes, c.nome_estabelecimento
-FROM (
-  SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_internacoes DESC, cnes) AS INTEGER) AS posicao,
-         cnes, total_internacoes
-  FROM ({FACILITY_VOLUME_SQL})
-  ORDER BY posicao LIMIT 10
-) t LEFT JOIN ({SILVER_FACILITY_CAPACITY_SQL}) c ON t.cnes = c.cnes
-ORDER BY t.posicao
-"""
-
-TOP_PRESSURE_MUNICIPALITIES_SQL = f"""
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY internacoes_por_leito DESC, municipio_codigo) AS INTEGER) AS posicao,
-       municipio_codigo, internacoes_por_leito, total_internacoes
-FROM ({GOLD_PRESSURE_INDICATOR_SQL})
-WHERE internacoes_por_leito IS NOT NULL
-ORDER BY posicao LIMIT 15
-"""
-
-MUNICIPALITIES_WITHOUT_BEDS_SQL = f"""
-SELECT municipio_codigo, total_internacoes,
-       CASE WHEN leitos_existentes_total IS NULL THEN 'sem_dado'
-            WHEN leitos_existentes_total = 0 THEN 'zero_leitos' END AS situacao
-FROM ({GOLD_PRESSURE_INDICATOR_SQL})
-WHERE internacoes_por_leito IS NULL
-"""
 
 LONG_STAY_BY_MUNICIPALITY_SQL = f"""
 SELECT municipio_codigo, total_internacoes, internacoes_longa_permanencia,
@@ -393,17 +350,6 @@ FROM ({SILVER_ADMISSIONS_SQL})
 GROUP BY 1
 """
 
-SEASONALITY_CHART_SERIES_SQL = f"""
-SELECT mes_competencia,
-       CASE mes_competencia WHEN '01' THEN 'Jan' WHEN '02' THEN 'Fev' WHEN '03' THEN 'Mar'
-            WHEN '04' THEN 'Abr' WHEN '05' THEN 'Mai' WHEN '06' THEN 'Jun' WHEN '07' THEN 'Jul'
-            WHEN '08' THEN 'Ago' WHEN '09' THEN 'Set' WHEN '10' THEN 'Out' WHEN '11' THEN 'Nov'
-            WHEN '12' THEN 'Dez' END AS mes_label,
-       total_internacoes,
-       replace(format('{{:,}}', total_internacoes), ',', '.') AS total_formatado
-FROM ({GOLD_MONTHLY_SEASONALITY_SQL})
-ORDER BY mes_competencia
-"""
 
 MONTHLY_BED_SUPPLY_SQL = f"""
 SELECT COMP AS comp, COUNT(DISTINCT {sql_int('CNES')}) AS estabelecimentos,
@@ -424,22 +370,6 @@ FROM ({_BRONZE_WITH_ICU_AND_DEATH_SQL})
 WHERE {sql_int('DIAS_PERM')} >= 0 AND {sql_double('VAL_TOT')} >= 0
 """
 
-INTENSIVE_CARE_PRESSURE_SQL = f"""
-WITH pairs AS (
-  SELECT municipio_estabelecimento, cnes, COUNT(*) AS internacoes,
-         SUM(CASE WHEN dias_uti >= 0 THEN dias_uti END) AS dias_uti
-  FROM ({_CLEAN_WITH_ICU_AND_DEATH_SQL}) WHERE municipio_estabelecimento IS NOT NULL
-  GROUP BY 1, 2
-), m AS (
-  SELECT p.municipio_estabelecimento AS municipio_codigo, SUM(p.internacoes) AS total_internacoes,
-         COALESCE(SUM(p.dias_uti), 0)::BIGINT AS dias_uti, SUM(c.uti_existentes_media) AS uti_existentes_total
-  FROM pairs p LEFT JOIN ({SILVER_FACILITY_CAPACITY_SQL}) c ON p.cnes = c.cnes
-  GROUP BY 1
-)
-SELECT municipio_codigo, total_internacoes::BIGINT AS total_internacoes, dias_uti, uti_existentes_total,
-       ROUND(dias_uti / NULLIF(uti_existentes_total, 0), 2) AS dias_uti_por_leito_uti
-FROM m
-"""
 
 IN_HOSPITAL_MORTALITY_SQL = f"""
 SELECT municipio_codigo, total_internacoes, obitos, obitos / total_internacoes::DOUBLE AS taxa_mortalidade

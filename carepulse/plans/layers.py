@@ -1,7 +1,6 @@
 """Materialise bronze, silver and gold in order, each layer reading the stored one before.
 
-Within a layer, tables that do not read each other are written as concurrent
-Spark jobs, so small tables do not leave the cluster idle.
+The first failing step stops the run, and the tables after it keep their old version.
 
 Every table is replaced atomically (see :mod:`carepulse.sources.tables`), so a
 run stopped inside a layer can simply be restarted from that layer: tables
@@ -13,25 +12,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.config import DEFAULT_SLICE, Slice
 from carepulse.plans import bronze, gold, silver
-from carepulse.plans.bronze import BRONZE_ADMISSIONS_SQL, BRONZE_BEDS_SQL
-from carepulse.plans.gold import (
-    GOLD_MONTHLY_SEASONALITY_SQL,
-    GOLD_MUNICIPAL_CAPACITY_SQL,
-    GOLD_MUNICIPAL_VOLUME_SQL,
-    GOLD_PRESSURE_INDICATOR_SQL,
-)
-from carepulse.plans.silver import (
-    SILVER_ADMISSIONS_SQL,
-    SILVER_CROSSWALK_SQL,
-    SILVER_FACILITIES_SQL,
-    SILVER_FACILITY_CAPACITY_SQL,
-)
 from carepulse.sources.landed import LandedSources
 from carepulse.sources.registry import archive_json
 from carepulse.sources.tables import TableStore
@@ -58,16 +43,9 @@ RESULT_SCHEMA = "camada string, tabela string, linhas bigint"
 Step = Callable[[], tuple[str, str, int]]
 
 
-def _together(steps: Sequence[Step]) -> list[tuple[str, str, int]]:
-    """Run independent table writes as concurrent Spark jobs; results in the given order.
-
-    The first failure (in the given order) is raised once every step ended.
-    """
-    if len(steps) == 1:
-        return [steps[0]()]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        return [f.result() for f in futures]
+def _in_turn(steps: Sequence[Step]) -> list[tuple[str, str, int]]:
+    """Run table writes one after another, so that the first failure leaves all later tables as they were."""
+    return [step() for step in steps]
 
 
 def _write(store: TableStore, layer: str, name: str, df: DataFrame) -> tuple[str, str, int]:
@@ -83,7 +61,7 @@ def _bronze(sources: LandedSources, store: TableStore, slice_: Slice) -> list[tu
         archive_json(bronze.registry_raw_records(pages, slice_), store.path("bronze", "registry_records_json"))
         return _write(store, "bronze", "bronze_facility_registry", bronze.bronze_facility_registry(pages, slice_))
 
-    return _together([
+    return _in_turn([
         lambda: _write(store, "bronze", "bronze_admissions", bronze.bronze_admissions(claims, slice_)),
         lambda: _write(store, "bronze", "bronze_beds", bronze.bronze_beds(sources.bed_reports(), slice_)),
         registry,
@@ -105,7 +83,7 @@ def _silver(store: TableStore, quarantine: bool = False) -> list[tuple[str, str,
     ]
     if quarantine:
         first.insert(1, lambda: _write(store, "silver", "admission_rejects", silver.admission_rejects(bronze_rows)))
-    out = _together(first)
+    out = _in_turn(first)
     out.append(
         _write(store, "silver", "silver_crosswalk", silver.silver_crosswalk(store.read("silver", "silver_admissions")))
     )
@@ -114,7 +92,7 @@ def _silver(store: TableStore, quarantine: bool = False) -> list[tuple[str, str,
 
 def _gold(store: TableStore) -> list[tuple[str, str, int]]:
     admissions = store.read("silver", "silver_admissions")
-    out = _together([
+    out = _in_turn([
         lambda: _write(store, "gold", "gold_monthly_seasonality", gold.gold_monthly_seasonality(admissions)),
         lambda: _write(store, "gold", "gold_municipal_volume", gold.gold_municipal_volume(admissions)),
         lambda: _write(
@@ -175,41 +153,3 @@ FROM {GOLD_TABLE_NAME}
 ORDER BY total_internacoes DESC, municipio_codigo
 LIMIT 5
 """
-
-TOP_VOLUME_MUNICIPALITIES_SQL = f"""
-SELECT municipio_codigo, total_internacoes
-FROM ({GOLD_PRESSURE_INDICATOR_SQL})
-ORDER BY total_internacoes DESC, municipio_codigo
-LIMIT 5
-"""
-
-# Expected-result SQL of each layer table; the bronze registry has one row per silver facility row.
-_TABLE_SQL: dict[str, str] = {
-    "bronze_admissions": BRONZE_ADMISSIONS_SQL,
-    "bronze_beds": BRONZE_BEDS_SQL,
-    "bronze_facility_registry": SILVER_FACILITIES_SQL,
-    "silver_admissions": SILVER_ADMISSIONS_SQL,
-    "silver_facility_capacity": SILVER_FACILITY_CAPACITY_SQL,
-    "silver_facilities": SILVER_FACILITIES_SQL,
-    "silver_crosswalk": SILVER_CROSSWALK_SQL,
-    "gold_monthly_seasonality": GOLD_MONTHLY_SEASONALITY_SQL,
-    "gold_municipal_volume": GOLD_MUNICIPAL_VOLUME_SQL,
-    "gold_municipal_capacity": GOLD_MUNICIPAL_CAPACITY_SQL,
-    "gold_pressure_indicator": GOLD_PRESSURE_INDICATOR_SQL,
-}
-
-
-def layer_counts_sql(chosen: Sequence[str]) -> str:
-    """Expected (camada, tabela, linhas) rows for a run of the ``chosen`` layers."""
-    parts = [
-        f"SELECT '{layer}' AS camada, '{name}' AS tabela, COUNT(*)::BIGINT AS linhas FROM ({_TABLE_SQL[name]})"
-        for layer in LAYERS
-        if layer in chosen
-        for name in LAYER_TABLES[layer]
-    ]
-    return "\nUNION ALL\n".join(parts)
-
-
-RUN_ALL_LAYERS_SQL = layer_counts_sql(LAYERS)
-
-RERUN_LAYERS_SQL = layer_counts_sql(("silver", "gold"))

@@ -20,7 +20,6 @@ from carepulse.config import PROFILE_NAMES
 from carepulse.functions.rounding import round_half_even, safe_ratio
 from carepulse.operators.sampling import exact_split
 from carepulse.operators.standardize import zscores
-from carepulse.plans.gold import GOLD_PRESSURE_INDICATOR_SQL
 
 CLUSTER_FEATURES = ("total_internacoes", "permanencia_media_dias", "internacoes_por_leito")
 VOLUME_FEATURES = ("leitos_existentes_total", "leitos_sus_total", "estabelecimentos_distintos", "permanencia_media_dias")
@@ -203,25 +202,3 @@ def volume_feature_importances(forest: VolumeForest) -> DataFrame:
     return df.select(
         "feature", round_half_even(F.col("importancia_bruta"), 3).alias("importancia")
     ).orderBy(F.desc("importancia"), F.desc("importancia_bruta"), "feature")
-
-
-MODEL_BASE_SQL = f"""
-SELECT * FROM ({GOLD_PRESSURE_INDICATOR_SQL}) WHERE leitos_existentes_total IS NOT NULL
-"""
-
-STANDARDIZE_FEATURES_SQL = f"""
-WITH b AS (
-  SELECT municipio_codigo,
-         COALESCE(total_internacoes, 0)::DOUBLE AS a,
-         COALESCE(permanencia_media_dias, 0)::DOUBLE AS b,
-         COALESCE(internacoes_por_leito, 0)::DOUBLE AS c
-  FROM ({MODEL_BASE_SQL})
-), s AS (
-  SELECT avg(a) ma, stddev_pop(a) sa, avg(b) mb, stddev_pop(b) sb, avg(c) mc, stddev_pop(c) sc FROM b
-)
-SELECT municipio_codigo,
-       CASE WHEN sa > 1e-12 * greatest(1, abs(ma)) THEN (a - ma) / sa ELSE 0 END AS z_total_internacoes,
-       CASE WHEN sb > 1e-12 * greatest(1, abs(mb)) THEN (b - mb) / sb ELSE 0 END AS z_permanencia_media_dias,
-       CASE WHEN sc > 1e-12 * greatest(1, abs(mc)) THEN (c - mc) / sc ELSE 0 END AS z_internacoes_por_leito
-FROM b, s
-"""

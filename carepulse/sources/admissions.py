@@ -50,11 +50,16 @@ def _as_delivered(df: DataFrame) -> DataFrame:
 ROW_ID_COLUMNS: tuple[str, ...] = ("_arquivo", "_linha")
 
 
-def _with_row_ids(df: DataFrame) -> DataFrame:
-    """Add the landed file's name and the row's index within it: a stable identity of every row."""
+def _with_row_ids(df: DataFrame, roots: Sequence[str]) -> DataFrame:
+    """Add the landed file's path from its source folder on, and the row's index in it: a stable identity of a row.
+
+    Files in different partition folders may have the same name, so the name alone does not do.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = [F.when(F.contains(path, F.lit(root)), F.substring_index(path, root, -1)) for root in roots]
     return df.select(
         "*",
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("_arquivo"),
+        F.coalesce(*below, path).alias("_arquivo"),
         F.col("_metadata.row_index").alias("_linha"),
     )
 
@@ -71,13 +76,14 @@ def read_admission_files(
     ``harmonize_types=True``: each group of files sharing a schema is then
     read on its own, cast to text and appended by name.
 
-    ``row_ids=True`` adds ``_arquivo`` and ``_linha`` (file name and row index
-    in it), which identify a row whatever the cluster or file split layout.
+    ``row_ids=True`` adds ``_arquivo`` and ``_linha`` (the file's path below its source
+    folder and the row's index in it), which identify a row whatever the cluster or file split layout.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise FileNotFoundError("no admission files given")
-    tag = _with_row_ids if row_ids else (lambda df: df)
+    roots = sorted({path.rstrip("/").rpartition("/")[0] + "/" for path in paths}, key=len, reverse=True)
+    tag = (lambda df: _with_row_ids(df, roots)) if row_ids else (lambda df: df)
     if not harmonize_types:
         return _as_delivered(tag(spark.read.schema(CLAIM_SCHEMA).parquet(*paths)))
     try:

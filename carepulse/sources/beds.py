@@ -70,6 +70,7 @@ def read_bed_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -
         spark.read.option("header", "true")
         .option("sep", sep)
         .option("encoding", encoding)
+        .option("escape", '"')  # quotes are doubled, and a backslash is a letter like any other
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")
         .csv(path)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.sources.admissions import read_admission_files
 from carepulse.sources.beds import read_bed_reports
+from carepulse.sources.tables import path_exists
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class LandedSources:
 
     def bed_reports(self) -> DataFrame:
         csv = self._path("bed_reports.csv")
-        if "://" not in csv and os.path.exists(csv):
+        if path_exists(self.spark, csv):
             return read_bed_reports(self.spark, csv)
         return read_bed_reports(self.spark, self._path("bed_reports.parquet"))
 

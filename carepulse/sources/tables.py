@@ -4,9 +4,10 @@ A table is replaced atomically: the new version is written to a fresh
 staging folder (``_staging/<table>-<id>`` beside the table, never read as a
 table), then swapped in with two renames on the cluster file system, so a
 reader sees either the old table or the new one, never a half-written folder.
-The old version, moved aside by this same call, is then removed.  If a run
-stops between the two renames, the next write (or :func:`recover`) renames
-the previous version back; nothing a different run made is ever deleted.
+Between the two renames, and after a run that stopped there, readers take the
+version moved aside; they never rename anything.  Only the next writer puts it
+back.  The old version, moved aside by this same call, is removed after the
+swap; nothing a different run made is ever deleted.
 """
 
 from __future__ import annotations
@@ -51,11 +52,9 @@ class _FileSystem:
         return max(found, key=lambda st: st.getModificationTime()).getPath().toString()
 
 
-def _has_jvm(spark: SparkSession) -> bool:
-    try:
-        return spark.sparkContext._jvm is not None
-    except Exception:
-        return False
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system its path names."""
+    return _FileSystem(spark, path).exists(path)
 
 
 def _staging_prefix(path: str) -> str:
@@ -65,15 +64,23 @@ def _staging_prefix(path: str) -> str:
 
 def recover(spark: SparkSession, path: str) -> None:
     """Undo a swap that stopped half-way: if the table is missing, rename the version set aside back."""
-    if not _has_jvm(spark):
-        return
+    current = current_path(spark, path)
+    if current is not None and current != path.rstrip("/"):
+        _FileSystem(spark, path).rename(current, path.rstrip("/"))
+
+
+def current_path(spark: SparkSession, path: str) -> str | None:
+    """Where the newest complete version of a table lies: its own folder, or aside during a swap; None if nowhere."""
     path = path.rstrip("/")
     fs = _FileSystem(spark, path)
-    if fs.exists(path):
-        return
-    aside = fs.newest(f"{_staging_prefix(path)}*{_ASIDE}")
-    if aside is not None:
-        fs.rename(aside, path)
+    # A swap may end between two looks, so the table's own folder gets a second one.
+    for _ in range(2):
+        if fs.exists(path):
+            return path
+        aside = fs.newest(f"{_staging_prefix(path)}*{_ASIDE}")
+        if aside is not None:
+            return aside
+    return None
 
 
 def replace_table(
@@ -94,12 +101,8 @@ def replace_table(
     path = path.rstrip("/")
     seen = Observation("rows_written")
     df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    if not _has_jvm(spark):
-        writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        return seen.get["rows"]
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # few files in each folder, however many tasks computed the rows
     recover(spark, path)
     stage = f"{_staging_prefix(path)}{uuid.uuid4().hex}"
     aside = stage + _ASIDE
@@ -135,9 +138,8 @@ def upsert_latest(
     from carepulse.operators.latest import latest_per_key
 
     recover(spark, path)
-    exists = _FileSystem(spark, path).exists(path) if _has_jvm(spark) else False
     merged = incoming
-    if exists:
+    if current_path(spark, path) is not None:
         merged = spark.read.schema(incoming.schema).parquet(path).unionByName(incoming)
     return replace_table(latest_per_key(merged, keys, order), path)
 
@@ -159,21 +161,14 @@ class TableStore:
     def read(self, layer: str, name: str) -> DataFrame:
         """A stored table, with its declared schema and column order when it has one."""
         target = self.path(layer, name)
-        recover(self.spark, target)
+        target = current_path(self.spark, target) or target
         schema = TABLE_SCHEMAS.get(name)
         if schema is None:
             return self.spark.read.parquet(target)
         return self.spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
     def exists(self, layer: str, name: str) -> bool:
-        target = self.path(layer, name)
-        if _has_jvm(self.spark):
-            return _FileSystem(self.spark, target).exists(target)
-        try:
-            self.spark.read.parquet(target).schema
-            return True
-        except Exception:
-            return False
+        return current_path(self.spark, self.path(layer, name)) is not None
 
 
 def register_sql_table(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -38,10 +38,10 @@ def claim_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     return reader.parquet(landing_dir)
 
 
-def _read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read_stored(spark: SparkSession, path: str, schema, fmt: str = "parquet", deep: bool = False) -> DataFrame:
     """A table the stream wrote, or an empty one with its schema when nothing has landed yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("recursiveFileLookup", deep).format(fmt).load(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
@@ -206,22 +206,6 @@ def stream_pressure_indicator(
     return gold.gold_pressure_indicator(gold.volume_from_rollup(snapshot), municipal_capacity)
 
 
-def _version_key():
-    """Struct whose maximum is the current version of a claim (see ``claim_version_order``)."""
-    year = F.trim(F.col("ANO_CMPT"), F.lit(" \t\n\r\f\v")).try_cast("int")
-    month = F.trim(F.col("MES_CMPT"), F.lit(" \t\n\r\f\v")).try_cast("int")
-    readable = (year.isNotNull() & month.isNotNull()).cast("int")
-    rest = [c for c in CLAIM_COLUMNS if c not in ("N_AIH", "loaded_at")]
-    return F.struct(
-        readable.alias("k0"),
-        F.when(readable == 1, year).alias("k1"),
-        F.when(readable == 1, month).alias("k2"),
-        F.col("loaded_at").alias("k3"),
-        *[F.col(c).alias(f"r_{c}") for c in rest],
-        F.struct(*CLAIM_COLUMNS).alias("row"),
-    )
-
-
 def stream_claim_dedup(
     spark: SparkSession,
     landing_dir: str,
@@ -231,11 +215,11 @@ def stream_claim_dedup(
 ) -> DataFrame:
     """Maintain the current version of every claim number as files land.
 
-    The streaming state keeps, per claim number, the greatest version seen so
-    far; each micro-batch upserts the claims it changed into a change table
-    (a fresh folder per batch attempt; a replayed batch writes the same rows
-    again), and the current table is the newest change per claim, so repeated
-    or partial attempts never change the result.
+    Each micro-batch appends the best version of each of its claims to a change
+    table, in a fresh folder per attempt; the stream itself keeps no state. The
+    current table is the best version of each claim over all changes, so late,
+    repeated or partial attempts never change the result, and neither does a new
+    checkpoint that starts over on an existing table.
     """
     path = table_path.rstrip("/")
     _await(_dedup_writer(spark, landing_dir, path, checkpoint_dir, files_per_batch).trigger(availableNow=True).start())
@@ -243,18 +227,14 @@ def stream_claim_dedup(
 
 
 def _dedup_writer(spark: SparkSession, landing_dir: str, path: str, checkpoint_dir: str, files_per_batch):
-    best = (
-        claim_stream(spark, landing_dir, files_per_batch)
-        .filter(F.col("N_AIH").isNotNull())
-        .groupBy("N_AIH")
-        .agg(F.max(_version_key()).alias("v"))
-    )
+    claims = claim_stream(spark, landing_dir, files_per_batch).filter(F.col("N_AIH").isNotNull())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        batch.select("v.row.*").write.mode("errorifexists").parquet(f"{path}/lote={batch_id}/tentativa={attempt}")
+        best = latest_per_key(batch, ["N_AIH"], claim_version_order()).select(*CLAIM_COLUMNS)
+        best.write.mode("errorifexists").parquet(f"{path}/lote={batch_id}/tentativa={attempt}")
 
-    return best.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+    return claims.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
 
 
 def start_claim_dedup_stream(
@@ -281,10 +261,7 @@ def _changes_schema() -> T.StructType:
 
 def _latest_compaction(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
     """The newest recorded compaction of a change table: (batch, attempt), if any."""
-    try:
-        rows = spark.read.schema("lote long, tentativa string").json(f"{table_path}/{_COMPACTIONS}").collect()
-    except Exception:
-        return None
+    rows = _read_stored(spark, f"{table_path}/{_COMPACTIONS}", "lote long, tentativa string", "json", deep=True).collect()
     if not rows:
         return None
     best = max(rows, key=lambda r: (r["lote"], r["tentativa"]))
@@ -304,7 +281,7 @@ def _live_changes(spark: SparkSession, table_path: str) -> DataFrame:
 def current_claims(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest change of every claim in a change table written by :func:`stream_claim_dedup`."""
     changes = _live_changes(spark, table_path.rstrip("/")).drop("tentativa")
-    latest = latest_per_key(changes, ["N_AIH"], [F.col("lote").desc(), *claim_version_order()])
+    latest = latest_per_key(changes, ["N_AIH"], claim_version_order())
     return latest.select(*CLAIM_COLUMNS)
 
 
@@ -328,7 +305,7 @@ def compact_claim_changes(spark: SparkSession, table_path: str) -> int | None:
     folded = latest_per_key(
         live.filter(F.col("lote") <= upto).drop("tentativa"),
         ["N_AIH"],
-        [F.col("lote").desc(), *claim_version_order()],
+        claim_version_order(),
     ).select(*CLAIM_COLUMNS)
     attempt = f"compactado-{uuid.uuid4().hex}"
     folded.write.mode("errorifexists").parquet(f"{path}/lote={upto}/tentativa={attempt}")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,9 +56,13 @@ def _in_batch(lo: str | None, hi: str | None, last: bool) -> Column:
 def _log_rows(spark: SparkSession, table_path: str) -> list:
     log_path = f"{table_path.rstrip('/')}/{_LOG}"
     try:
-        return spark.read.schema(_LOG_SCHEMA).json(log_path).collect()
-    except Exception:
+        rows = spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").json(log_path).collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
+    # Of two runs that committed the same batch at once, every reader takes the same one.
+    return list({row["lote"]: row for row in sorted(rows, key=lambda row: row["tentativa"])}.values())
 
 
 def committed_batches(spark: SparkSession, table_path: str) -> dict[int, tuple[str | None, str | None]]:
@@ -119,9 +124,10 @@ def load_bronze_incrementally(
         )
         attempt = uuid.uuid4().hex
         rows.write.mode("errorifexists").parquet(f"{path}/{BATCH_COLUMN}={i}/{ATTEMPT_COLUMN}={attempt}")
-        # The log entry is the commit: one small file, written only after the data.
+        # The log entry is the commit: one small file, written only after the data, in a folder of its own, so that
+        # an entry half-written by a stopped run is in nobody's way.
         spark.createDataFrame([(i, attempt, lo, hi)], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{path}/{_LOG}/{BATCH_COLUMN}={i}"
+            f"{path}/{_LOG}/{attempt}"
         )
         newly += 1
     return read_committed(spark, path)

@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 
 def test_indicator_scans_claims_once_with_pushdown(spark, sf001):
-    plan = _plan(jobs.gold_pressure_indicator(spark, sf001))
+    plan = _plan(jobs._indicator(spark, sf001))
     assert plan.count("admission_claims.parquet") == 1
     assert "StringStartsWith(UF_ZI,35)" in plan and "EqualTo(ANO_CMPT,2024)" in plan
     # Only the fields the indicator needs are read.
