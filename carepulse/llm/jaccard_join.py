@@ -173,6 +173,8 @@ def _full_sets(words: int, wanted: np.ndarray):
 def _alike(least: float):
     def alike(left: list[bytes], right: list[bytes]) -> np.ndarray:
         first, second = _rows(left), _rows(right)
+        if len(left) * len(right) <= SMALL_NODE:
+            return (first[:, None] == second[None]).sum(axis=2) >= least * POSITIONS
         shared = np.zeros((len(left), len(right)), np.uint8)
         for position in range(POSITIONS):
             shared += first[:, position, None] == second[None, :, position]

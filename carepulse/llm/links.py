@@ -45,34 +45,30 @@ def match_groups(spread: DataFrame, similar: Similar) -> DataFrame:
     """
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _sorted_groups(batches, ("group", "left", "right")):
-            ids, parts = rows["id"].to_numpy(), rows["part"].to_numpy()
-            weights, payloads = rows["weight"].to_numpy(), rows["payload"].to_pylist()
-            left, right = rows["left"][0].as_py(), rows["right"][0].as_py()
-            if left == right:
-                first = second = np.arange(len(ids))
-                links = similar(payloads, payloads)
-                links &= ids[:, None] != ids[None, :]
-            else:
-                first, second = np.flatnonzero(parts == left), np.flatnonzero(parts == right)
-                if not len(first) or not len(second):
+        for rows, bounds in _sorted_groups(batches, ("group", "left", "right")):
+            ids, weights, parts, left, right = (
+                rows[name].to_numpy() for name in ("id", "weight", "part", "left", "right"))
+            payloads = rows["payload"].combine_chunks()
+            roots, counts = ids.copy(), np.zeros(len(ids), np.int64)
+            for start, end in zip(bounds, bounds[1:]):
+                if end - start == 1:
                     continue
-                links = similar([payloads[i] for i in first], [payloads[i] for i in second])
-            if not links.any():
-                continue
-            roots = ids.copy()
-            while True:
-                ends = np.iinfo(np.int64).max
-                near_first = np.where(links, roots[second][None, :], ends).min(axis=1)
-                roots[first] = np.minimum(roots[first], near_first)
-                before = roots[second]
-                roots[second] = np.minimum(before, np.where(links, roots[first][:, None], ends).min(axis=0))
-                if (near_first >= roots[first]).all() and (roots[second] == before).all():
-                    break
-            counts = np.zeros(len(ids), np.int64)
-            counts[first] += links @ weights[second]
-            if left != right:
-                counts[second] += weights[first] @ links
+                own = slice(start, end)
+                held = payloads[own].to_pylist()
+                if left[start] == right[start]:
+                    first = second = slice(None)
+                    links = similar(held, held)
+                    links &= ids[own, None] != ids[None, own]
+                else:
+                    first, second = np.flatnonzero(parts[own] == left[start]), np.flatnonzero(parts[own] == right[start])
+                    if not len(first) or not len(second):
+                        continue
+                    links = similar([held[i] for i in first], [held[i] for i in second])
+                if links.any():
+                    counts[own][first] += links @ weights[own][second]
+                    if left[start] != right[start]:
+                        counts[own][second] += weights[own][first] @ links
+                    _spread_roots(roots[own], first, second, links)
             found = counts > 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[found]), pa.array(roots[found]), pa.array(counts[found])], ["id", "root", "links"])
@@ -124,8 +120,19 @@ def filter_bit(hashed: Column) -> Column:
     return F.pmod(hashed, F.lit(FILTER_BITS)) + 1
 
 
-def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
-    """The groups of rows that arrive sorted by `keys`, also where they run over several batches."""
+def _spread_roots(roots: np.ndarray, first: slice | np.ndarray, second: slice | np.ndarray, links: np.ndarray) -> None:
+    """Lower each root to the smallest that `links` between the `first` and the `second` rows reach."""
+    ends = np.iinfo(np.int64).max
+    while True:
+        before = roots.copy()
+        roots[first] = np.minimum(roots[first], np.where(links, roots[second][None, :], ends).min(axis=1))
+        roots[second] = np.minimum(roots[second], np.where(links, roots[first][:, None], ends).min(axis=0))
+        if (roots == before).all():
+            return
+
+
+def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows that arrive sorted by `keys`, as tables of whole groups, each with the bounds of its groups."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -137,9 +144,9 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) ->
         for key in keys:
             values = table[key].to_numpy()
             change |= values[1:] != values[:-1]
-        starts = np.concatenate([[0], np.flatnonzero(change) + 1])
-        for start, end in zip(starts, starts[1:]):
-            yield table.slice(start, end - start)
-        held = table.slice(starts[-1])
+        bounds = np.concatenate([[0], np.flatnonzero(change) + 1])
+        if len(bounds) > 1:
+            yield table.slice(0, bounds[-1]), bounds
+        held = table.slice(bounds[-1])
     if held is not None and held.num_rows:
-        yield held
+        yield held, np.array([0, held.num_rows])
