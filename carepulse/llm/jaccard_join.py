@@ -48,7 +48,7 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, word
         F.min("doc_id").alias("id"), F.count("*").alias("weight"), F.first("sketch").alias("payload")).checkpoint()
     nodes = _chosen_paths(sets, similarity, recall)
     near = match_groups(
-        spread_groups(nodes).join(sets.select("id", "weight", "payload"), "id"),
+        spread_groups(nodes).join(sets.select("id", "weight", F.substring("payload", 1, POSITIONS).alias("payload")), "id"),
         _alike(similarity - CANDIDATE_MARGIN))
     clusters = components(near)
 
@@ -122,7 +122,9 @@ def _children(nodes: np.ndarray, ids: np.ndarray, values: np.ndarray, chance: np
 
 
 def _rows(payloads: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(payloads), np.uint16).reshape(len(payloads), POSITIONS)
+    """Min-hashes of sketches, which hold the low bytes of all positions before the high ones."""
+    low, high = np.frombuffer(b"".join(payloads), np.uint8).reshape(-1, 2, POSITIONS).transpose(1, 0, 2)
+    return low | high.astype(np.uint16) << 8
 
 
 def _shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -145,7 +147,7 @@ def _sketched(words: int):
                 least = np.full(POSITIONS, np.iinfo(np.uint64).max, np.uint64)
                 for start in range(0, len(found), 256):
                     least = np.minimum(least, (found[start : start + 256, None] * _FACTORS).min(axis=0))
-                sketches[row] = mix(least).astype(np.uint16).tobytes()
+                sketches[row] = mix(least).astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                  pa.array(sketches, pa.binary())], ["doc_id", "h1", "h2", "sketch"])
@@ -171,8 +173,10 @@ def _full_sets(words: int, wanted: np.ndarray):
 
 
 def _alike(least: float):
+    """Compares the low bytes of sketches, which agree by chance at one position in 256."""
+
     def alike(left: list[bytes], right: list[bytes]) -> np.ndarray:
-        first, second = _rows(left), _rows(right)
+        first, second = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, POSITIONS) for side in (left, right))
         if len(left) * len(right) <= SMALL_NODE:
             return (first[:, None] == second[None]).sum(axis=2) >= least * POSITIONS
         shared = np.zeros((len(left), len(right)), np.uint8)
