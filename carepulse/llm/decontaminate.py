@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, units after numbers, and names turn into typed placeholders. Windows of template
 words of the benchmark are hash-joined with those of the documents. A document counts as contaminated by an item if
-it holds most of the item's windows and if each of the item's values was exchanged for the same one wherever it
-stands. Only windows that may match leave the tasks that read the documents.
+one place in it holds most of the item's windows, with each of the item's values exchanged for the same one throughout
+that place. Only windows that may match leave the tasks that read the documents.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.hashing import mix, read_words, text_chunks, windows
@@ -30,14 +30,14 @@ UNITS = (
 )
 
 _PLACEHOLDERS = mix(np.array([1, 2, 3], np.uint64))  # number, unit, name
-_WINDOW_SCHEMA = "id long, template long, size int, at int, window long, slots array<long>"
+_WINDOW_SCHEMA = "id long, template long, words int, at int, window long, slots array<long>"
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, changed_slots) of each document (doc_id, text) that holds a benchmark item.
 
-    `coverage` is the share of the item's windows that the document holds, `changed_slots` the number of the item's
-    names, numbers and units that stand for another value there. Items with equal templates count as the one with the
+    `coverage` is the share of the item's windows that the document holds where it holds most of them, `changed_slots`
+    the number of the item's names, numbers and units that stand for another value there. Items with equal templates count as the one with the
     smallest id. Items shorter than five words are too common to be told from chance and match nothing; null and
     empty texts and null ids match nothing either.
     """
@@ -45,27 +45,44 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
         _template_windows(None, None), _WINDOW_SCHEMA).checkpoint()
     first = items.groupBy("template").agg(F.min("id").alias("id"))
     items = items.join(first, ["template", "id"]).dropDuplicates(["id", "at"])
-    sizes = [row[0] for row in items.select("size").distinct().collect()]  # from SHORTEST to WINDOW
+    sizes = [row[0] for row in items.select(F.least("words", F.lit(WINDOW))).distinct().collect()]
     wanted = bit_table(items.select(filter_bit(F.col("window"))))
     found = documents.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").mapInArrow(
         _template_windows(sizes, wanted), _WINDOW_SCHEMA)
-    item = items.select(
-        "window", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    item = items.select("window", F.col("id").alias("item_id"), F.col("at").alias("item_at"),
+                        F.col("words").alias("item_words"), F.col("slots").alias("item_slots"))
     totals = items.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("_windows"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     values = F.array_distinct(F.transform("_pairs", lambda pair: pair["item_slots"]))
+    changed = F.size(F.filter("_pairs", lambda pair: pair["item_slots"] != pair["slots"]))
+    best = F.max(F.struct("coverage", (-changed).alias("kept")))
     return (
         found.join(item, "window")
-        .groupBy(F.col("id").alias("doc_id"), "item_id")
+        .withColumn("_place", F.explode(_places()))
+        .groupBy(F.col("id").alias("doc_id"), "item_id", "_place")
         .agg(F.count_distinct("item_at").alias("_matched"), pairs.alias("_pairs"))
         .join(totals, "item_id")
         .withColumn("coverage", F.col("_matched") / F.col("_windows"))
         .where((F.col("coverage") >= coverage) & (F.size(values) >= CONSISTENCY * F.size("_pairs")))
-        .select("doc_id", "item_id", "coverage",
-                F.size(F.filter("_pairs", lambda pair: pair["item_slots"] != pair["slots"])).alias("changed_slots"))
+        .groupBy("doc_id", "item_id").agg(best.alias("_best"))
+        .select("doc_id", "item_id", "_best.coverage", (-F.col("_best.kept")).alias("changed_slots"))
     )
 
 
+def _places() -> Column:
+    """The places of a document by which a matched window is judged, as (kind, number).
+
+    A document may hold an item several times with other values. Windows of one copy put the item's start at the same
+    word, or at words less than half an item apart where values of other lengths were filled in; one of two rows of
+    stretches, shifted by half an item, then holds the copy whole. The document itself is the place of an item that
+    longer insertions tear apart.
+    """
+    start = F.col("at") - F.col("item_at")
+    numbers = [start, F.floor(start / F.col("item_words")), F.floor(start / F.col("item_words") + 0.5), F.lit(0)]
+    return F.array(*(F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+                     for kind, number in enumerate(numbers)))
+
+
 def _template_windows(sizes: list[int] | None, wanted: np.ndarray | None):
     """Windows of template words, at least half of them no placeholders, with the values behind the placeholders.
 
@@ -105,9 +122,9 @@ def _template_windows(sizes: list[int] | None, wanted: np.ndarray | None):
                     slots = [words.hashes[i : i + size][kind[i : i + size] >= 0].view(np.int64) for i in at]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(ids[start + owner[at]], pa.int64()), pa.array(whole[owner[at]].view(np.int64)),
-                        pa.array(np.full(len(at), size, np.int32)),
+                        pa.array(lengths[at].astype(np.int32)),
                         pa.array((at - words.bounds[owner[at]]).astype(np.int32)),
                         pa.array(hashes[at].view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
-                        ["id", "template", "size", "at", "window", "slots"])
+                        ["id", "template", "words", "at", "window", "slots"])
 
     return cut

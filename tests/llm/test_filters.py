@@ -97,3 +97,20 @@ def test_reparameterised_questions_are_found_and_clean_texts_are_not(spark):
     assert set(found) == {0, 1} and {row.item_id for row in found.values()} == {1}
     assert found[0].changed_slots == 0 and found[1].changed_slots >= 4
     assert contaminated_documents(documents, benchmark.limit(0)).count() == 0
+
+
+def test_several_variants_of_a_question_do_not_hide_each_other(spark):
+    item = "A train leaves Boston at 9 with 120 passengers and after 40 miles Alice counts the seats in it"
+    variants = [item.replace("Boston", city).replace("120", str(people)).replace("40", str(miles)).replace("Alice", name)
+                for city, people, miles, name in [
+                    ("Denver", 75, 60, "Bob"), ("New York", 80, 61, "Mary Ann"), ("Old San Juan", 85, 62, "Eve"),
+                    ("Fort Worth", 90, 63, "Jo Beth"), ("El Paso", 95, 64, "Lee Roy")]]
+    rnd = random.Random(6)
+    texts = [". ".join([*variants, item]), ". ".join(variants[1:]),
+             f"{item}. " + " ".join(f"{prose(rnd)} with {i} passengers and after {i + 1} miles {name} counts the seats."
+                                    for i, name in enumerate(["Bob", "Eve", "Jim", "Kim", "Lou", "Max"], 200))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {row.doc_id: row for row in contaminated_documents(documents, benchmark).collect()}
+    assert set(found) == {0, 1, 2}
+    assert found[0].changed_slots == found[2].changed_slots == 0 and found[0].coverage == found[2].coverage == 1
