@@ -3,7 +3,8 @@
 Texts become templates: numbers, units after numbers, and names turn into typed placeholders. Windows of template
 words of the benchmark are hash-joined with those of the documents. A document counts as contaminated by an item if
 one place in it holds most of the item's windows, with each of the item's values exchanged for the same one throughout
-that place. Only windows that may match leave the tasks that read the documents.
+that place. Exact copies are found by the windows' literal words, whatever these are. Only windows that may match leave
+the tasks that read the documents.
 """
 
 from __future__ import annotations
@@ -30,38 +31,40 @@ UNITS = (
 )
 
 _PLACEHOLDERS = mix(np.array([1, 2, 3], np.uint64))  # number, unit, name
-_WINDOW_SCHEMA = "id long, template long, words int, at int, window long, slots array<long>"
+_WINDOW_SCHEMA = "id long, template long, words int, at int, window long, literal boolean, slots array<long>"
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, changed_slots) of each document (doc_id, text) that holds a benchmark item.
 
     `coverage` is the share of the item's windows that the document holds where it holds most of them, `changed_slots`
-    the number of the item's names, numbers and units that stand for another value there. Items with equal templates count as the one with the
-    smallest id. Items shorter than five words are too common to be told from chance and match nothing; null and
-    empty texts and null ids match nothing either.
+    the number of the item's names, numbers and units that stand for another value there. Items with equal templates
+    count as the one with the smallest id. Items shorter than five words, and those made up mostly of names and numbers,
+    are found by their exact words only, since their templates fit too much; a one-word item matches every document with
+    that word. Null texts, texts without words and null ids match nothing.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").alias("id"), "text").mapInArrow(
-        _template_windows(None, None), _WINDOW_SCHEMA).checkpoint()
+        _text_windows(None, None), _WINDOW_SCHEMA).checkpoint()
     first = items.groupBy("template").agg(F.min("id").alias("id"))
-    items = items.join(first, ["template", "id"]).dropDuplicates(["id", "at"])
+    # One item speaks for the template, but the words of all count as exact copies.
+    items = items.join(first.withColumnRenamed("id", "item_id"), "template").where("literal or id = item_id").select(
+        "item_id", "words", "literal", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"),
+    ).dropDuplicates(["item_id", "literal", "item_at", "window"])
     sizes = [row[0] for row in items.select(F.least("words", F.lit(WINDOW))).distinct().collect()]
     wanted = bit_table(items.select(filter_bit(F.col("window"))))
     found = documents.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").mapInArrow(
-        _template_windows(sizes, wanted), _WINDOW_SCHEMA)
-    item = items.select("window", F.col("id").alias("item_id"), F.col("at").alias("item_at"),
-                        F.col("words").alias("item_words"), F.col("slots").alias("item_slots"))
-    totals = items.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("_windows"))
+        _text_windows(sizes, wanted), _WINDOW_SCHEMA).select("id", "at", "window", "slots")
+    totals = items.groupBy("item_id", "literal").agg(F.count_distinct("item_at").alias("_windows"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     values = F.array_distinct(F.transform("_pairs", lambda pair: pair["item_slots"]))
     changed = F.size(F.filter("_pairs", lambda pair: pair["item_slots"] != pair["slots"]))
     best = F.max(F.struct("coverage", (-changed).alias("kept")))
     return (
-        found.join(item, "window")
+        found.join(items, "window")
         .withColumn("_place", F.explode(_places()))
-        .groupBy(F.col("id").alias("doc_id"), "item_id", "_place")
+        .groupBy(F.col("id").alias("doc_id"), "item_id", "literal", "_place")
         .agg(F.count_distinct("item_at").alias("_matched"), pairs.alias("_pairs"))
-        .join(totals, "item_id")
+        .join(totals, ["item_id", "literal"])
         .withColumn("coverage", F.col("_matched") / F.col("_windows"))
         .where((F.col("coverage") >= coverage) & (F.size(values) >= CONSISTENCY * F.size("_pairs")))
         .groupBy("doc_id", "item_id").agg(best.alias("_best"))
@@ -75,19 +78,21 @@ def _places() -> Column:
     A document may hold an item several times with other values. Windows of one copy put the item's start at the same
     word, or at words less than half an item apart where values of other lengths were filled in; one of two rows of
     stretches, shifted by half an item, then holds the copy whole. The document itself is the place of an item that
-    longer insertions tear apart.
+    longer insertions tear apart, and of literal windows, which have no values to compare.
     """
     start = F.col("at") - F.col("item_at")
-    numbers = [start, F.floor(start / F.col("item_words")), F.floor(start / F.col("item_words") + 0.5), F.lit(0)]
-    return F.array(*(F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
-                     for kind, number in enumerate(numbers)))
+    numbers = [start, F.floor(start / F.col("words")), F.floor(start / F.col("words") + 0.5), F.lit(0)]
+    places = [F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+              for kind, number in enumerate(numbers)]
+    return F.when(F.col("literal"), F.array(places[-1])).otherwise(F.array(*places))
 
 
-def _template_windows(sizes: list[int] | None, wanted: np.ndarray | None):
-    """Windows of template words, at least half of them no placeholders, with the values behind the placeholders.
+def _text_windows(sizes: list[int] | None, wanted: np.ndarray | None):
+    """Windows of words, once as templates with the values behind the placeholders and once literally.
 
-    Without `sizes` each text is cut into windows of WINDOW words, or of all its words if it has fewer; with them into
-    windows of all these sizes that `wanted` lists.
+    Templates need SHORTEST words, at least half of them no placeholders. Without `sizes` each text is cut into windows
+    of WINDOW words, or of all its words if it has fewer; with them into windows of all these sizes that `wanted` lists.
+    Literal windows that equal their template are then left out, as their hashes are the same.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,25 +111,44 @@ def _template_windows(sizes: list[int] | None, wanted: np.ndarray | None):
                 owner = np.repeat(np.arange(len(bounds) - 1), np.diff(words.bounds))
                 lengths = np.diff(words.bounds)[owner]
                 filled = np.concatenate([[0], np.cumsum(kind >= 0)])
-                whole = np.zeros(len(bounds) - 1, np.uint64)
-                if sizes is None:
-                    np.add.at(whole, owner, mix(template + mix(np.arange(count, dtype=np.uint64)
-                                                               - words.bounds[owner].astype(np.uint64))))
-                for size in sizes or range(SHORTEST, WINDOW + 1):
-                    hashes, there = windows(template, words.bounds, size)
-                    kept = there == size
-                    if sizes is None:
-                        kept &= np.minimum(lengths, WINDOW) == size
-                    if wanted is not None:
-                        kept &= wanted[hashes.view(np.int64) % FILTER_BITS]
-                    at = np.flatnonzero(kept)
-                    at = at[2 * (filled[at + size] - filled[at]) <= size]
-                    slots = [words.hashes[i : i + size][kind[i : i + size] >= 0].view(np.int64) for i in at]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(ids[start + owner[at]], pa.int64()), pa.array(whole[owner[at]].view(np.int64)),
-                        pa.array(lengths[at].astype(np.int32)),
-                        pa.array((at - words.bounds[owner[at]]).astype(np.int32)),
-                        pa.array(hashes[at].view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
-                        ["id", "template", "words", "at", "window", "slots"])
+                for size in sizes or range(1, WINDOW + 1):
+                    whole = np.zeros(count, np.uint64)
+                    # The number of first words that are taken literally: none or all.
+                    for plain in (0, size) if size >= SHORTEST else (size,):
+                        hashes, there = windows(words.hashes if plain else template, words.bounds, size)
+                        kept = there == size
+                        if sizes is None:
+                            kept &= np.minimum(lengths, WINDOW) == size
+                        if wanted is not None:
+                            kept &= wanted[hashes.view(np.int64) % FILTER_BITS]
+                        at = np.flatnonzero(kept)
+                        at = at[2 * (filled[at + size] - filled[at + plain]) <= size]
+                        if sizes is None:
+                            if not plain:
+                                told = np.isin(owner, owner[at])
+                                whole[told] = _whole_texts(template, words.bounds, owner)[told]
+                            else:
+                                whole = np.where(whole == 0, _whole_texts(words.hashes, words.bounds, owner), whole)
+                        elif size < SHORTEST:
+                            # Such words may be frequent, and one copy in a text is enough.
+                            at = at[np.unique(mix(hashes[at] + mix(owner[at].astype(np.uint64))), return_index=True)[1]]
+                        elif plain:
+                            at = at[filled[at + size] > filled[at]]
+                        slots = [words.hashes[i + plain : i + size][kind[i + plain : i + size] >= 0].view(np.int64)
+                                 for i in at]
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(ids[start + owner[at]], pa.int64()), pa.array(whole[at].view(np.int64)),
+                            pa.array(lengths[at].astype(np.int32)),
+                            pa.array((at - words.bounds[owner[at]]).astype(np.int32)),
+                            pa.array(hashes[at].view(np.int64)), pa.array(np.full(len(at), plain == size)),
+                            pa.array(slots, pa.list_(pa.int64()))],
+                            ["id", "template", "words", "at", "window", "literal", "slots"])
 
     return cut
+
+
+def _whole_texts(hashes: np.ndarray, bounds: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each word the hash of all words of its text."""
+    whole = np.zeros(len(bounds) - 1, np.uint64)
+    np.add.at(whole, owner, mix(hashes + mix(np.arange(len(hashes), dtype=np.uint64) - bounds[owner].astype(np.uint64))))
+    return whole[owner]

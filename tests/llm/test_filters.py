@@ -114,3 +114,14 @@ def test_several_variants_of_a_question_do_not_hide_each_other(spark):
     found = {row.doc_id: row for row in contaminated_documents(documents, benchmark).collect()}
     assert set(found) == {0, 1, 2}
     assert found[0].changed_slots == found[2].changed_slots == 0 and found[0].coverage == found[2].coverage == 1
+
+
+def test_exact_copies_are_found_where_templates_say_too_little(spark):
+    items = ["What is 17 * 23 + 5?", "WHICH RIVER FLOWS THROUGH PARIS AND ROUEN", "Define entropy", "Alice Bob Carol Dave Eve",
+             "Add 3 and 3 and 3 and 3", "Add 4 and 5 and 6 and 7"]
+    texts = [f"river stone: {item} garden" for item in items] + ["What is 18 * 24 + 6?", "define the entropy"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(row.doc_id, row.item_id): row for row in contaminated_documents(documents, benchmark).collect()}
+    assert set(found) == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)}  # the last two items share a template
+    assert all(row.coverage == 1 and row.changed_slots == 0 for row in found.values())
