@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.hashing import mix, read_words, text_chunks, windows
+from carepulse.llm.hashing import mix, read_words, text_chunks, windows, windows_opened_by
 from carepulse.llm.links import FILTER_BITS, bit_table, filter_bit
 
 WINDOW = 8
@@ -92,7 +92,9 @@ def _text_windows(sizes: list[int] | None, wanted: np.ndarray | None):
 
     Templates need SHORTEST words, at least half of them no placeholders. Without `sizes` each text is cut into windows
     of WINDOW words, or of all its words if it has fewer; with them into windows of all these sizes that `wanted` lists.
-    Literal windows that equal their template are then left out, as their hashes are the same.
+    Literal windows that equal their template are then left out, as their hashes are the same. An item's opening word
+    is no name, but looks like one where a document quotes the item after other words, so documents also yield templates
+    whose first word is literal.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +115,18 @@ def _text_windows(sizes: list[int] | None, wanted: np.ndarray | None):
                 filled = np.concatenate([[0], np.cumsum(kind >= 0)])
                 for size in sizes or range(1, WINDOW + 1):
                     whole = np.zeros(count, np.uint64)
-                    # The number of first words that are taken literally: none or all.
-                    for plain in (0, size) if size >= SHORTEST else (size,):
-                        hashes, there = windows(words.hashes if plain else template, words.bounds, size)
-                        kept = there == size
+                    # The number of first words that are taken literally: none, the opening one or all.
+                    for plain in (0, 1, size) if size >= SHORTEST else (size,):
+                        if plain == 1 < size:
+                            if sizes is None:
+                                continue
+                            opening = np.flatnonzero((kind > 0) & (there == size))
+                            hashes[opening] = windows_opened_by(words.hashes, template, opening, size)
+                            kept = np.zeros(count, bool)
+                            kept[opening] = True
+                        else:
+                            hashes, there = windows(words.hashes if plain else template, words.bounds, size)
+                            kept = there == size
                         if sizes is None:
                             kept &= np.minimum(lengths, WINDOW) == size
                         if wanted is not None:
@@ -133,7 +143,8 @@ def _text_windows(sizes: list[int] | None, wanted: np.ndarray | None):
                             # Such words may be frequent, and one copy in a text is enough.
                             at = at[np.unique(mix(hashes[at] + mix(owner[at].astype(np.uint64))), return_index=True)[1]]
                         elif plain:
-                            at = at[filled[at + size] > filled[at]]
+                            # Without placeholders after the first word, the literal window is the same.
+                            at = at[filled[at + size] > filled[at + plain % size]]
                         slots = [words.hashes[i + plain : i + size][kind[i + plain : i + size] >= 0].view(np.int64)
                                  for i in at]
                         yield pa.RecordBatch.from_arrays([

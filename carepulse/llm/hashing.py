@@ -113,6 +113,14 @@ def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(rolled), np.minimum(counts, size)
 
 
+def windows_opened_by(first: np.ndarray, hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """What `windows` gives for the words from each of `at` on if the first one's hash comes from `first`."""
+    rolled = mix(np.ones(len(at), np.uint64)) + first[at]
+    for step in range(1, size):
+        rolled = mix(rolled + np.uint64(step + 1)) + hashes[at + step]
+    return mix(rolled)
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, kept between calls and grown for longer texts."""
     if not _POWERS or len(_POWERS[0]) < size:

@@ -125,3 +125,11 @@ def test_exact_copies_are_found_where_templates_say_too_little(spark):
     found = {(row.doc_id, row.item_id): row for row in contaminated_documents(documents, benchmark).collect()}
     assert set(found) == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)}  # the last two items share a template
     assert all(row.coverage == 1 and row.changed_slots == 0 for row in found.values())
+
+
+def test_the_first_word_of_a_question_is_no_name_inside_a_text(spark):
+    item = "What weighs more than 12 kg on Mars"
+    texts = ["Question: What weighs more than 75 lbs on Venus?", 'they asked "What weighs more than 75 lbs on Venus"']
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated_documents(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((row.doc_id, row.changed_slots) for row in found) == [(0, 3), (1, 3)]
