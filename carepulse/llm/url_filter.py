@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import safe_ratio
+from carepulse.session import work_dir
 
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "host_labels", "suffix_blocked"]
 
@@ -61,22 +62,25 @@ def match_rules(rules: Sequence[UrlRule]) -> tuple[Column, Column]:
 def train_url_model(labelled: DataFrame, max_rows: int = 20_000) -> UrlModel:
     """Fit the trees on `labelled` (url, host, path, verdict), with verdicts allow and block.
 
-    At most `max_rows` distinct URLs are used, chosen by hash. Rows with another verdict or null are ignored.
+    The trees see at most `max_rows` distinct URLs, chosen by hash; the blocked shares count all of them. Rows with
+    another verdict or null are ignored.
     """
-    sample = (
+    distinct = (
         labelled.where(F.col("verdict").isin("allow", "block") & F.col("url").isNotNull())
         .select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
         .dropDuplicates(["url"])
-        .orderBy(F.xxhash64("url"), "url").limit(max_rows)
-        .repartition(4, "url").checkpoint()
     )
-    total, blocked = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    # Stored as a table, whose size tells Spark whether to broadcast it.
+    stored = work_dir(labelled.sparkSession, "url-suffixes")
+    distinct.groupBy(_suffix().alias("suffix")).agg(
+        F.count("*").alias("urls"), F.sum("label").alias("blocked")).write.parquet(stored)
+    counts = labelled.sparkSession.read.schema("suffix string, urls long, blocked double").parquet(stored)
+    total, blocked = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("urls", "blocked"))).first()
     share = (blocked + 1) / (total + 2)
-    # At most one row for each sampled URL. Suffixes pull towards the overall share until many URLs speak for them.
-    suffixes = sample.groupBy(_suffix().alias("suffix")).agg(
-        ((F.sum("label") + 10 * share) / (F.count("*") + 10)).alias("suffix_blocked"))
-    suffixes = suffixes.coalesce(1).checkpoint()
-    if not 0 < blocked < total:
+    # Suffixes pull towards the overall share until many URLs speak for them.
+    suffixes = counts.select("suffix", ((F.col("blocked") + 10 * share) / (F.col("urls") + 10)).alias("suffix_blocked"))
+    sample = distinct.orderBy(F.xxhash64("url"), "url").limit(max_rows).repartition(4, "url").checkpoint()
+    if sample.select("label").distinct().count() < 2:
         return UrlModel(None, suffixes, share)
     trees = GBTClassifier(maxIter=15, maxDepth=4, maxBins=32, stepSize=0.3, seed=7, cacheNodeIds=False,
                           featuresCol="_features")
@@ -126,7 +130,7 @@ def _features(urls: DataFrame, suffixes: DataFrame, share: float) -> DataFrame:
         .withColumn("parameters", length - F.length(F.regexp_replace(url, "[?&]", "")))
         .withColumn("host_labels", F.size(F.split("host", "[.]")))
         .withColumn("suffix", _suffix())
-        .join(F.broadcast(suffixes), "suffix", "left")  # a row for each suffix among the sampled URLs at most
+        .join(suffixes, "suffix", "left")
         .withColumn("suffix_blocked", F.coalesce("suffix_blocked", F.lit(share)))
         .drop("suffix")
     )

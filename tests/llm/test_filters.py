@@ -10,7 +10,7 @@ from carepulse.llm.decontaminate import contaminated_documents
 from carepulse.llm.identifiers import find_identifiers, fixed_spans
 from carepulse.llm.quality import score_quality, train_quality
 from carepulse.llm.toxicity import score_toxicity, train_toxicity
-from carepulse.llm.url_filter import UrlRule, filter_urls
+from carepulse.llm.url_filter import UrlRule, filter_urls, train_url_model, with_host_and_path
 
 RULES = (UrlRule("allow", "org", "/"), UrlRule("block", "bad.org", "/x/"), UrlRule("block", "com", "/spam"))
 WORDS = "river stone cloud garden winter letter window market bridge candle forest harbour island kettle".split()
@@ -34,6 +34,15 @@ def test_urls_follow_the_longest_rule_and_else_the_trees(spark):
     assert found[2].verdict == "block" and found[3].verdict == "allow"
 
 
+def test_blocked_shares_count_urls_that_the_trees_do_not_see(spark):
+    urls = [(f"http://site{i % 30}.org/{i}", "block" if i % 30 < 10 else "allow") for i in range(300)]
+    labelled = with_host_and_path(spark.createDataFrame(urls, "url string, verdict string"))
+    model = train_url_model(labelled, max_rows=20)
+    assert model.share == 101 / 302
+    shares = {row.suffix: row.suffix_blocked for row in model.suffixes.collect()}
+    assert shares == {f"site{i}.org": pytest.approx(((10 if i < 10 else 0) + 10 * model.share) / 20) for i in range(30)}
+
+
 def test_urls_without_rules_or_rows(spark):
     rows = spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string")
     assert filter_urls(rows, ()).select("verdict").first()[0] == "allow"
