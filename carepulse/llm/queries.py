@@ -11,11 +11,14 @@ from carepulse.llm.byte_bpe import read_ranks, round_trip
 from carepulse.llm.decontaminate import contaminated_documents
 from carepulse.llm.identifiers import KINDS, find_identifiers
 from carepulse.llm.jaccard_join import similar_documents
+from carepulse.llm.licenses import scan_licenses
 from carepulse.llm.line_dedup import drop_shared_lines
 from carepulse.llm.quality import score_quality, train_quality
+from carepulse.llm.repeats import strongest, with_runs
 from carepulse.llm.toxicity import score_toxicity, train_toxicity
 from carepulse.llm.url_filter import UrlRule, filter_urls
 from carepulse.llm.vector_dedup import similar_vectors
+from carepulse.llm.whitening import fixed_point, whiten
 
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -102,3 +105,41 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id", *map(count, KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs in each of `documents` (doc_id, text), the one that repeats most, and digests.
+
+    `runs_sha256` digests every run as a line of start, length and period; `collapsed_sha256` the text whose runs are
+    cut down to their first period.
+    """
+    found = documents.select("doc_id", with_runs(F.col("text")).alias("_")).select("doc_id", "_.runs", "_.collapsed")
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("_best", strongest(F.col("runs"))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "_best.start", "_best.length", "_best.period",
+        F.expr("1000 * _best.length div _best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding on the 32 main components of all of them, one row for each, scaled to variance one."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").select(
+        "vec_id", fixed_point(F.col("embedding"), scale=64, offset=1_000_000).alias("entries"))
+    whitened, model = whiten(vectors, "entries")
+    shares = F.array(*(F.lit(float(variance / model.total)) for variance in model.variances)).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("_place", "whitened")).select(
+        "vec_id", (F.col("_place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("_place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses that every document names or holds, with the places of the names and the share of license wording."""
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet")
+
+    def labels(*places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.col(f"{name}.label") for name in places)))), ",")
+
+    return documents.select("doc_id", scan_licenses(F.col("text")).alias("_")).select("doc_id", "_.*").select(
+        "doc_id", "n_words", F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"), F.array_max("mentions.start").alias("last_word"),
+        labels("mentions").alias("base_labels"), labels("mentions", "notices").alias("labels"), "score")
