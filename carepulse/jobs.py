@@ -9,16 +9,41 @@ the action to the caller.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.config import DEFAULT_SLICE, TWO_YEAR_SLICE, Slice
-from carepulse.plans import audits, bronze, explore, gold, indicators, layers, models, silver
+from carepulse.operators.correlation import pairwise_correlations
+from carepulse.plans import (
+    arrivals,
+    audits,
+    bronze,
+    case_mix,
+    explore,
+    facilities,
+    forecast,
+    gold,
+    indicators,
+    layers,
+    models,
+    occupancy,
+    regions,
+    relief,
+    silver,
+    surges,
+)
 from carepulse.session import work_dir
-from carepulse.sources.admissions import CLAIM_COLUMNS, ROW_ID_COLUMNS
+from carepulse.sources.admissions import ADMISSION_FIELDS, CLAIM_COLUMNS, ROW_ID_COLUMNS, read_admission_files
 from carepulse.sources.landed import LandedSources
-from carepulse.sources.tables import TableStore, register_sql_table, upsert_latest
+from carepulse.sources.tables import (
+    TableStore,
+    attach_sql_tables,
+    publish_sql_names,
+    register_sql_table,
+    upsert_latest,
+)
 from carepulse.streaming.incremental import DEFAULT_CUTOFFS, load_bronze_incrementally
 
 log = logging.getLogger(__name__)
@@ -104,6 +129,19 @@ def silver_admissions(
     return _stored(spark, "silver", "silver_admissions", _silver(spark, source_dir, slice_), base)
 
 
+def admissions_from_mixed_files(
+    spark: SparkSession, landing_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    """Clean admissions from a folder of claim files whose columns differ in type, order and presence.
+
+    The bronze table is stored with all fields as text, whatever types the files had, and silver is read from it.
+    """
+    claims = read_admission_files(spark, landing_dir, harmonize_types=True)
+    base = base or work_dir(spark, "layers")
+    stored = _stored(spark, "bronze", "bronze_admissions", bronze.bronze_admissions(claims, slice_), base)
+    return _stored(spark, "silver", "silver_admissions", silver.silver_admissions(stored), base)
+
+
 def admission_rejects(
     spark: SparkSession, source_dir: str, base: str | None = None, slice_: Slice = DEFAULT_SLICE
 ) -> DataFrame:
@@ -260,6 +298,61 @@ def mortality_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.mortality_by_diagnosis(_silver_with(spark, source_dir, ("MORTE",)))
 
 
+def _current_admissions(spark: SparkSession, source_dir: str, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Clean admissions of the state in any month, each claim once in its current version, with further fields."""
+    claims = audits.dedup_corrected_claims(_sources(spark, source_dir).admission_claims())
+    own = claims.filter(F.col("UF_ZI").startswith(DEFAULT_SLICE.state_code))
+    return silver.silver_admissions(own.select(*ADMISSION_FIELDS, *fields))
+
+
+#: All reporting months of the year whose beds are compared with patients.
+BED_YEAR = Slice(months=tuple(range(1, 13)))
+
+
+def monthly_bed_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient days, highest census and occupancy rate per facility and month."""
+    beds = _sources(spark, source_dir).bed_reports().filter(BED_YEAR.bed_filter())
+    return occupancy.monthly_bed_occupancy(_current_admissions(spark, source_dir), beds)
+
+
+def nearest_relief_facility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest hospital with less pressure than the whole, for each facility with more. Eager."""
+    registry = audits.latest_facility_registry(_sources(spark, source_dir).registry_pages())
+    return relief.nearest_relief_facility(facility_pressure(spark, source_dir), registry)
+
+
+def municipality_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The name of every treating municipality, for rankings and charts."""
+    admissions = _silver(spark, source_dir)
+    beds = bronze.bronze_beds(_sources(spark, source_dir).bed_reports(), DEFAULT_SLICE)
+    return facilities.municipality_names(gold.gold_municipal_volume(admissions), admissions, beds)
+
+
+def facility_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per facility from the registry, the bed file and the admissions together."""
+    admissions = _silver(spark, source_dir)
+    return facilities.facility_directory(
+        audits.latest_facility_registry(_sources(spark, source_dir).registry_pages()), _capacity(spark, source_dir),
+        indicators.facility_volume(admissions), admissions, int(DEFAULT_SLICE.state_code))
+
+
+def care_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipalities grouped by where their residents are treated, with the pressure on each region's beds. Eager."""
+    rollup = gold.municipal_facility_rollup(_silver(spark, source_dir))
+    capacity = gold.gold_municipal_capacity(_capacity(spark, source_dir), gold.crosswalk_from_rollup(rollup))
+    return regions.care_regions(_silver(spark, source_dir), gold.volume_from_rollup(rollup), capacity)
+
+
+def diagnosis_surges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weeks in which a diagnosis surged among a municipality's residents."""
+    return surges.diagnosis_surges(_current_admissions(spark, source_dir))
+
+
+def case_mix_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays and deaths per facility beside those expected for its patients."""
+    return case_mix.case_mix_benchmark(_current_admissions(spark, source_dir, ("MORTE",)))
+
+
 def seasonality_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.seasonality_chart_series(gold.gold_monthly_seasonality(_silver(spark, source_dir)))
 
@@ -362,6 +455,33 @@ def model_base(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.model_base(_indicator(spark, source_dir))
 
 
+CORRELATED = ("total_internacoes", "permanencia_media_dias", "estabelecimentos_distintos", "leitos_existentes_total",
+              "leitos_sus_total", "internacoes_por_leito")
+
+
+def indicator_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of every two indicators over the municipalities with known beds, from unrounded values."""
+    indicator = gold.pressure_indicator_from_silver(
+        _silver(spark, source_dir), _capacity(spark, source_dir), rounded=False)
+    return pairwise_correlations(models.model_base(indicator), CORRELATED).toDF(
+        "variavel_a", "variavel_b", "municipios", "correlacao")
+
+
+def predicted_stay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of stay predicted on arrival for the latest reporting month. Eager: fits the model."""
+    return arrivals.predicted_stay(_current_admissions(spark, source_dir, ("N_AIH", "CAR_INT")))
+
+
+def triage_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk on arrival of death or intensive care for the latest reporting month. Eager: fits the model."""
+    return arrivals.triage_risk(_current_admissions(spark, source_dir, ("N_AIH", "CAR_INT", "MORTE", "UTI_MES_TO")))
+
+
+def admission_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admissions per facility forecast for the latest reporting month. Eager."""
+    return forecast.admission_forecast(_current_admissions(spark, source_dir))
+
+
 def _stored_model_base(spark: SparkSession, source_dir: str) -> DataFrame:
     """The model base written once to the shared checkpoint folder.
 
@@ -462,6 +582,30 @@ def top_volume_municipalities(spark: SparkSession, source_dir: str, base: str |
     return spark.sql(layers.TOP_VOLUME_SQL)
 
 
+def layers_for_chosen_slices(
+    spark: SparkSession, source_dir: str, slices: Sequence[Slice] | None = None, base: str | None = None
+) -> DataFrame:
+    """All layers of each slice, stored apart, and their pressure indicators together. Eager.
+
+    Without ``slices``: all of 2024 for every state with claims in it.
+    """
+    sources = _sources(spark, source_dir)
+    if slices is None:
+        slices = layers.slices_of_year(sources.admission_claims())
+    return layers.run_slices(spark, base or work_dir(spark, "slices"), sources, slices)
+
+
+def gold_tables_across_sessions(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    """Publish the gold tables under lasting SQL names; returns their row counts as a new session sees them. Eager."""
+    store = TableStore(spark, base or work_dir(spark, "layers"))
+    if not store.exists("gold", "gold_pressure_indicator"):
+        layers.run_layers(spark, store, _sources(spark, source_dir))
+    publish_sql_names(store, "gold", layers.GOLD_SQL_NAMES)
+    later = spark.newSession()
+    counts = [f"SELECT '{name}' AS tabela, COUNT(*) AS linhas FROM {name}" for name in attach_sql_tables(later, store.base)]
+    return later.sql(" UNION ALL ".join(counts))
+
+
 # --- incremental loading ------------------------------------------------------
 
 

@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carepulse.config import DEFAULT_SLICE, Slice
+from carepulse.config import DEFAULT_SLICE, STATE_CODES, Slice
+from carepulse.functions.parsing import state_prefix
 from carepulse.plans import bronze, gold, silver
 from carepulse.sources.landed import LandedSources
 from carepulse.sources.registry import archive_json
@@ -145,6 +149,59 @@ def run_layers(
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
+def slices_of_year(claims: DataFrame, year: int = 2024) -> list[Slice]:
+    """A slice of all twelve months for each state with claims reported in ``year``; other prefixes name no state."""
+    codes = {str(code): state for state, code in STATE_CODES.items()}
+    present = claims.filter(F.col("ANO_CMPT") == str(year)).select(state_prefix("UF_ZI").alias("codigo")).filter(
+        F.col("codigo").isin(*codes)).distinct()
+    # At most one row for each of the 27 states.
+    found = sorted(codes[row["codigo"]] for row in present.collect())
+    return [Slice(state, (year,), tuple(range(1, 13))) for state in found]
+
+
+def _check_slices(claims: DataFrame, slices: Sequence[Slice]) -> None:
+    """Raise unless there is one slice at most for each state and year, and each has admissions."""
+    if any(len(one.years) != 1 for one in slices):
+        raise ValueError("a stored slice covers one year")
+    names = [(one.state, one.years[0]) for one in slices]
+    if len(set(names)) < len(names):
+        raise ValueError("at most one slice for each state and year")
+    # One pass for all slices.
+    counts = claims.agg(*(F.count_if(one.admission_filter()).alias(str(place)) for place, one in enumerate(slices))).first()
+    empty = [f"{state} {year}" for (state, year), rows in zip(names, counts) if not rows]
+    if empty:
+        raise bronze.NoSourceData(f"no admission claims for {', '.join(empty)}")
+
+
+def run_slices(spark: SparkSession, base: str, sources: LandedSources, slices: Sequence[Slice]) -> DataFrame:
+    """Build all layers of each slice in a folder of its own and return their pressure indicators together.
+
+    The tables of a slice lie under ``<base>/<state>/<year>``, so no slice replaces another's, and each is read back
+    from there with ``uf`` and ``ano`` in front.  All slices are checked before the first table is written.  A few of
+    them run side by side, as most of their tables are small.
+    """
+    if not slices:
+        raise ValueError("no slices given")
+    _check_slices(sources.admission_claims(), slices)
+
+    def build(one: Slice) -> DataFrame:
+        store = TableStore(spark, f"{base.rstrip('/')}/{one.state}/{one.years[0]}")
+        run_layers(spark, store, sources, slice_=one)
+        return store.read("gold", "gold_pressure_indicator").select(
+            F.lit(one.state).alias("uf"), F.lit(one.years[0]).alias("ano"), "*")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return reduce(DataFrame.unionByName, list(pool.map(build, slices)))
+
+
+# Names by which SQL users know the gold tables.
+GOLD_SQL_NAMES: dict[str, str] = {
+    "sazonalidade_mensal": "gold_monthly_seasonality",
+    "volume_por_municipio": "gold_municipal_volume",
+    "capacidade_por_municipio": "gold_municipal_capacity",
+    "indicador_capacidade_municipio": "gold_pressure_indicator",
+}
+
 GOLD_TABLE_NAME = "indicador_capacidade_municipio"
 
 TOP_VOLUME_SQL = f"""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +75,9 @@ def read_admission_files(
     runs first: a column missing from a file reads as NULL, extra columns are
     ignored and repeated rows stay.  When some files landed a field with
     another type (an id as a number in one month, as text in another), pass
-    ``harmonize_types=True``: each group of files sharing a schema is then
-    read on its own, cast to text and appended by name.
+    ``harmonize_types=True``: the files below the paths, in whatever folders,
+    are then grouped by their column types, each group is read with its own
+    types, cast to text and appended by name.
 
     ``row_ids=True`` adds ``_arquivo`` and ``_linha`` (the file's path below its source
     folder and the row's index in it), which identify a row whatever the cluster or file split layout.
@@ -86,17 +89,38 @@ def read_admission_files(
     tag = (lambda df: _with_row_ids(df, roots)) if row_ids else (lambda df: df)
     if not harmonize_types:
         return _as_delivered(tag(spark.read.schema(CLAIM_SCHEMA).parquet(*paths)))
+    deep = spark.read.option("recursiveFileLookup", "true")
+    files = [unquote(file) for file in deep.schema(CLAIM_SCHEMA).parquet(*paths).inputFiles()]
+    frames = [_as_delivered(tag(spark.read.schema(schema).parquet(*group)))
+              for schema, group in files_by_types(spark, sorted(files))]
+    if not frames:
+        return spark.createDataFrame([], CLAIM_SCHEMA)
+    return reduce(DataFrame.unionByName, frames)
+
+
+def files_by_types(spark: SparkSession, files: Sequence[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Parquet files grouped so that no column has two types in a group, each with the schema to read it by.
+
+    Spark merges the footers of many files in one job and fails where types conflict; the list is then halved.  Files
+    in the order of their months change types only now and then, so few such jobs run however many files there are.
+    """
+    if not files:
+        return []
     try:
-        return _as_delivered(tag(spark.read.option("mergeSchema", "true").parquet(*paths)))
-    except Exception as exc:
-        # Spark reports the conflict as CANNOT_MERGE_SCHEMAS (or an incompatible-type merge).
-        if "CANNOT_MERGE" not in str(exc) and "Failed to merge" not in str(exc):
+        return [(spark.read.option("mergeSchema", "true").parquet(*files).schema, list(files))]
+    except Exception as conflict:
+        # CANNOT_MERGE_SCHEMAS, or an incompatible type named in its cause.
+        if len(files) == 1 or not ("CANNOT_MERGE" in str(conflict) or "Failed to merge" in str(conflict)):
             raise
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        groups.setdefault(spark.read.parquet(p).schema.simpleString(), []).append(p)
-    frames = [_as_delivered(tag(spark.read.parquet(*ps))) for ps in groups.values()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    half = len(files) // 2
+    groups = files_by_types(spark, files[:half])
+    for schema, members in files_by_types(spark, files[half:]):
+        for place, (known, others) in enumerate(groups):
+            types = {field.name: field.dataType for field in known}
+            if all(types.get(field.name, field.dataType) == field.dataType for field in schema):
+                more = [field for field in schema if field.name not in types]
+                groups[place] = (T.StructType([*known, *more]), others + members)
+                break
+        else:
+            groups.append((schema, members))
+    return groups

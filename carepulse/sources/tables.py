@@ -13,7 +13,7 @@ swap; nothing a different run made is ever deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -182,3 +182,27 @@ def register_sql_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     location = path.replace("`", "``")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{location}`")
     return spark.table(name)
+
+
+_SQL_NAMES = "sql_names"
+
+
+def publish_sql_names(store: TableStore, layer: str, names: Mapping[str, str]) -> None:
+    """Store beside the tables by which SQL ``names`` (name: table) later sessions know those of a layer."""
+    rows = [(name, f"{layer}/{table}") for name, table in names.items()]
+    listed = store.spark.createDataFrame(rows, "name string, location string").coalesce(1)
+    replace_table(listed, f"{store.base.rstrip('/')}/{_SQL_NAMES}/{layer}", fmt="json")
+
+
+def attach_sql_tables(spark: SparkSession, base: str) -> list[str]:
+    """Make every table published under ``base`` available to this session by its SQL name; returns the names.
+
+    Nothing is copied, and no catalog service is needed: the list of names lies with the tables.  A session attaches
+    them once and then sees each rewritten table under its name.
+    """
+    base = base.rstrip("/")
+    listed = spark.read.schema("name string, location string").option("recursiveFileLookup", "true").json(
+        f"{base}/{_SQL_NAMES}").collect()
+    for row in listed:
+        register_sql_table(spark, row["name"], f"{base}/{row['location']}")
+    return sorted(row["name"] for row in listed)
