@@ -11,7 +11,7 @@ from carepulse.config import DEFAULT_SLICE
 from carepulse.functions.parsing import parse_int, state_prefix, trimmed
 from carepulse.operators.latest import latest_per_key
 from carepulse.plans.bronze import BRONZE_BEDS_SQL, registry_records_sql
-from carepulse.plans.silver import SILVER_ADMISSIONS_SQL
+from carepulse.plans.silver import SILVER_ADMISSIONS_SQL, silver_admissions_sql_over
 from carepulse.plans.sql_fragments import sql_int, sql_json_field
 from carepulse.sources.admissions import CLAIM_COLUMNS
 from carepulse.sources.registry import cut_pages, explode_records, flatten_records
@@ -233,3 +233,10 @@ FROM (
   WHERE {sql_json_field('codigo_cnes', 'BIGINT')} IS NOT NULL
 ) WHERE rn = 1
 """
+
+
+def current_admissions_sql(*fields: str) -> str:
+    """Clean admissions of Sao Paulo in any month, each claim once, with further source fields."""
+    carried = "".join(f", {field}" for field in fields)
+    return silver_admissions_sql_over(
+        f"SELECT * FROM ({DEDUP_CORRECTED_CLAIMS_SQL}) WHERE starts_with(UF_ZI, '35')", carried)

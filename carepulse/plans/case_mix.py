@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import safe_ratio
+from carepulse.plans.audits import current_admissions_sql
 
 
 def case_mix_benchmark(admissions: DataFrame) -> DataFrame:
@@ -41,3 +42,23 @@ def case_mix_benchmark(admissions: DataFrame) -> DataFrame:
         "obitos", "obitos_esperados",
         safe_ratio(F.col("obitos"), F.col("obitos_esperados")).alias("indice_mortalidade"),
     )
+
+
+CASE_MIX_BENCHMARK_SQL = f"""
+WITH a AS (
+  SELECT cnes, dias_permanencia, CASE WHEN MORTE = '1' THEN 1 ELSE 0 END AS obito,
+         substr(diagnostico_principal, 1, 3) AS categoria, sexo, floor(idade / 10.0) AS decada
+  FROM ({current_admissions_sql('MORTE')}) WHERE cnes IS NOT NULL
+), e AS (
+  SELECT *, AVG(dias_permanencia) OVER (PARTITION BY categoria, sexo, decada) AS dias_iguais,
+         AVG(obito) OVER (PARTITION BY categoria, sexo, decada) AS obitos_iguais
+  FROM a
+), f AS (
+  SELECT cnes, COUNT(*) AS internacoes, CAST(SUM(dias_permanencia) AS BIGINT) AS dias, SUM(dias_iguais) AS dias_esperados,
+         CAST(SUM(obito) AS BIGINT) AS obitos, SUM(obitos_iguais) AS obitos_esperados
+  FROM e GROUP BY cnes
+)
+SELECT cnes, internacoes, dias, dias_esperados, dias / NULLIF(dias_esperados, 0) AS indice_permanencia,
+       obitos, obitos_esperados, obitos / NULLIF(obitos_esperados, 0) AS indice_mortalidade
+FROM f
+"""

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.parsing import parse_int, trimmed
 from carepulse.operators.latest import latest_per_key
+from carepulse.plans.audits import LATEST_FACILITY_REGISTRY_SQL
+from carepulse.plans.bronze import BRONZE_BEDS_SQL
+from carepulse.plans.silver import SILVER_ADMISSIONS_SQL
+from carepulse.plans.sql_fragments import WS, sql_int
 
 
 def home_municipality(admissions: DataFrame) -> DataFrame:
@@ -71,3 +75,50 @@ def facility_directory(
             F.coalesce("total_internacoes", F.lit(0)).cast("long").alias("total_internacoes"),
         )
     )
+
+
+HOME_MUNICIPALITY_SQL = f"""
+SELECT cnes, municipio_codigo FROM (
+  SELECT cnes, municipio_estabelecimento AS municipio_codigo,
+         row_number() OVER (PARTITION BY cnes ORDER BY COUNT(*) DESC, municipio_estabelecimento) AS rn
+  FROM ({SILVER_ADMISSIONS_SQL}) WHERE cnes IS NOT NULL AND municipio_estabelecimento IS NOT NULL
+  GROUP BY cnes, municipio_estabelecimento
+) WHERE rn = 1
+"""
+
+MUNICIPALITY_NAMES_SQL = f"""
+WITH s AS (
+  SELECT municipio_codigo, trim(MUNICIPIO, {WS}) AS nome, COUNT(*) AS n
+  FROM ({BRONZE_BEDS_SQL}) b JOIN ({HOME_MUNICIPALITY_SQL}) h ON h.cnes = {sql_int('b.CNES')}
+  WHERE trim(MUNICIPIO, {WS}) <> '' GROUP BY 1, 2
+), t AS (
+  SELECT *, SUM(n) OVER (PARTITION BY municipio_codigo, lower(strip_accents(nome))) AS total,
+         row_number() OVER (PARTITION BY municipio_codigo, lower(strip_accents(nome)) ORDER BY n DESC, nome DESC) AS usual
+  FROM s
+), c AS (
+  SELECT municipio_codigo, nome, row_number() OVER (PARTITION BY municipio_codigo ORDER BY total DESC, nome DESC) AS rn
+  FROM t WHERE usual = 1
+)
+SELECT v.municipio_codigo, c.nome AS municipio_nome
+FROM (SELECT DISTINCT municipio_estabelecimento AS municipio_codigo FROM ({SILVER_ADMISSIONS_SQL})
+      WHERE municipio_estabelecimento IS NOT NULL) v
+LEFT JOIN c ON c.municipio_codigo = v.municipio_codigo AND c.rn = 1
+"""
+
+FACILITY_DIRECTORY_SQL = f"""
+WITH r AS (SELECT * FROM ({LATEST_FACILITY_REGISTRY_SQL}) WHERE codigo_uf = 35),
+b AS (
+  SELECT {sql_int('CNES')} AS cnes, MIN(NOME_ESTABELECIMENTO) AS nome, MIN(MUNICIPIO) AS municipio_nome,
+         ROUND(AVG(LEITOS_EXISTENTES)) AS leitos_existentes_media, ROUND(AVG(LEITOS_SUS)) AS leitos_sus_media,
+         ROUND(AVG(UTI_TOTAL_EXIST)) AS uti_existentes_media
+  FROM ({BRONZE_BEDS_SQL}) WHERE {sql_int('CNES')} IS NOT NULL GROUP BY 1
+), v AS (SELECT cnes, COUNT(*) AS n FROM ({SILVER_ADMISSIONS_SQL}) WHERE cnes IS NOT NULL GROUP BY cnes),
+ids AS (SELECT cnes FROM r UNION SELECT cnes FROM b UNION SELECT cnes FROM v)
+SELECT CAST(ids.cnes AS BIGINT) AS cnes,
+       COALESCE(NULLIF(trim(r.nome_fantasia, {WS}), ''), NULLIF(trim(b.nome, {WS}), '')) AS nome,
+       CAST(COALESCE(r.municipio_codigo, h.municipio_codigo) AS BIGINT) AS municipio_codigo, b.municipio_nome, r.bairro,
+       r.latitude, r.longitude, r.possui_hospitalar, r.possui_centro_cirurgico, b.leitos_existentes_media,
+       b.leitos_sus_media, b.uti_existentes_media, COALESCE(v.n, 0) AS total_internacoes
+FROM ids LEFT JOIN r ON r.cnes = ids.cnes LEFT JOIN b ON b.cnes = ids.cnes LEFT JOIN v ON v.cnes = ids.cnes
+LEFT JOIN ({HOME_MUNICIPALITY_SQL}) h ON h.cnes = ids.cnes
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.parsing import parse_int
 from carepulse.functions.rounding import safe_ratio
+from carepulse.plans.audits import current_admissions_sql
+from carepulse.plans.sql_fragments import sql_int
 
 
 def patient_census(admissions: DataFrame) -> DataFrame:
@@ -65,3 +67,27 @@ def monthly_bed_occupancy(admissions: DataFrame, beds: DataFrame) -> DataFrame:
         F.coalesce("maior_censo", F.lit(0)).cast("long").alias("maior_censo"),
         safe_ratio(days, F.col("leitos_existentes") * F.col("_dias")).alias("taxa_ocupacao"),
     )
+
+
+MONTHLY_BED_OCCUPANCY_SQL = f"""
+WITH beds AS (
+  SELECT {sql_int('CNES')} AS cnes, COMP AS comp, MAX(LEITOS_EXISTENTES) AS leitos_existentes,
+         CAST(strptime(CAST(COMP AS VARCHAR) || '01', '%Y%m%d') AS DATE) AS mes
+  FROM bed_reports WHERE UF = 'SP' AND COMP BETWEEN 202401 AND 202412 AND {sql_int('CNES')} IS NOT NULL
+  GROUP BY 1, 2, 4
+), stays AS (
+  SELECT cnes, data_internacao AS de, data_saida AS ate FROM ({current_admissions_sql()})
+  WHERE data_saida > data_internacao AND data_saida > DATE '2024-01-01' AND data_internacao < DATE '2025-01-01'
+), days AS (
+  SELECT CAST(DATE '2024-01-01' + CAST(i AS INTEGER) AS DATE) AS dia FROM generate_series(0, 365) g(i)
+), census AS (
+  SELECT cnes, dia, COUNT(*) AS pacientes FROM stays JOIN days ON dia >= de AND dia < ate GROUP BY 1, 2
+), monthly AS (
+  SELECT cnes, CAST(date_trunc('month', dia) AS DATE) AS mes, SUM(pacientes) AS total, MAX(pacientes) AS maior
+  FROM census GROUP BY 1, 2
+)
+SELECT b.cnes, b.comp, b.leitos_existentes, CAST(COALESCE(total, 0) AS BIGINT) AS pacientes_dia,
+       CAST(COALESCE(maior, 0) AS BIGINT) AS maior_censo,
+       COALESCE(total, 0)::DOUBLE / NULLIF(leitos_existentes * day(last_day(b.mes)), 0) AS taxa_ocupacao
+FROM beds b LEFT JOIN monthly m ON b.cnes = m.cnes AND b.mes = m.mes
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.plans.audits import current_admissions_sql
+
 WEEKS_BEFORE = 8
 MIN_CASES = 5
 DEVIATIONS = 3
@@ -39,3 +41,24 @@ def diagnosis_surges(admissions: DataFrame, year: int = 2024) -> DataFrame:
                 & (F.col("casos") > F.col("media") + DEVIATIONS * F.col("desvio")))
         .select("municipio_residencia", "categoria", "semana", "casos", "media", "desvio")
     )
+
+
+DIAGNOSIS_SURGES_SQL = f"""
+WITH w AS (
+  SELECT municipio_residencia, substr(diagnostico_principal, 1, 3) AS categoria,
+         CAST(date_trunc('week', data_internacao) AS DATE) AS semana, COUNT(*) AS casos
+  FROM ({current_admissions_sql()})
+  WHERE municipio_residencia IS NOT NULL AND data_internacao IS NOT NULL AND diagnostico_principal <> ''
+  GROUP BY 1, 2, 3
+), p AS (
+  SELECT w.municipio_residencia, w.categoria, w.semana, w.casos, COALESCE(SUM(b.casos), 0) / 8.0 AS media,
+         COALESCE(SUM(b.casos * b.casos), 0) / 8.0 AS quadrados
+  FROM w LEFT JOIN w b ON b.municipio_residencia = w.municipio_residencia AND b.categoria = w.categoria
+                      AND b.semana < w.semana AND b.semana >= w.semana - INTERVAL 56 DAY
+  GROUP BY 1, 2, 3, 4
+)
+SELECT municipio_residencia, categoria, semana, casos, CAST(media AS DOUBLE) AS media,
+       sqrt(CAST(quadrados - media * media AS DOUBLE)) AS desvio
+FROM p
+WHERE year(semana) = 2024 AND casos >= 5 AND casos > media + 3 * sqrt(CAST(quadrados - media * media AS DOUBLE))
+"""

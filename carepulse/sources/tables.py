@@ -1,18 +1,15 @@
 """Layer tables stored as Parquet folders under one base location.
 
-A table is replaced atomically: the new version is written to a fresh
-staging folder (``_staging/<table>-<id>`` beside the table, never read as a
-table), then swapped in with two renames on the cluster file system, so a
-reader sees either the old table or the new one, never a half-written folder.
-Between the two renames, and after a run that stopped there, readers take the
-version moved aside; they never rename anything.  Only the next writer puts it
-back.  The old version, moved aside by this same call, is removed after the
-swap; nothing a different run made is ever deleted.
+The new version of a table is written beside the table, under ``_staging``,
+and takes its place by two renames, so a reader sees either the old table or
+the new one, never a half-written folder.  Each table has one place there for
+its next version and one for the version just replaced.  What a stopped run
+left in them is put to use or overwritten by the next run, so nothing stays
+behind.  One writer at a time may replace a table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,9 +18,6 @@ from pyspark.sql import functions as F
 
 from carepulse.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
 
-_STAGING = "_staging"
-_ASIDE = ".previous"
-
 
 class _FileSystem:
     """The Hadoop file system of a path, through the session's JVM gateway."""
@@ -44,12 +38,14 @@ class _FileSystem:
     def delete_tree(self, path: str) -> None:
         self.fs.delete(self._Path(path), True)
 
-    def newest(self, pattern: str) -> str | None:
-        """The most recently modified path matching a glob pattern, if any."""
-        found = self.fs.globStatus(self._Path(pattern)) or []
-        if not found:
-            return None
-        return max(found, key=lambda st: st.getModificationTime()).getPath().toString()
+    def names(self, path: str) -> list[str]:
+        """Names of what a folder holds; none if there is no such folder."""
+        return [found.getPath().getName() for found in self.fs.listStatus(self._Path(path))] if self.exists(path) else []
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``."""
+    return _FileSystem(spark, path).names(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,30 +53,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _FileSystem(spark, path).exists(path)
 
 
-def _staging_prefix(path: str) -> str:
+def _beside(path: str) -> tuple[str, str]:
+    """Where the next version of a table is written and where the replaced one waits to be removed."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/{_STAGING}/{name}-"
+    return f"{parent}/_staging/{name}.next", f"{parent}/_staging/{name}.previous"
 
 
 def recover(spark: SparkSession, path: str) -> None:
-    """Undo a swap that stopped half-way: if the table is missing, rename the version set aside back."""
-    current = current_path(spark, path)
-    if current is not None and current != path.rstrip("/"):
-        _FileSystem(spark, path).rename(current, path.rstrip("/"))
+    """Clear up after a stop between or after the renames of a swap.
+
+    A replaced version takes its place again if the table is missing; otherwise the next write overwrites it.
+    """
+    following, previous = _beside(path)
+    fs = _FileSystem(spark, path)
+    if fs.exists(previous):
+        fs.rename(previous, following if fs.exists(path) else path.rstrip("/"))
 
 
 def current_path(spark: SparkSession, path: str) -> str | None:
     """Where the newest complete version of a table lies: its own folder, or aside during a swap; None if nowhere."""
-    path = path.rstrip("/")
     fs = _FileSystem(spark, path)
     # A swap may end between two looks, so the table's own folder gets a second one.
-    for _ in range(2):
-        if fs.exists(path):
-            return path
-        aside = fs.newest(f"{_staging_prefix(path)}*{_ASIDE}")
-        if aside is not None:
-            return aside
-    return None
+    places = (path.rstrip("/"), _beside(path)[1], path.rstrip("/"))
+    return next((place for place in places if fs.exists(place)), None)
 
 
 def replace_table(
@@ -95,29 +90,27 @@ def replace_table(
     ``partition_by`` lays the files out in one folder per value of those
     columns; ``fmt`` and ``options`` choose the file format (Parquet by
     default; CSV, JSON or text for exports).  Returns the number of rows
-    written, counted while writing.
+    written, counted by the tasks that write them.
     """
     spark = df.sparkSession
     path = path.rstrip("/")
-    seen = Observation("rows_written")
-    df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if partition_by:
         df = df.hint("rebalance", *partition_by)  # few files in each folder, however many tasks computed the rows
+    seen = Observation("rows_written")
+    df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     recover(spark, path)
-    stage = f"{_staging_prefix(path)}{uuid.uuid4().hex}"
-    aside = stage + _ASIDE
-    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    following, previous = _beside(path)
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(stage)
+    writer.save(following)
     fs = _FileSystem(spark, path)
-    moved_aside = False
-    if fs.exists(path):
-        fs.rename(path, aside)
-        moved_aside = True
-    fs.rename(stage, path)
-    if moved_aside:
-        fs.delete_tree(aside)
+    replaces = fs.exists(path)
+    if replaces:
+        fs.rename(path, previous)
+    fs.rename(following, path)
+    if replaces:
+        fs.delete_tree(previous)
     try:
         spark.catalog.refreshByPath(path)
     except Exception:

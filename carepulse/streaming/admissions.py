@@ -14,7 +14,7 @@ with the same code as the batch jobs.
 
 from __future__ import annotations
 
-import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,16 +38,20 @@ def claim_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     return reader.parquet(landing_dir)
 
 
-def _read_stored(spark: SparkSession, path: str, schema, fmt: str = "parquet", deep: bool = False) -> DataFrame:
+def _read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """A table the stream wrote, or an empty one with its schema when nothing has landed yet."""
     try:
-        return spark.read.schema(schema).option("recursiveFileLookup", deep).format(fmt).load(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
 
 
+_CHANGES_SCHEMA = T.StructType(
+    [*CLAIM_SCHEMA.fields, T.StructField("progresso", T.StringType()), T.StructField("lote", T.LongType())])
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -215,11 +219,11 @@ def stream_claim_dedup(
 ) -> DataFrame:
     """Maintain the current version of every claim number as files land.
 
-    Each micro-batch appends the best version of each of its claims to a change
-    table, in a fresh folder per attempt; the stream itself keeps no state. The
-    current table is the best version of each claim over all changes, so late,
-    repeated or partial attempts never change the result, and neither does a new
-    checkpoint that starts over on an existing table.
+    Each micro-batch writes the best version of each of its claims to a partition
+    of its own in a change table, which a repeated batch overwrites; the stream
+    itself keeps no state. The current table is the best version of each claim over
+    all changes, so the order of arrival never matters, and neither does a new
+    checkpoint that starts over on an existing table: it has partitions of its own.
     """
     path = table_path.rstrip("/")
     _await(_dedup_writer(spark, landing_dir, path, checkpoint_dir, files_per_batch).trigger(availableNow=True).start())
@@ -229,10 +233,11 @@ def stream_claim_dedup(
 def _dedup_writer(spark: SparkSession, landing_dir: str, path: str, checkpoint_dir: str, files_per_batch):
     claims = claim_stream(spark, landing_dir, files_per_batch).filter(F.col("N_AIH").isNotNull())
 
+    run = sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
         best = latest_per_key(batch, ["N_AIH"], claim_version_order()).select(*CLAIM_COLUMNS)
-        best.write.mode("errorifexists").parquet(f"{path}/lote={batch_id}/tentativa={attempt}")
+        best.write.mode("overwrite").parquet(f"{path}/progresso={run}/lote={batch_id}")
 
     return claims.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
 
@@ -250,67 +255,7 @@ def start_claim_dedup_stream(
     return writer.trigger(processingTime=every).start()
 
 
-_COMPACTIONS = "_compactoes"
-
-
-def _changes_schema() -> T.StructType:
-    return T.StructType(
-        [*CLAIM_SCHEMA.fields, T.StructField("lote", T.LongType()), T.StructField("tentativa", T.StringType())]
-    )
-
-
-def _latest_compaction(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
-    """The newest recorded compaction of a change table: (batch, attempt), if any."""
-    rows = _read_stored(spark, f"{table_path}/{_COMPACTIONS}", "lote long, tentativa string", "json", deep=True).collect()
-    if not rows:
-        return None
-    best = max(rows, key=lambda r: (r["lote"], r["tentativa"]))
-    return best["lote"], best["tentativa"]
-
-
-def _live_changes(spark: SparkSession, table_path: str) -> DataFrame:
-    """Changes a reader needs: the latest compacted snapshot and every later batch."""
-    changes = _read_stored(spark, table_path, _changes_schema())
-    compaction = _latest_compaction(spark, table_path)
-    if compaction is None:
-        return changes
-    upto, attempt = compaction
-    return changes.filter((F.col("lote") > upto) | (F.col("tentativa") == attempt))
-
-
 def current_claims(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest change of every claim in a change table written by :func:`stream_claim_dedup`."""
-    changes = _live_changes(spark, table_path.rstrip("/")).drop("tentativa")
-    latest = latest_per_key(changes, ["N_AIH"], claim_version_order())
-    return latest.select(*CLAIM_COLUMNS)
-
-
-def compact_claim_changes(spark: SparkSession, table_path: str) -> int | None:
-    """Fold the change table into one snapshot so readers stop scanning its whole history.
-
-    The snapshot covers every batch before the newest one: a batch starts only
-    after the previous one finished, so those are complete even while the
-    stream runs.  It is written as a fresh attempt of that batch and then
-    recorded; readers then read the snapshot and the later batches only.
-    Nothing is deleted: superseded folders stay until a retention job removes
-    them.  Returns the batch the snapshot covers, or None when there is
-    nothing to fold.
-    """
-    path = table_path.rstrip("/")
-    live = _live_changes(spark, path)
-    newest = live.agg(F.max("lote")).first()[0]
-    if newest is None or newest == 0:
-        return None
-    upto = newest - 1
-    folded = latest_per_key(
-        live.filter(F.col("lote") <= upto).drop("tentativa"),
-        ["N_AIH"],
-        claim_version_order(),
-    ).select(*CLAIM_COLUMNS)
-    attempt = f"compactado-{uuid.uuid4().hex}"
-    folded.write.mode("errorifexists").parquet(f"{path}/lote={upto}/tentativa={attempt}")
-    # The record is the commit: written only once the snapshot is complete.
-    spark.createDataFrame([(upto, attempt)], "lote long, tentativa string").coalesce(1).write.mode(
-        "errorifexists"
-    ).json(f"{path}/{_COMPACTIONS}/{attempt}")
-    return upto
+    changes = _read_stored(spark, table_path.rstrip("/"), _CHANGES_SCHEMA)
+    return latest_per_key(changes.select(*CLAIM_COLUMNS), ["N_AIH"], claim_version_order())

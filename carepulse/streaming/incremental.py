@@ -1,33 +1,33 @@
-"""Bronze admissions loaded batch by batch, with a durable record of committed batches.
-
-Rows are split into batches by their landing time ``loaded_at`` at fixed
-cut-offs.  Each attempt at a batch is written to a fresh folder
-(``lote=<n>/tentativa=<id>``) and then recorded in a commit log beside the
-table.  Readers only see the recorded attempt of each batch, so an attempt
-stopped half-way is invisible (and left alone); a recorded batch is skipped,
-so reruns never lose or double rows.
+"""Bronze admissions loaded batch by batch, so that reruns neither lose nor double rows.
+
+Rows are split into batches by their landing time ``loaded_at`` at fixed cut-offs.  Each batch is a partition of the
+stored table, written by overwriting: a batch stopped part-way is simply written again.  The success marker that Spark
+leaves in a finished batch's folder records that it needs no further run.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.config import DEFAULT_SLICE, Slice
 from carepulse.sources.admissions import ADMISSION_FIELDS
+from carepulse.sources.tables import folder_names, path_exists
 
 # Landing-time cut-offs between batches, as ISO instants with their zone.
 DEFAULT_CUTOFFS: tuple[str, ...] = ("2024-07-01T00:00:00Z",)
 
 BATCH_COLUMN = "lote"
-ATTEMPT_COLUMN = "tentativa"
-_LOG = "_lotes_confirmados"
-_LOG_SCHEMA = "lote int, tentativa string, inicio string, fim string"
+
+# Stored columns: the thirteen bronze fields and the landing metadata, then the batch folders.
+STORED_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in (*ADMISSION_FIELDS, "source_file")]
+    + [T.StructField("loaded_at", T.TimestampType()), T.StructField(BATCH_COLUMN, T.StringType())]
+)
 
 
 def batch_bounds(cutoffs: Sequence[str]) -> list[tuple[str | None, str | None]]:
@@ -40,55 +40,21 @@ def batch_bounds(cutoffs: Sequence[str]) -> list[tuple[str | None, str | None]]:
     return list(zip(edges[:-1], edges[1:]))
 
 
-def _in_batch(lo: str | None, hi: str | None, last: bool) -> Column:
+def _in_batch(lo: str | None, hi: str | None) -> Column:
     ts = F.col("loaded_at")
     cond = F.lit(True)
     if lo is not None:
         cond = cond & (ts >= F.to_timestamp(F.lit(lo)))
     if hi is not None:
-        cond = cond & (ts < F.to_timestamp(F.lit(hi)))
-    if last:
-        # A row without a landing time belongs to the last batch, so none is lost.
-        cond = cond | ts.isNull()
-    return cond
-
-
-def _log_rows(spark: SparkSession, table_path: str) -> list:
-    log_path = f"{table_path.rstrip('/')}/{_LOG}"
-    try:
-        rows = spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").json(log_path).collect()
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    # Of two runs that committed the same batch at once, every reader takes the same one.
-    return list({row["lote"]: row for row in sorted(rows, key=lambda row: row["tentativa"])}.values())
-
-
-def committed_batches(spark: SparkSession, table_path: str) -> dict[int, tuple[str | None, str | None]]:
-    """Batches recorded in the table's commit log: id -> (lo, hi)."""
-    return {r["lote"]: (r["inicio"], r["fim"]) for r in _log_rows(spark, table_path)}
-
-
-# Stored columns: the thirteen bronze fields and the landing metadata, then the batch folders.
-STORED_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ADMISSION_FIELDS]
-    + [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType()),
-        T.StructField(BATCH_COLUMN, T.IntegerType()),
-        T.StructField(ATTEMPT_COLUMN, T.StringType()),
-    ]
-)
+        return cond & (ts < F.to_timestamp(F.lit(hi)))
+    # A row without a landing time belongs to the last batch, so none is lost.
+    return cond | ts.isNull()
 
 
-def read_committed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored table restricted to the committed attempt of each batch (partition pruning)."""
-    attempts = [r["tentativa"] for r in _log_rows(spark, table_path)]
-    if not attempts:
-        return spark.createDataFrame([], STORED_SCHEMA).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
-    table = spark.read.schema(STORED_SCHEMA).parquet(table_path.rstrip("/"))
-    return table.filter(F.col(ATTEMPT_COLUMN).isin(*attempts)).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+def _folder(lo: str | None, hi: str | None) -> str:
+    """Partition folder of a batch, named by its bounds."""
+    start, end = (re.sub(r"[^0-9A-Za-z]", "", bound) if bound else "aberto" for bound in (lo, hi))
+    return f"{BATCH_COLUMN}={start}-{end}"
 
 
 def load_bronze_incrementally(
@@ -98,36 +64,22 @@ def load_bronze_incrementally(
     cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Append each uncommitted batch's bronze rows, record it, and return the committed table.
+    """Write the bronze rows of each batch that is not finished and return the stored table.
 
-    ``stop_after`` ends the run after that many newly committed batches,
-    as a scheduler running one batch per landing window would.  The cut-offs
-    must stay the same across reruns of one table; a mismatch raises.
+    ``stop_after`` ends the run after that many batches, as a scheduler running
+    one batch per landing window would.  The cut-offs must stay the same
+    across reruns of one table; a mismatch raises.
     """
     spark = claims.sparkSession
     path = table_path.rstrip("/")
-    bounds = batch_bounds(cutoffs)
-    done = committed_batches(spark, path)
-    for i, bound in done.items():
-        if i >= len(bounds) or tuple(bounds[i]) != tuple(bound):
-            raise ValueError(f"batch {i} was committed with bounds {bound}, not {bounds[i] if i < len(bounds) else None}")
-    newly = 0
-    for i, (lo, hi) in enumerate(bounds):
-        if i in done:
-            continue
-        if stop_after is not None and newly >= stop_after:
-            break
-        rows = (
-            claims.filter(_in_batch(lo, hi, last=i == len(bounds) - 1))
-            .filter(slice_.admission_filter())
-            .select(*ADMISSION_FIELDS, "source_file", "loaded_at")
-        )
-        attempt = uuid.uuid4().hex
-        rows.write.mode("errorifexists").parquet(f"{path}/{BATCH_COLUMN}={i}/{ATTEMPT_COLUMN}={attempt}")
-        # The log entry is the commit: one small file, written only after the data, in a folder of its own, so that
-        # an entry half-written by a stopped run is in nobody's way.
-        spark.createDataFrame([(i, attempt, lo, hi)], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{path}/{_LOG}/{attempt}"
-        )
-        newly += 1
-    return read_committed(spark, path)
+    bounds = {_folder(lo, hi): (lo, hi) for lo, hi in batch_bounds(cutoffs)}
+    others = [name for name in folder_names(spark, path) if name.startswith(f"{BATCH_COLUMN}=") and name not in bounds]
+    if others:
+        raise ValueError(f"the table was loaded with other cut-offs: {', '.join(sorted(others))}")
+    unfinished = [name for name in bounds if not path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    for name in unfinished[:stop_after]:
+        rows = claims.filter(_in_batch(*bounds[name])).filter(slice_.admission_filter())
+        rows.select(*ADMISSION_FIELDS, "source_file", "loaded_at").write.mode("overwrite").parquet(f"{path}/{name}")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_SCHEMA).drop(BATCH_COLUMN)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).drop(BATCH_COLUMN)

@@ -62,12 +62,11 @@ def test_run_all_then_rerun(spark, tmp_path):
     assert _snapshot(spark, store) == before
     # A stop inside gold: one table swapped out and not yet back, a partial staging copy left.
     path = store.path("gold", "gold_municipal_volume")
-    os.rename(path, str(tmp_path / "base" / "gold" / "_staging" / "gold_municipal_volume-x.previous"))
-    os.makedirs(tmp_path / "base" / "gold" / "_staging" / "gold_pressure_indicator-y" / "_temporary")
+    os.rename(path, str(tmp_path / "base" / "gold" / "_staging" / "gold_municipal_volume.previous"))
+    os.makedirs(tmp_path / "base" / "gold" / "_staging" / "gold_pressure_indicator.next" / "_temporary")
     layers.run_layers(spark, store, None, layers=("gold",))
     assert _snapshot(spark, store) == before
-    # Only the stopped write's own staging folder remains, outside every table.
-    assert sorted(os.listdir(tmp_path / "base" / "gold" / "_staging")) == ["gold_pressure_indicator-y"]
+    assert os.listdir(tmp_path / "base" / "gold" / "_staging") == []
     assert sorted(n for n in os.listdir(tmp_path / "base" / "gold") if n != "_staging") == sorted(
         layers.LAYER_TABLES["gold"]
     )

@@ -16,7 +16,7 @@ from carepulse.sources.beds import read_bed_csv
 from carepulse.sources.landed import LandedSources
 from carepulse.sources.tables import TableStore, current_path, replace_table
 from carepulse.streaming import admissions as streams
-from carepulse.streaming.incremental import load_bronze_incrementally, read_committed
+from carepulse.streaming.incremental import load_bronze_incrementally
 
 from .golden import beds_df, claims_df
 
@@ -64,7 +64,7 @@ def test_readers_see_the_old_table_during_a_swap_and_rename_nothing(spark, tmp_p
     store = TableStore(spark, str(tmp_path))
     store.write(spark.range(3), "gold", "t")
     os.makedirs(tmp_path / "gold/_staging", exist_ok=True)
-    os.rename(tmp_path / "gold/t", tmp_path / "gold/_staging/t-x.previous")
+    os.rename(tmp_path / "gold/t", tmp_path / "gold/_staging/t.previous")
     assert store.read("gold", "t").count() == 3 and store.exists("gold", "t")
     assert not (tmp_path / "gold/t").exists()
     assert replace_table(spark.range(5), store.path("gold", "t")) == 5
@@ -116,14 +116,17 @@ def test_year_zero_is_no_date(spark):
     assert [row[0] is None for row in dates.collect()] == [True, False]
 
 
-def test_a_half_written_commit_is_replaced_and_an_unreadable_log_raises(spark, tmp_path):
+def test_an_unfinished_batch_is_written_again_and_other_cutoffs_raise(spark, tmp_path):
     table = f"{tmp_path}/bronze"
-    os.makedirs(f"{table}/_lotes_confirmados/lote=0/_temporary")
-    assert read_committed(spark, table).count() == 0
+    assert load_bronze_incrementally(claims_df(spark), table, stop_after=0).count() == 0
     assert load_bronze_incrementally(claims_df(spark), table).count() == 10
+    last = next((tmp_path / "bronze").glob("lote=*-aberto"))
+    (last / "_SUCCESS").unlink()
     assert load_bronze_incrementally(claims_df(spark), table).count() == 10
+    with pytest.raises(ValueError):
+        load_bronze_incrementally(claims_df(spark), table, cutoffs=("2024-01-01",))
     with pytest.raises(Exception):
-        read_committed(spark, "nosuchscheme://somewhere/bronze")
+        load_bronze_incrementally(claims_df(spark), "nosuchscheme://somewhere/bronze")
 
 
 def test_a_claim_table_continues_with_a_new_checkpoint(spark, tmp_path):

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
+import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from carepulse.sources.admissions import CLAIM_COLUMNS, read_admission_files
+from carepulse.plans.silver import silver_admissions
+from carepulse.sources.admissions import CLAIM_COLUMNS, files_by_types, read_admission_files
 from carepulse.sources.beds import detect_delimiter, read_bed_csv
 from carepulse.sources.tables import TableStore, recover, register_sql_table, replace_table
 
+from .golden import claims_df
+
 HEADER = ["COMP", "REGIAO", "UF", "MUNICIPIO", "CNES", "NOME_ESTABELECIMENTO", "DS_TIPO_UNIDADE",
           "LEITOS_EXISTENTES", "LEITOS_SUS", "UTI_TOTAL_EXIST", "UTI_TOTAL_SUS", "EXTRA"]
 
@@ -55,6 +60,27 @@ def test_bed_supply_counts_rows_identical_in_every_column_once(spark):
     assert (got.estabelecimentos, got.leitos_existentes) == (1, 20)
 
 
+def test_one_folder_of_files_with_conflicting_types(spark, tmp_path):
+    def land(month, **columns):
+        claims_df(spark).limit(3).withColumns({"MES_CMPT": F.lit(month), **columns}).coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/landed/{month if month == '03' else ''}")
+
+    for month in ("01", "04", "05"):
+        land(month)
+    land("02", CNES=F.lit(77), VAL_TOT=F.lit(1234567890.5))
+    land("03", CNES=F.lit(88))
+    claims_df(spark).limit(2).select("SEXO", "CNES", "UF_ZI").write.mode("append").parquet(f"{tmp_path}/landed")
+    read = read_admission_files(spark, f"{tmp_path}/landed", harmonize_types=True)
+    assert read.columns == list(CLAIM_COLUMNS) and dict(read.dtypes)["CNES"] == "string"
+    found = Counter((row.MES_CMPT, row.CNES) for row in read.collect())
+    text = {("0000001",): 2, ("0000002",): 1}
+    assert found == Counter({(month, *cnes): n for month in ("01", "04", "05") for cnes, n in text.items()}) + Counter(
+        {("02", "77"): 3, ("03", "88"): 3, (None, "0000001"): 2})
+    assert silver_admissions(read.where("MES_CMPT = '02'")).first().valor_total == 1234567890.5
+    files = sorted(path for path in read.inputFiles())
+    assert 2 <= len(files_by_types(spark, files)) <= 3
+
+
 def test_admission_files_union_by_name(spark, tmp_path):
     a = spark.createDataFrame([("1", "355030", "2024")], "N_AIH string, UF_ZI string, ANO_CMPT string")
     b = spark.createDataFrame([(2, "2024", "350950")], "N_AIH long, ANO_CMPT string, UF_ZI string")
@@ -76,15 +102,17 @@ def test_replace_table_is_atomic_and_recovers(spark, tmp_path):
     assert spark.read.parquet(path).count() == 5
     assert os.listdir(tmp_path / "_staging") == []
     # A swap stopped between its two renames: the old version sits aside, nothing at the path.
-    os.rename(path, str(tmp_path / "_staging" / "t-stopped.previous"))
+    os.rename(path, str(tmp_path / "_staging" / "t.previous"))
+    os.makedirs(tmp_path / "_staging" / "t.next")
     recover(spark, path)
     assert spark.read.parquet(path).count() == 5
-    # A stopped write left a partial staging folder; it is never read and never reused.
-    os.makedirs(tmp_path / "_staging" / "t-partial" / "_temporary")
-    replace_table(spark.range(7), path)
-    assert spark.read.parquet(path).count() == 7
-    assert sorted(os.listdir(tmp_path)) == ["_staging", "t"]
-    assert os.listdir(tmp_path / "_staging") == ["t-partial"]
+    # A stopped write left a part of the next version, another one the version it had replaced: both are used up.
+    os.makedirs(tmp_path / "_staging" / "t.next" / "_temporary")
+    assert replace_table(spark.range(7), path) == 7
+    shutil.copytree(path, tmp_path / "_staging" / "t.previous")
+    assert replace_table(spark.range(8).withColumn("p", F.col("id") % 3), path, ["p"]) == 8
+    assert spark.read.parquet(path).count() == 8
+    assert sorted(os.listdir(tmp_path)) == ["_staging", "t"] and os.listdir(tmp_path / "_staging") == []
 
 
 def test_sql_table_sees_rewrites(spark, tmp_path):

@@ -47,10 +47,10 @@ def test_incremental_stop_and_resume(spark, tmp_path):
     path = str(tmp_path / "bronze")
     cutoffs = ("2024-06-01 00:00:00", "2024-10-01 00:00:00")
     first = load_bronze_incrementally(claims, path, cutoffs=cutoffs, stop_after=1)
-    # Debris of a batch stopped part-way: data written, never recorded.
-    claims.limit(3).select(*ADMISSION_FIELDS, "source_file", "loaded_at").write.parquet(
-        f"{path}/lote=1/tentativa=stopped"
-    )
+    # A batch stopped part-way: some data written, no success marker.
+    stopped = f"{path}/lote=20240601000000-20241001000000"
+    claims.limit(3).select(*ADMISSION_FIELDS, "source_file", "loaded_at").write.parquet(stopped)
+    os.remove(f"{stopped}/_SUCCESS")
     assert first.count() <= load_bronze_incrementally(claims, path, cutoffs=cutoffs, stop_after=0).count()
     final = load_bronze_incrementally(claims, path, cutoffs=cutoffs)
     again = load_bronze_incrementally(claims, path, cutoffs=cutoffs)
@@ -157,21 +157,3 @@ def test_service_mode_then_catch_up_share_one_checkpoint(spark, tmp_path):
         dedup.stop()
     current = streams.current_claims(spark, str(tmp_path / "cur"))
     assert _rows(current, CLAIM_COLUMNS) == _rows(audits.dedup_corrected_claims(claims), CLAIM_COLUMNS)
-
-
-def test_compacted_change_table_reads_the_same(spark, tmp_path):
-    claims = _claims(spark)
-    landing, table, cp = (str(tmp_path / n) for n in ("landing", "t", "cp"))
-    _land(claims, landing, range(1, 4))
-    _land(claims, landing, range(4, 7))
-    streams.stream_claim_dedup(spark, landing, table, cp, files_per_batch=1)
-    before = _rows(streams.current_claims(spark, table), CLAIM_COLUMNS)
-    upto = streams.compact_claim_changes(spark, table)
-    assert upto is not None
-    assert _rows(streams.current_claims(spark, table), CLAIM_COLUMNS) == before
-    _land(claims, landing, range(7, 13))
-    _land(claims, landing, None)
-    streams.stream_claim_dedup(spark, landing, table, cp, files_per_batch=1)
-    assert streams.compact_claim_changes(spark, table) > upto
-    got = streams.current_claims(spark, table)
-    assert _rows(got, CLAIM_COLUMNS) == _rows(audits.dedup_corrected_claims(claims), CLAIM_COLUMNS)
