@@ -36,38 +36,34 @@ def bronze_admissions(claims: DataFrame, slice_: Slice = DEFAULT_SLICE, carry: S
     return claims.filter(slice_.admission_filter()).select(*ADMISSION_FIELDS, *carry)
 
 
-def _present_months(claims: DataFrame, slice_: Slice) -> tuple[int, set[tuple[str, str]]]:
-    """Rows of the state and years, and the requested (year, month) pairs present; one job.
+def require_claims(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> None:
+    """Raise :class:`NoSourceData` when the source holds no row at all for the slice's state and years.
 
-    The set holds at most one entry per requested pair, so it is bounded by
-    the request, whatever the size of the source.
+    Every month would be missing then, and the cause is elsewhere.  Reading stops at the first such row.
     """
-    wanted = F.col("MES_CMPT").isin(*slice_.month_texts)
-    row = claims.filter(slice_.state_year_filter()).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.collect_set(F.when(wanted, F.struct("ANO_CMPT", "MES_CMPT"))).alias("present"),
-    ).first()
-    return row["n"], {(p["ANO_CMPT"], p["MES_CMPT"]) for p in row["present"]}
+    if claims.filter(slice_.state_year_filter()).isEmpty():
+        raise NoSourceData(
+            f"no admission claims for state {slice_.state} ({slice_.state_code}) "
+            f"and years {', '.join(slice_.year_texts)}"
+        )
 
 
 def missing_month_pairs(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> list[tuple[str, str]]:
-    """Requested (year, month) pairs the landed source lacks, in request order.
+    """Requested (year, month) pairs the claims lack, in request order.
 
-    Raises :class:`NoSourceData` when the source holds no row at all for the
-    state and years, since then every month would be reported and the cause is
-    elsewhere.  One aggregate over the pushed-down slice runs here.
+    At most one pair for each requested one is collected, whatever the size of the source.
     """
-    n, present = _present_months(claims, slice_)
-    if n == 0:
-        raise NoSourceData(
-            f"no admission claims for state {slice_.state} ({slice_.state_code}) "
-            f"and years {', '.join(slice_.year_texts)}"
-        )
+    found = claims.filter(slice_.admission_filter()).select("ANO_CMPT", "MES_CMPT").distinct().collect()
+    present = {tuple(pair) for pair in found}
     return [(y, m) for y in slice_.year_texts for m in slice_.month_texts if (y, m) not in present]
 
 
 def missing_months(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> DataFrame:
-    """The missing (ano_competencia, mes_competencia) pairs as a table; see :func:`missing_month_pairs`."""
+    """The missing (ano_competencia, mes_competencia) pairs as a table.
+
+    Raises :class:`NoSourceData` when the state and years have no rows at all.
+    """
+    require_claims(claims, slice_)
     gaps = missing_month_pairs(claims, slice_)
     return claims.sparkSession.createDataFrame(gaps, "ano_competencia string, mes_competencia string")
 
@@ -77,6 +73,12 @@ def warn_missing_months(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> lis
 
     Raises :class:`NoSourceData` when the state and years have no rows at all.
     """
+    require_claims(claims, slice_)
+    return warn_absent(claims, slice_)
+
+
+def warn_absent(claims: DataFrame, slice_: Slice = DEFAULT_SLICE) -> list[str]:
+    """Log which requested months ``claims`` lacks and return them as 'YYYY-MM'."""
     gaps = [f"{y}-{m}" for y, m in missing_month_pairs(claims, slice_)]
     if gaps:
         log.warning("requested months absent from the admission source: %s", ", ".join(gaps))

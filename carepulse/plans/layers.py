@@ -22,7 +22,7 @@ from carepulse.config import DEFAULT_SLICE, STATE_CODES, Slice
 from carepulse.functions.parsing import state_prefix
 from carepulse.plans import bronze, gold, silver
 from carepulse.sources.landed import LandedSources
-from carepulse.sources.registry import archive_json
+from carepulse.sources.registry import archive_json, flatten_records
 from carepulse.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -58,15 +58,24 @@ def _write(store: TableStore, layer: str, name: str, df: DataFrame) -> tuple[str
 
 def _bronze(sources: LandedSources, store: TableStore, slice_: Slice) -> list[tuple[str, str, int]]:
     claims = sources.admission_claims()
-    bronze.warn_missing_months(claims, slice_)
-    pages = sources.registry_pages()
+    bronze.require_claims(claims, slice_)
+
+    def admissions() -> tuple[str, str, int]:
+        written = _write(store, "bronze", "bronze_admissions", bronze.bronze_admissions(claims, slice_))
+        # The stored table has a folder for each month, so the source is not read again to find the missing ones.
+        bronze.warn_absent(store.read("bronze", "bronze_admissions"), slice_)
+        return written
 
     def registry() -> tuple[str, str, int]:
-        archive_json(bronze.registry_raw_records(pages, slice_), store.path("bronze", "registry_records_json"))
-        return _write(store, "bronze", "bronze_facility_registry", bronze.bronze_facility_registry(pages, slice_))
+        records = bronze.registry_raw_records(sources.registry_pages(), slice_).persist()
+        try:
+            archive_json(records, store.path("bronze", "registry_records_json"))
+            return _write(store, "bronze", "bronze_facility_registry", flatten_records(records))
+        finally:
+            records.unpersist()
 
     return _in_turn([
-        lambda: _write(store, "bronze", "bronze_admissions", bronze.bronze_admissions(claims, slice_)),
+        admissions,
         lambda: _write(store, "bronze", "bronze_beds", bronze.bronze_beds(sources.bed_reports(), slice_)),
         registry,
     ])

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 
-from carepulse.plans import layers
+import pytest
+
+from carepulse.config import Slice
+from carepulse.plans import bronze, layers
 from carepulse.sources.landed import LandedSources
-from carepulse.sources.tables import TableStore
+from carepulse.sources.tables import TableStore, attach_sql_tables, publish_sql_names
 
 from .golden import beds_df, claims_df
 
@@ -44,8 +48,6 @@ def test_run_all_then_rerun(spark, tmp_path):
     assert report["bronze_facility_registry"] == ("bronze", 1)
     before = _snapshot(spark, store)
     # Admissions are stored one folder per reporting year and month; months read back as text.
-    import os
-
     assert sorted(os.listdir(store.path("bronze", "bronze_admissions") + "/ANO_CMPT=2024")) == [
         "MES_CMPT=02", "MES_CMPT=06", "MES_CMPT=08", "MES_CMPT=12",
     ]
@@ -96,3 +98,43 @@ def test_quarantine_accounts_for_every_bronze_row(spark, tmp_path):
     }
     assert len(report) == 12
     assert report["admission_rejects"] + report["silver_admissions"] == report["bronze_admissions"]
+
+
+def test_slices_are_stored_apart_and_checked_first(spark, tmp_path):
+    sources = _sources(spark, tmp_path)
+    base = str(tmp_path / "slices")
+    for wrong in ([Slice(), Slice("RJ", (2024,), (3,))], [Slice(), Slice(months=(3,))], [Slice(years=(2023, 2024))], []):
+        with pytest.raises((ValueError, bronze.NoSourceData)):
+            layers.run_slices(spark, base, sources, wrong)
+    with pytest.raises(ValueError):
+        layers.run_slices(spark, base, sources, [Slice(), Slice("XX")])
+    assert not os.path.exists(base)
+    chosen = layers.slices_of_year(sources.admission_claims())
+    assert [(one.state, one.years, len(one.months)) for one in chosen] == [("RJ", (2024,), 12), ("SP", (2024,), 12)]
+    both = layers.run_slices(spark, base, sources, [Slice(), Slice("RJ", (2024,), (2,))])
+    alone = TableStore(spark, str(tmp_path / "alone"))
+    layers.run_layers(spark, alone, sources)
+    wanted = {("SP", 2024, *row) for row in alone.read("gold", "gold_pressure_indicator").collect()}
+    found = {tuple(row) for row in both.collect()}
+    assert {row for row in found if row[0] == "SP"} == wanted and {row[:3] for row in found if row[0] == "RJ"} == {("RJ", 2024, 330455)}
+    # Another slice of the same state replaces neither.
+    layers.run_slices(spark, base, sources, [Slice(years=(2023,), months=(2,))])
+    assert {tuple(row) for row in both.collect()} == found
+    for folder in ("SP/2024", "SP/2023", "RJ/2024"):
+        assert all(TableStore(spark, f"{base}/{folder}").exists(layer, name)
+                   for layer, names in layers.LAYER_TABLES.items() for name in names)
+
+
+def test_gold_tables_keep_their_names_in_later_sessions(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "base"))
+    layers.run_layers(spark, store, _sources(spark, tmp_path))
+    publish_sql_names(store, "gold", layers.GOLD_SQL_NAMES)
+    later = spark.newSession()
+    assert attach_sql_tables(later, store.base) == sorted(layers.GOLD_SQL_NAMES)
+    for name, table in layers.GOLD_SQL_NAMES.items():
+        seen, stored = later.sql(f"SELECT * FROM {name}"), store.read("gold", table)
+        assert seen.columns == stored.columns and sorted(seen.collect(), key=repr) == sorted(stored.collect(), key=repr)
+        with pytest.raises(Exception):
+            spark.newSession().table(name).collect()
+    store.write(store.read("gold", "gold_municipal_volume").limit(1), "gold", "gold_municipal_volume")
+    assert later.sql("SELECT COUNT(*) AS n FROM volume_por_municipio").first().n == 1
