@@ -38,17 +38,19 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     """(doc_id, item_id, coverage, changed_slots) of each document (doc_id, text) that holds a benchmark item.
 
     `coverage` is the share of the item's windows that the document holds where it holds most of them, `changed_slots`
-    the number of the item's names, numbers and units that stand for another value there. Items with equal templates
-    count as the one with the smallest id. Items shorter than five words, and those made up mostly of names and numbers,
-    are found by their exact words only, since their templates fit too much; a one-word item matches every document with
-    that word. Null texts, texts without words and null ids match nothing.
+    the number of the item's names, numbers and units that stand for another value there. Of items with equal templates,
+    the one with the smallest id is found with other values; exact copies are found for each, and repeated texts count as
+    the smallest id. Items made up mostly of names and numbers are found by their exact words only, since their templates
+    fit too much. So are items shorter than five words, which count only as a whole sentence or line: "Yes" says nothing
+    inside running text. Null texts, texts without words and null ids match nothing.
     """
-    items = benchmark.where("item_id is not null").select(F.col("item_id").alias("id"), "text").mapInArrow(
-        _text_windows(None, None), _WINDOW_SCHEMA).checkpoint()
-    first = items.groupBy("template").agg(F.min("id").alias("id"))
+    distinct = benchmark.where("item_id is not null").groupBy("text").agg(F.min("item_id").alias("id"))
+    items = distinct.select("id", "text").mapInArrow(_text_windows(None, None), _WINDOW_SCHEMA).checkpoint()
+    first = items.groupBy("template").agg(F.min("id").alias("_first"))
     # One item speaks for the template, but the words of all count as exact copies.
-    items = items.join(first.withColumnRenamed("id", "item_id"), "template").where("literal or id = item_id").select(
-        "item_id", "words", "literal", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"),
+    items = items.join(first, "template").where("literal or id = _first").select(
+        F.col("id").alias("item_id"), "words", "literal", "window", F.col("at").alias("item_at"),
+        F.col("slots").alias("item_slots"),
     ).dropDuplicates(["item_id", "literal", "item_at", "window"])
     sizes = [row[0] for row in items.select(F.least("words", F.lit(WINDOW))).distinct().collect()]
     wanted = bit_table(items.select(filter_bit(F.col("window"))))
@@ -140,6 +142,8 @@ def _text_windows(sizes: list[int] | None, wanted: np.ndarray | None):
                             else:
                                 whole = np.where(whole == 0, _whole_texts(words.hashes, words.bounds, owner), whole)
                         elif size < SHORTEST:
+                            ends = np.append(words.opens, True)[at + size] | (at + size == words.bounds[owner[at] + 1])
+                            at = at[words.opens[at] & ends]
                             # Such words may be frequent, and one copy in a text is enough.
                             at = at[np.unique(mix(hashes[at] + mix(owner[at].astype(np.uint64))), return_index=True)[1]]
                         elif plain:

@@ -1,7 +1,7 @@
 """URL filter: a list of allowed and blocked addresses, and boosted trees for the URLs that no rule decides.
 
-The trees see only the address: its length, depth, digit ratio, entropy, parameter count and how often URLs with the
-same host suffix were blocked among the labelled ones. Everything runs in Spark's own functions and its ML library.
+The trees see only the address: its length, depth, digit ratio, entropy, parameter count and how often other URLs with
+the same host suffix were blocked among the labelled ones. Everything runs in Spark's own functions and its ML library.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from carepulse.functions import safe_ratio
 from carepulse.session import work_dir
 
-FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "host_labels", "suffix_blocked"]
+# Inputs of the trees, under names that a caller's columns won't have.
+FEATURES = [f"_url_{name}" for name in (
+    "length", "depth", "digit_ratio", "entropy", "parameters", "host_labels", "suffix_blocked")]
+FOLDS = 5
 
 
 class UrlRule(NamedTuple):
@@ -33,7 +36,7 @@ class UrlRule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """Fitted trees and the blocked share of each host suffix; `trees` is None where labels were one-sided."""
+    """Fitted trees and the counts of each host suffix, also by fold; `trees` is None where labels were one-sided."""
 
     trees: GBTClassificationModel | None
     suffixes: DataFrame
@@ -72,29 +75,32 @@ def train_url_model(labelled: DataFrame, max_rows: int = 20_000) -> UrlModel:
     )
     # Stored as a table, whose size tells Spark whether to broadcast it.
     stored = work_dir(labelled.sparkSession, "url-suffixes")
-    distinct.groupBy(_suffix().alias("suffix")).agg(
-        F.count("*").alias("urls"), F.sum("label").alias("blocked")).write.parquet(stored)
-    counts = labelled.sparkSession.read.schema("suffix string, urls long, blocked double").parquet(stored)
-    total, blocked = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("urls", "blocked"))).first()
+    by_fold = distinct.groupBy(_suffix().alias("_url_suffix"), _fold().alias("fold")).agg(
+        F.count("*").alias("urls"), F.sum("label").alias("blocked"))
+    by_fold.groupBy("_url_suffix").agg(
+        F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"),
+        F.map_from_entries(F.collect_list(F.struct("fold", F.struct("urls", "blocked")))).alias("folds"),
+    ).write.parquet(stored)
+    suffixes = labelled.sparkSession.read.schema(
+        "_url_suffix string, urls long, blocked double, folds map<int,struct<urls:long,blocked:double>>").parquet(stored)
+    total, blocked = suffixes.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("urls", "blocked"))).first()
     share = (blocked + 1) / (total + 2)
-    # Suffixes pull towards the overall share until many URLs speak for them.
-    suffixes = counts.select("suffix", ((F.col("blocked") + 10 * share) / (F.col("urls") + 10)).alias("suffix_blocked"))
     sample = distinct.orderBy(F.xxhash64("url"), "url").limit(max_rows).repartition(4, "url").checkpoint()
     if sample.select("label").distinct().count() < 2:
         return UrlModel(None, suffixes, share)
     trees = GBTClassifier(maxIter=15, maxDepth=4, maxBins=32, stepSize=0.3, seed=7, cacheNodeIds=False,
                           featuresCol="_features")
-    return UrlModel(trees.fit(_features(sample, suffixes, share)), suffixes, share)
+    # A URL must not see its own verdict in its suffix's share, so those of its fold are left out.
+    return UrlModel(trees.fit(_features(sample, suffixes, share, _fold())), suffixes, share)
 
 
 def filter_urls(urls: DataFrame, rules: Sequence[UrlRule], max_rows: int = 20_000) -> DataFrame:
     """Every row of `urls` with its `host`, `path`, `rule` and `verdict` (allow or block).
 
     The URLs that a rule decides are the labelled ones from which the trees learn to judge the rest. A null URL has
-    an empty host and path and is judged like any other. Columns of these names, and of the trees' inputs, are
-    replaced; all others stay.
+    an empty host and path and is judged like any other. Columns of these names are replaced; all others stay.
     """
-    own = urls.drop("rule", "verdict", *FEATURES)
+    own = urls.drop("rule", "verdict")
     ruled = with_host_and_path(own)
     rule, verdict = match_rules(rules)
     model = train_url_model(ruled.withColumn("verdict", verdict), max_rows)
@@ -114,24 +120,35 @@ def _suffix() -> Column:
     return F.substring_index("host", ".", -2)
 
 
-def _features(urls: DataFrame, suffixes: DataFrame, share: float) -> DataFrame:
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(FOLDS)).cast("int")
+
+
+def _entropy(url: Column, length: Column) -> Column:
+    """Bits for each character of a URL; characters outside printable ASCII count as one."""
+    plain = F.regexp_replace(url, "[^ -~]", " ")
+    counts = F.transform(F.array_distinct(F.split(plain, "")), lambda one: length - F.length(F.replace(plain, one)))
+    bits = F.aggregate(counts, F.lit(0.0), lambda total, count: total + F.when(
+        count > 0, count * F.log2(count.cast("double"))).otherwise(0.0))
+    return F.when(length > 0, F.log2(length.cast("double")) - bits / length).otherwise(0.0)
+
+
+def _features(urls: DataFrame, suffixes: DataFrame, share: float, without: Column | None = None) -> DataFrame:
+    """`urls` with the trees' inputs. `without` names the fold whose URLs don't count towards the suffix shares."""
     url = F.coalesce("url", F.lit(""))
     length = F.length(url)
-    # Entropy over the kinds of characters that lexical filters tell apart.
-    kinds = [length - F.length(F.regexp_replace(url, kind, "")) for kind in
-             ("[a-z]", "[A-Z]", "[0-9]", "[-_.]", "[/:]", "[?&=#%]")]
-    shares = [safe_ratio(kind, length) for kind in kinds]
-    entropy = sum((F.when(share > 0, -share * F.log2(share)).otherwise(0.0) for share in shares), F.lit(0.0))
-    features = (
-        urls.withColumn("length", length)
-        .withColumn("depth", F.length("path") - F.length(F.replace("path", F.lit("/"))))
-        .withColumn("digit_ratio", F.coalesce(safe_ratio(kinds[2], length), F.lit(0.0)))
-        .withColumn("entropy", entropy)
-        .withColumn("parameters", length - F.length(F.regexp_replace(url, "[?&]", "")))
-        .withColumn("host_labels", F.size(F.split("host", "[.]")))
-        .withColumn("suffix", _suffix())
-        .join(suffixes, "suffix", "left")
-        .withColumn("suffix_blocked", F.coalesce("suffix_blocked", F.lit(share)))
-        .drop("suffix")
-    )
-    return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(features)
+    known, blocked = F.coalesce("_counts.urls", F.lit(0)), F.coalesce("_counts.blocked", F.lit(0.0))
+    if without is not None:
+        own = F.try_element_at("_counts.folds", without)
+        known, blocked = known - F.coalesce(own["urls"], F.lit(0)), blocked - F.coalesce(own["blocked"], F.lit(0.0))
+    inputs = [
+        length, F.length("path") - F.length(F.replace("path", F.lit("/"))),
+        F.coalesce(safe_ratio(length - F.length(F.translate(url, "0123456789", "")), length), F.lit(0.0)),
+        _entropy(url, length), length - F.length(F.translate(url, "?&", "")), F.size(F.split("host", "[.]")),
+        # Suffixes pull towards the overall share until many URLs speak for them.
+        (blocked + 10 * share) / (known + 10),
+    ]
+    counts = suffixes.select("_url_suffix", F.struct("urls", "blocked", "folds").alias("_counts"))
+    joined = urls.withColumn("_url_suffix", _suffix()).join(counts, "_url_suffix", "left")
+    return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(
+        joined.withColumns(dict(zip(FEATURES, inputs))).drop("_url_suffix", "_counts"))

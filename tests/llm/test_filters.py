@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import pytest
 
 from carepulse.llm.decontaminate import contaminated_documents
-from carepulse.llm.identifiers import find_identifiers, fixed_spans
+from carepulse.llm.identifiers import _places, find_identifiers, fixed_spans
 from carepulse.llm.quality import score_quality, train_quality
 from carepulse.llm.toxicity import score_toxicity, train_toxicity
 from carepulse.llm.url_filter import UrlRule, filter_urls, train_url_model, with_host_and_path
@@ -39,8 +41,37 @@ def test_blocked_shares_count_urls_that_the_trees_do_not_see(spark):
     labelled = with_host_and_path(spark.createDataFrame(urls, "url string, verdict string"))
     model = train_url_model(labelled, max_rows=20)
     assert model.share == 101 / 302
-    shares = {row.suffix: row.suffix_blocked for row in model.suffixes.collect()}
-    assert shares == {f"site{i}.org": pytest.approx(((10 if i < 10 else 0) + 10 * model.share) / 20) for i in range(30)}
+    counts = {row._url_suffix: (row.urls, row.blocked, len(row.folds)) for row in model.suffixes.collect()}
+    assert set(counts) == {f"site{i}.org" for i in range(30)}
+    assert all(counts[f"site{i}.org"][:2] == (10, 10 if i < 10 else 0) for i in range(30))
+    assert max(folds for _, _, folds in counts.values()) > 1
+
+
+def test_urls_on_unseen_hosts_are_judged_by_their_address(spark):
+    """Each host has one page, so a suffix share tells nothing but the page's own verdict."""
+    rnd = random.Random(4)
+
+    def page(i, ending):
+        bad = rnd.random() < 0.5
+        looks_bad = bad == (rnd.random() < 0.88)
+        path = f"x{rnd.randrange(10**9)}?a={rnd.randrange(99)}&b=1" if looks_bad else "news/" + rnd.choice(WORDS)
+        return bad, f"http://{rnd.choice(WORDS)}{i}.{ending}/{'b' if bad and ending == 'org' else 'a'}/{path}"
+
+    rules = (UrlRule("allow", "org", "/a/"), UrlRule("block", "org", "/b/"))
+    seen = [page(i, "org") for i in range(1500)]
+    new = [page(i, "net") for i in range(500)]
+    rows = spark.createDataFrame([(i, url, bad) for i, (bad, url) in enumerate(seen + new)], "page_id int, url string, bad boolean")
+    found = filter_urls(rows, rules).where("page_id >= 1500").collect()
+    assert sum((row.verdict == "block") == row.bad for row in found) > 0.8 * len(found)
+
+
+def test_columns_of_the_caller_stay(spark):
+    rows = spark.createDataFrame([(1, f"http://a{i}.org/{'x' * (i % 7)}") for i in range(40)] + [(2, "http://b.net/" + "y" * 300_000)],
+                                 "page_id int, url string").selectExpr("*", "'mine' length", "'too' suffix", "3 entropy")
+    for rules in ((), (UrlRule("allow", "org", "/x"), UrlRule("block", "org", "/"))):
+        found = filter_urls(rows, rules)
+        assert set(found.columns) == {"page_id", "url", "length", "suffix", "entropy", "host", "path", "rule", "verdict"}
+        assert {tuple(row) for row in found.select("length", "suffix", "entropy").collect()} == {("mine", "too", 3)}
 
 
 def test_urls_without_rules_or_rows(spark):
@@ -94,6 +125,51 @@ def test_contexts_reveal_identifiers_that_no_pattern_knows(spark):
     assert find_identifiers(rows.limit(0)).count() == 0
 
 
+def test_contexts_reveal_identifiers_of_other_shapes(spark):
+    # Invented identifiers: the seeds follow the fixed patterns, the last of each group doesn't.
+    phones = [f"call the office on +1 (383) 555-60{i}0 before noon" for i in range(10, 30)]
+    mails = [f"you can write to clerk{i}@mail.example.org for help" for i in range(20)]
+    keys = [f"in the file password={i}a7c9e1b3d5f7a9c{i} is set" for i in range(10, 30)]
+    shapes = {"call the office on (020) 7946 0958 before noon": ("phone", "(020) 7946 0958"),
+              "call the office on AB123456 before noon": ("phone", "AB123456"),
+              "you can write to jo.doe (at) example (dot) org for help": ("email", "jo.doe (at) example (dot) org"),
+              "another file says password=hunter22 somewhere": ("secret", "hunter22")}
+    texts = [*phones, *mails, *keys, *shapes, "we met AB123456 times (at) noon in 2024 or 12 34 56"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[row.doc_id]: row for row in find_identifiers(rows).collect()}
+    for text, wanted in shapes.items():
+        assert [(span.kind, text[span.start : span.end]) for span in found[text].spans] == [wanted], text
+        assert found[text].base_spans == []
+    assert found[texts[-1]].spans == [] and {span.kind for key in keys for span in found[key].spans} == {"secret"}
+
+
+def test_fixed_patterns_equal_plain_regular_expressions():
+    def plain(text):
+        spans = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        spans += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+                  if all(int(part) <= 255 for part in m[0].split("."))]
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+            digits = [int(c) for c in m[0] if c.isdigit()]
+            total = sum(digits[-1::-2]) + sum(2 * d - 9 * (d > 4) for d in digits[-2::-2])
+            spans += [("card", *m.span())] * (12 <= len(digits) <= 19 and total % 10 == 0)
+        spans += [("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+                  if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
+        return sorted(spans, key=lambda span: (span[1], ("email", "ip", "card", "phone").index(span[0])))
+
+    rnd = random.Random(9)
+    for _ in range(20_000):
+        text = "".join(rnd.choice("0112.. -+@ab(é") for _ in range(rnd.randint(0, 40)))
+        assert fixed_spans(text) == plain(text), text
+
+
+def test_long_runs_of_one_character_take_no_time():
+    started = time.monotonic()
+    for run in ("7", "7 ", "7.", "a", "a.", "@", "@a", "+7", "+", "(", "_", "a7", "-", "7-", "(at)", "a (at) "):
+        text = run * (1_000_000 // len(run))
+        _places(text, fixed_spans(text))
+    assert time.monotonic() - started < 60
+
+
 def test_reparameterised_questions_are_found_and_clean_texts_are_not(spark):
     item = "A train leaves Boston at 9 with 120 passengers and after 40 miles Alice counts the seats in it"
     changed = item.replace("Boston", "Denver").replace("120", "75").replace("40 miles", "60 km").replace("Alice", "Bob")
@@ -129,10 +205,11 @@ def test_exact_copies_are_found_where_templates_say_too_little(spark):
     items = ["What is 17 * 23 + 5?", "WHICH RIVER FLOWS THROUGH PARIS AND ROUEN", "Define entropy", "Alice Bob Carol Dave Eve",
              "Add 3 and 3 and 3 and 3", "Add 4 and 5 and 6 and 7"]
     texts = [f"river stone: {item} garden" for item in items] + ["What is 18 * 24 + 6?", "define the entropy"]
+    texts[2] = "river stone. Define entropy! garden"
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(row.doc_id, row.item_id): row for row in contaminated_documents(documents, benchmark).collect()}
-    assert set(found) == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)}  # the last two items share a template
+    assert set(found) == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5)}  # the last two items share a template
     assert all(row.coverage == 1 and row.changed_slots == 0 for row in found.values())
 
 
@@ -142,3 +219,11 @@ def test_the_first_word_of_a_question_is_no_name_inside_a_text(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = contaminated_documents(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert sorted((row.doc_id, row.changed_slots) for row in found) == [(0, 3), (1, 3)]
+
+
+def test_short_items_count_only_as_a_whole_sentence(spark):
+    texts = ["Oh yes we can, yes.", "river\nYes\nstone", "yes", "Is it so? Yes. It is", "yesterday", "yes sir", None]
+    documents = spark.createDataFrame([*enumerate(texts), (1, texts[1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, "Yes"), (3, "Yes"), (4, None)], "item_id long, text string")
+    found = contaminated_documents(documents, benchmark).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(1, 3), (2, 3), (3, 3)]
