@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.session import work_dir
+
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
+SHARES = 16  # tasks over which the copies of one line are spread
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BLANKS = " \t\n\x0b\f\r"
 
 
 def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(doc_id, dropped_runs) of every document that loses lines.
+    """(doc_id, dropped_runs) of every document that loses lines. Eager: stores the hashes of the lines.
 
     Lines are compared without blanks at their ends and without the case of ASCII letters. A line of at least
     `min_chars` characters that occurs in at least `min_documents` documents stays only in the document with the
@@ -36,14 +39,20 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents
         # Two 64-bit hashes with different seeds, as one alone may collide among very many lines.
         .select(F.xxhash64("_key").alias("h1"), F.xxhash64(F.lit(1), "_key").alias("h2"), "doc_id", "_position")
     )
+    # Stored once: finding the ranges and filling them would each split every text again.
+    stored = work_dir(documents.sparkSession, "line-hashes")
+    lines.write.parquet(stored)
+    lines = documents.sparkSession.read.schema(lines.schema).parquet(stored)
     order = ["h1", "h2", F.desc("doc_id"), "_position"]
     ranged = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     shared = (
         ranged.groupBy("h1", "h2")
         .agg(F.count_distinct("doc_id").alias("_documents"), F.max("doc_id").alias("_keeper"))
         .where(F.col("_documents") >= min_documents)
+        .select("h1", "h2", "_keeper", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"))
     )
-    dropped = ranged.join(shared, ["h1", "h2"]).where(F.col("doc_id") != F.col("_keeper"))
+    share = F.pmod(F.hash("doc_id"), F.lit(SHARES)).alias("_share")
+    dropped = lines.select("*", share).join(shared, ["h1", "h2", "_share"]).where(F.col("doc_id") != F.col("_keeper"))
     positions = dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("_position")).alias("_at"))
     firsts = F.filter("_at", lambda at, i: (i == 0) | (F.get("_at", i - 1) != at - 1))
     lasts = F.filter("_at", lambda at, i: (i == F.size("_at") - 1) | (F.get("_at", i + 1) != at + 1))
