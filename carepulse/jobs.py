@@ -321,6 +321,12 @@ def nearest_relief_facility(spark: SparkSession, source_dir: str) -> DataFrame:
     return relief.nearest_relief_facility(facility_pressure(spark, source_dir), registry)
 
 
+def patient_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admissions that overloaded facilities should pass to nearby hospitals with room. Eager."""
+    registry = audits.latest_facility_registry(_sources(spark, source_dir).registry_pages())
+    return relief.patient_transfer_plan(facility_pressure(spark, source_dir), registry)
+
+
 def municipality_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The name of every treating municipality, for rankings and charts."""
     admissions = _silver(spark, source_dir)

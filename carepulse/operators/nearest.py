@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+HALFWAY_KM = pi * EARTH_RADIUS_KM  # nothing is farther away
 
 
 def great_circle_km(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
@@ -18,43 +19,46 @@ def great_circle_km(latitude: Column, longitude: Column, other_latitude: Column,
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
 
 
-def nearest(origins: DataFrame, targets: DataFrame, first_km: float = 20.0) -> DataFrame:
-    """(id, target_id, distance_km) of each origin's nearest target; ties go to the smallest target id.
+def pairs_within(origins: DataFrame, targets: DataFrame, reach_km: float) -> DataFrame:
+    """(id, target_id, distance_km) of every origin and target no farther apart than ``reach_km``.
 
-    Both inputs have ``id``, ``latitude`` and ``longitude`` in degrees; rows with a NULL among them are left out, and
-    without targets the result is empty.  Space is cut into cubes, so that neither the date line nor the poles are
-    borders.  A target within the length of a cube's edge lies in the origin's cube or one next to it, which is a join
-    on the cube.  Origins that find none so near look again among cubes four times as long.  Eager: one join for each
-    size that some origin still needs.
+    Both inputs have ``id``, ``latitude`` and ``longitude`` in degrees; rows with a NULL among them are left out.  Space
+    is cut into cubes as long as the reach, so that neither the date line nor the poles are borders.  What is near
+    enough lies in the origin's cube or one next to it, which is a join on the cube.
     """
-    left = origins.select("id", "latitude", "longitude").dropna().checkpoint()
-    targets = targets.select(
+    everywhere = reach_km >= HALFWAY_KM
+    edge = 2.0 if everywhere else 2 * sin(reach_km / EARTH_RADIUS_KM / 2)
+    here = _cube(F.col("latitude"), F.col("longitude"), edge)
+    around = F.explode(F.flatten(F.flatten(F.transform(_beside(here[0]), lambda x: F.transform(
+        _beside(here[1]), lambda y: F.transform(_beside(here[2]), lambda z: F.struct(
+            x.alias("x"), y.alias("y"), z.alias("z"))))))))
+    there = F.struct(*(axis.alias(name) for axis, name in zip(
+        _cube(F.col("latitude"), F.col("longitude"), edge), "xyz")))
+    placed = targets.select("id", "latitude", "longitude").dropna().select(
         F.col("id").alias("target_id"), F.col("latitude").alias("_latitude"), F.col("longitude").alias("_longitude"),
-    ).dropna().checkpoint()
+        there.alias("_cube"))
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude"))
-    found = None
-    reach = first_km
+    pairs = origins.select("id", "latitude", "longitude").dropna().withColumn("_cube", around).join(placed, "_cube").select(
+        "id", "target_id", distance.alias("distance_km"))
+    # The edge of a cube is rounded, so what lies right at the reach is left for a longer one.
+    return pairs if everywhere else pairs.where(F.col("distance_km") <= reach_km * (1 - 1e-9))
+
+
+def nearest(origins: DataFrame, targets: DataFrame, first_km: float = 20.0) -> DataFrame:
+    """(id, target_id, distance_km) of each origin's nearest target; ties go to the smallest target id.
+
+    Inputs are those of :func:`pairs_within`; without targets the result is empty.  Origins that find no target within
+    ``first_km`` look again four times as far, and so on.  Eager: one join for each reach that some origin still needs.
+    """
+    left, targets = origins.dropna(subset=["id", "latitude", "longitude"]).checkpoint(), targets.checkpoint()
+    found, reach = None, first_km
     while True:
-        everywhere = reach >= pi * EARTH_RADIUS_KM
-        edge = 2.0 if everywhere else 2 * sin(reach / EARTH_RADIUS_KM / 2)
-        here = _cube(F.col("latitude"), F.col("longitude"), edge)
-        around = F.explode(F.flatten(F.flatten(F.transform(_beside(here[0]), lambda x: F.transform(
-            _beside(here[1]), lambda y: F.transform(_beside(here[2]), lambda z: F.struct(
-                x.alias("x"), y.alias("y"), z.alias("z"))))))))
-        there = F.struct(*(axis.alias(name) for axis, name in zip(
-            _cube(F.col("_latitude"), F.col("_longitude"), edge), "xyz")))
-        best = (
-            left.withColumn("_cube", around).join(targets.withColumn("_cube", there), "_cube")
-            .groupBy("id").agg(F.min(F.struct(distance.alias("distance_km"), "target_id")).alias("_best"))
-            .select("id", "_best.target_id", "_best.distance_km")
-        )
-        if not everywhere:
-            # Anything farther could be beaten by a target beyond the cubes looked at.
-            best = best.where(F.col("distance_km") <= reach * (1 - 1e-9))
-        best = best.checkpoint()
+        best = pairs_within(left, targets, reach).groupBy("id").agg(
+            F.min(F.struct("distance_km", "target_id")).alias("_best"),
+        ).select("id", "_best.target_id", "_best.distance_km").checkpoint()
         found = best if found is None else found.unionByName(best)
         left = left.join(best, "id", "left_anti").checkpoint()
-        if everywhere or left.isEmpty():
+        if reach >= HALFWAY_KM or left.isEmpty():
             return found
         reach *= 4
 

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import safe_ratio
-from carepulse.operators.nearest import nearest
+from carepulse.operators.nearest import HALFWAY_KM, nearest, pairs_within
 
 
 def located_pressure(pressure: DataFrame, registry: DataFrame) -> DataFrame:
-    """(cnes, pressao, latitude, longitude, possui_hospitalar, geral) of facilities with beds and coordinates.
+    """Facilities with beds and coordinates: where they are, their ``pressao`` and that of all together, ``geral``.
 
-    ``pressao`` is a facility's admissions per bed, unrounded, and ``geral`` that of all of them together.
+    ``pressao`` is a facility's admissions per bed, unrounded.  ``excesso`` is how many admissions it has above its share
+    at the overall pressure, negative below it, cut to a whole number.
     """
     places = registry.select("cnes", "latitude", "longitude", "possui_hospitalar").dropna(
         subset=["cnes", "latitude", "longitude"])
-    located = (
-        pressure.filter(F.col("leitos_existentes_media") > 0)
-        .join(places, "cnes")
-        .withColumn("pressao", safe_ratio(F.col("total_internacoes"), F.col("leitos_existentes_media")))
-    ).checkpoint()
-    overall = located.agg(safe_ratio(F.sum("total_internacoes"), F.sum("leitos_existentes_media"))).first()[0]
+    located = pressure.filter(F.col("leitos_existentes_media") > 0).join(places, "cnes").select(
+        F.col("cnes").cast("int").alias("cnes"), "latitude", "longitude", "possui_hospitalar", "total_internacoes",
+        F.col("leitos_existentes_media").cast("long").alias("leitos")).checkpoint()
+    admissions, beds = located.agg(F.sum("total_internacoes"), F.sum("leitos")).first()
+    if not beds:
+        admissions, beds = 0, 1
+    # Whole beds and admissions, so nothing is rounded before the division.
+    excess = (F.col("total_internacoes") * F.lit(beds) - F.col("leitos") * F.lit(admissions)).cast("decimal(38,0)")
     return located.select(
-        F.col("cnes").cast("int").alias("cnes"), "pressao", "latitude", "longitude", "possui_hospitalar",
-        F.lit(overall).cast("double").alias("geral"))
+        "cnes", "latitude", "longitude", "possui_hospitalar",
+        safe_ratio(F.col("total_internacoes"), F.col("leitos")).alias("pressao"), F.lit(admissions / beds).alias("geral"),
+        F.call_function("div", excess, F.lit(beds).cast("decimal(38,0)")).alias("excesso"))
 
 
 def nearest_relief_facility(pressure: DataFrame, registry: DataFrame) -> DataFrame:
@@ -43,3 +47,61 @@ def nearest_relief_facility(pressure: DataFrame, registry: DataFrame) -> DataFra
         above.select("cnes", "pressao").join(found, "cnes", "left").join(relief, "cnes_destino", "left")
         .select("cnes", "pressao", "cnes_destino", "pressao_destino", "distancia_km")
     )
+
+
+def patient_transfer_plan(pressure: DataFrame, registry: DataFrame, first_km: float = 20.0) -> DataFrame:
+    """How many admissions each facility above its share should pass to which hospitals below theirs.
+
+    Pairs are served from the shortest distance to the longest, ties by lower origin, then lower destination, each with
+    as many admissions as both still allow.  Distances are searched in growing reaches, as in :func:`nearest`, and only
+    facilities with something left to send or room look farther.  Eager.
+    """
+    located = located_pressure(pressure, registry).withColumnRenamed("cnes", "id")
+    senders = located.filter(F.col("excesso") > 0).withColumn("left", F.col("excesso")).checkpoint()
+    receivers = located.filter((F.col("excesso") < 0) & (F.col("possui_hospitalar") == 1)).withColumn(
+        "left", -F.col("excesso")).checkpoint()
+    plan, reach = None, first_km
+    while True:
+        pairs = (
+            pairs_within(senders, receivers, reach)
+            .join(senders.select("id", F.col("left").alias("send")), "id")
+            .join(receivers.select(F.col("id").alias("target_id"), F.col("left").alias("room")), "target_id")
+        )
+        moved = _serve(pairs)
+        plan = moved if plan is None else plan.unionByName(moved)
+        senders, receivers = _remaining(senders, moved, "id"), _remaining(receivers, moved, "target_id")
+        if reach >= HALFWAY_KM or senders.isEmpty() or receivers.isEmpty():
+            return plan.select(
+                F.col("id").alias("cnes_origem"), F.col("target_id").alias("cnes_destino"),
+                F.col("moved").alias("internacoes"), F.col("distance_km").alias("distancia_km"))
+        reach *= 4
+
+
+def _serve(pairs: DataFrame) -> DataFrame:
+    """(id, target_id, distance_km, moved) of the pairs that move something.
+
+    A pair that comes first for both its ends can be served at once, whatever happens elsewhere, so each round serves
+    many of them and the result is the same as going through all pairs one by one.
+    """
+    sender, receiver = Window.partitionBy("id"), Window.partitionBy("target_id")
+    first = (F.row_number().over(sender.orderBy("distance_km", "target_id")) == 1) & (
+        F.row_number().over(receiver.orderBy("distance_km", "id")) == 1)
+    served, left = None, pairs
+    while True:
+        tried = left.withColumn("moved", F.when(first, F.least("send", "room")).otherwise(0)).checkpoint()
+        now = tried.filter(F.col("moved") > 0).select("id", "target_id", "distance_km", "moved")
+        served = now if served is None else served.unionByName(now)
+        if now.isEmpty():
+            return served.checkpoint()
+        left = (
+            tried.withColumns({"send": F.col("send") - F.sum("moved").over(sender),
+                               "room": F.col("room") - F.sum("moved").over(receiver)})
+            .filter((F.col("send") > 0) & (F.col("room") > 0)).drop("moved")
+        )
+
+
+def _remaining(facilities: DataFrame, moved: DataFrame, end: str) -> DataFrame:
+    """The facilities that can still send or receive, with what is left."""
+    done = moved.groupBy(F.col(end).alias("id")).agg(F.sum("moved").alias("done"))
+    left = F.col("left") - F.coalesce("done", F.lit(0))
+    return facilities.join(done, "id", "left").withColumn("left", left).drop("done").filter(F.col("left") > 0).checkpoint()

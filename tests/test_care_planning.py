@@ -100,6 +100,29 @@ def test_relief_goes_to_the_nearest_hospital_below_the_whole(spark):
     assert [tuple(row) for row in alone] == [(1, 10.0, None, None, None)]
 
 
+@pytest.mark.parametrize("beds", [10, 7])
+def test_transfers_equal_going_through_all_pairs(spark, beds):
+    rnd = random.Random(beds)
+    places = {i: (rnd.choice([-23.0, -23.1, -23.5, -30.0, 60.0]), rnd.choice([-46.0, -46.2, 170.0])) for i in range(40)}
+    load = {i: (rnd.choice([0, 3, 40, 90, 200]), rnd.randint(1, beds)) for i in places}
+    pressure = spark.createDataFrame([(i, a, float(b)) for i, (a, b) in load.items()],
+                                     "cnes int, total_internacoes long, leitos_existentes_media double")
+    registry = spark.createDataFrame([(i, *place, int(i % 5 > 0)) for i, place in places.items()],
+                                     "cnes long, latitude double, longitude double, possui_hospitalar long")
+    total, supply = (sum(one[side] for one in load.values()) for side in (0, 1))
+    send = {i: (a * supply - total * b) // supply for i, (a, b) in load.items() if a * supply > total * b}
+    room = {i: (total * b - a * supply) // supply for i, (a, b) in load.items() if a * supply < total * b and i % 5}
+    wanted = {}
+    # Equal coordinates give equal distances, whichever way they are computed.
+    for km, a, b in sorted((round(distance(places[a], places[b]), 6), a, b) for a in send for b in room):
+        if moved := min(send[a], room[b]):
+            wanted[a, b] = (moved, pytest.approx(km, abs=1e-5))
+            send[a], room[b] = send[a] - moved, room[b] - moved
+    found = relief.patient_transfer_plan(pressure, registry).collect()
+    assert {(row.cnes_origem, row.cnes_destino): (row.internacoes, row.distancia_km) for row in found} == wanted
+    assert relief.patient_transfer_plan(pressure.limit(0), registry).count() == 0
+
+
 def arrivals_of(rnd, size, outcome):
     rows = []
     for i in range(size):
