@@ -80,15 +80,24 @@ def patient_transfer_plan(pressure: DataFrame, registry: DataFrame, first_km: fl
 def _serve(pairs: DataFrame) -> DataFrame:
     """(id, target_id, distance_km, moved) of the pairs that move something.
 
-    A pair that comes first for both its ends can be served at once, whatever happens elsewhere, so each round serves
-    many of them and the result is the same as going through all pairs one by one.
+    Pairs that come before all others of one end, down from the first pair of the other end, can be served at once,
+    whatever happens elsewhere.  Each round serves many of them, for destinations and origins in turn, and the result is
+    the same as going through all pairs one by one.
     """
     sender, receiver = Window.partitionBy("id"), Window.partitionBy("target_id")
-    first = (F.row_number().over(sender.orderBy("distance_km", "target_id")) == 1) & (
-        F.row_number().over(receiver.orderBy("distance_km", "id")) == 1)
-    served, left = None, pairs
+    ends = [(sender.orderBy("distance_km", "target_id"), receiver.orderBy("distance_km", "id"), "send", "room"),
+            (receiver.orderBy("distance_km", "id"), sender.orderBy("distance_km", "target_id"), "room", "send")]
+    served, left, turn = None, pairs, 0
     while True:
-        tried = left.withColumn("moved", F.when(first, F.least("send", "room")).otherwise(0)).checkpoint()
+        choice, queue, wants, has = ends[turn % 2]
+        before = queue.rowsBetween(Window.unboundedPreceding, -1)
+        tried = (
+            left.withColumn("_first", F.row_number().over(choice) == 1)
+            .withColumn("_free", F.min("_first").over(queue.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_rest", F.col(has) - F.coalesce(F.sum(wants).over(before), F.lit(0)))
+            .withColumn("moved", F.when(F.col("_free") & (F.col("_rest") > 0), F.least(wants, "_rest")).otherwise(0))
+            .drop("_first", "_free", "_rest").checkpoint()
+        )
         now = tried.filter(F.col("moved") > 0).select("id", "target_id", "distance_km", "moved")
         served = now if served is None else served.unionByName(now)
         if now.isEmpty():
@@ -98,6 +107,7 @@ def _serve(pairs: DataFrame) -> DataFrame:
                                "room": F.col("room") - F.sum("moved").over(receiver)})
             .filter((F.col("send") > 0) & (F.col("room") > 0)).drop("moved")
         )
+        turn += 1
 
 
 def _remaining(facilities: DataFrame, moved: DataFrame, end: str) -> DataFrame:
