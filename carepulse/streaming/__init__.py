@@ -1 +1 @@
-"""Loading admissions as files land: batch-by-batch with a commit log, or as Structured Streams."""
+"""Loading admissions as files land: batch by batch, or as Structured Streams."""
