@@ -3,7 +3,8 @@
 Unit vectors closer than a squared distance must be at least as close, in proportion, in one of several blocks of
 their rotated coordinates. Each block is range-joined alone: its space is cut into cells at the coordinate planes, and
 a vector enters every cell that a ball of half the block's reach around it touches, so that two close vectors share
-the cell of their midpoint. What any block finds forms clusters, in which all pairs are checked exactly.
+the cell of their midpoint. Cells that hold many vectors are cut again at the block's next planes. Inside a cell,
+rounded vectors tell which pairs may be close enough; they form clusters, in which all pairs are checked exactly.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.hashing import mix
-from carepulse.llm.links import components, match_groups, spread_groups
+from carepulse.llm.links import PART_ROWS, components, match_groups, spread_groups
 
 SIMILARITY = 0.98
 BLOCKS = 4
 CELL_PLANES = 8
-_SLACK = 1e-5  # covers the rounding of blocks to single precision
+LARGE_CELL = 8 * PART_ROWS  # from here on, further planes cost less than comparing the cell's parts
+_SLACK = 1e-5  # covers rounding
+_CELLS = "group long, id long, block int, crossed double, divisible boolean"
 
 
 def similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -41,9 +44,9 @@ def similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
         F.min("vec_id").alias("id"), F.count("*").alias("weight")).checkpoint()
 
     reach = 2 - 2 * similarity
-    cells = sets.select("id", "weight", F.xxhash64("label", F.size("vector")).alias("group"), "vector").mapInArrow(
-        _cells(reach), "group long, id long, weight long, payload binary")
-    clusters = components(match_groups(spread_groups(cells), _near))
+    rounded = sets.select("id", "weight", "vector").mapInArrow(_rounded, "id long, weight long, payload binary")
+    near = match_groups(spread_groups(_cells(sets, reach)).join(rounded, "id"), _near(reach))
+    clusters = components(near)
 
     members = clusters.join(sets, "id").select(F.col("component").alias("group"), "id", "weight")
     full = sets.select("id", "vector").mapInArrow(_packed, "id long, payload binary")
@@ -86,37 +89,95 @@ def _rotation(size: int) -> np.ndarray:
     return turned * np.sign(np.diag(scale))
 
 
-def _cells(reach: float):
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _turned(matrix: np.ndarray) -> np.ndarray:
+    """Vectors at length one in rotated coordinates."""
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True) @ _rotation(matrix.shape[1])
+
+
+def _cells(sets: DataFrame, reach: float) -> DataFrame:
+    """(group, id) of each vector in every cell that it enters."""
+    vectors = sets.select("id", "vector")
+    cells = sets.select(
+        F.xxhash64("label", F.size("vector")).alias("group"), "id", F.lit(-1).alias("block"),
+        F.lit(0.0).alias("crossed"), "vector").mapInArrow(_split(reach, 0), _CELLS).checkpoint()
+    every, level = cells.select("group", "id"), 0
+    while True:
+        large = cells.where("divisible").groupBy("group").agg(F.count("*").alias("_rows")).where(
+            F.col("_rows") > LARGE_CELL).select("group").checkpoint()
+        if large.isEmpty():
+            return every
+        level += 1
+        cells = cells.join(large, "group").join(vectors, "id").select(
+            "group", "id", "block", "crossed", "vector").mapInArrow(_split(reach, level), _CELLS).checkpoint()
+        every = every.join(large, "group", "left_anti").union(cells.select("group", "id"))
+
+
+def _split(reach: float, level: int):
+    """Divides cells at the planes of one level.
+
+    `block` is the block that a cell belongs to, -1 for undivided space, which is divided in each block. `crossed` is
+    a vector's squared distance from the cell that it enters.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, ids, weights = (batch[name].to_numpy() for name in ("group", "id", "weight"))
+            groups, ids, blocks, crossed = (
+                batch[name].to_numpy() for name in ("group", "id", "block", "crossed"))
             for rows, matrix in _vectors(batch):
                 size = matrix.shape[1]
-                turned = matrix / np.linalg.norm(matrix, axis=1, keepdims=True) @ _rotation(size)
-                for number, block in enumerate(np.array_split(turned, min(BLOCKS, size), axis=1)):
+                turned = _turned(matrix)
+                for number, columns in enumerate(np.array_split(np.arange(size), min(BLOCKS, size))):
+                    own = np.flatnonzero((blocks[rows] == number) | (blocks[rows] < 0))
                     # In units of the block's share of the distance, close vectors are at most one apart.
-                    block = block / np.sqrt(reach * block.shape[1] / size + _SLACK)
-                    planes = min(CELL_PLANES, block.shape[1])
-                    sides = (np.arange(1 << planes)[:, None] >> np.arange(planes)) & 1
+                    unit = reach * len(columns) / size + _SLACK
+                    planes = columns[level * CELL_PLANES : (level + 1) * CELL_PLANES]
+                    block = turned[np.ix_(own, planes)] / np.sqrt(unit)
+                    sides = (np.arange(1 << len(planes))[:, None] >> np.arange(len(planes))) & 1
                     # A cell across some planes is as far away as all of these planes together.
-                    row, across = np.nonzero(block[:, :planes] ** 2 @ sides.T <= 0.25)
-                    cell = ((block[:, :planes] > 0) @ (1 << np.arange(planes)))[row] ^ across
-                    place = groups[rows][row].view(np.uint64) + (cell + (number << 32)).astype(np.uint64)
-                    packed = block.astype(np.float32)
+                    away = block**2 @ sides.T + crossed[rows[own], None]
+                    row, across = np.nonzero(away <= 0.25)
+                    cell = ((block > 0) @ (1 << np.arange(len(planes))))[row] ^ across
+                    place = mix(groups[rows[own[row]]].view(np.uint64) + (cell + (number << 32)).astype(np.uint64))
+                    # Where coordinates spread less than the reach, further planes part few vectors.
+                    divisible = len(columns) > (level + 1) * CELL_PLANES and size * unit < 1
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(mix(place).view(np.int64)), pa.array(ids[rows][row]), pa.array(weights[rows][row]),
-                        pa.array([packed[i].tobytes() for i in row], pa.binary())],
-                        ["group", "id", "weight", "payload"])
+                        pa.array(place.view(np.int64)), pa.array(ids[rows[own[row]]]),
+                        pa.array(np.full(len(row), number, np.int32)), pa.array(away[row, across]),
+                        pa.array(np.full(len(row), divisible))],
+                        ["group", "id", "block", "crossed", "divisible"])
+
+    return split
+
+
+def _rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unit vectors with a byte for each coordinate, behind the length of one step."""
+    for batch in batches:
+        ids, weights = batch["id"].to_numpy(), batch["weight"].to_numpy()
+        for rows, matrix in _vectors(batch):
+            turned = _turned(matrix)
+            steps = (np.abs(turned).max(axis=1, keepdims=True) / 127).astype(np.float32)
+            packed = np.hstack([steps.view(np.int8), np.rint(turned / steps).astype(np.int8)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[rows]), pa.array(weights[rows]), pa.array([one.tobytes() for one in packed], pa.binary())],
+                ["id", "weight", "payload"])
+
+
+def _near(reach: float):
+    """Finds all pairs within the reach, and few others, as each vector is at most half a step a coordinate off."""
 
-    return cells
+    def read(side: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        packed = np.frombuffer(b"".join(side), np.int8).reshape(len(side), -1)
+        steps = packed[:, :4].copy().view(np.float32)
+        return packed[:, 4:] * steps, steps[:, 0] * np.sqrt(packed.shape[1] - 4) / 2
 
+    def near(left: list[bytes], right: list[bytes]) -> np.ndarray:
+        if len({len(one) for one in left + right}) > 1:  # vectors of different sizes whose cells have the same hash
+            return np.zeros((len(left), len(right)), bool)
+        (first, first_off), (second, second_off) = read(left), read(right)
+        limit = np.sqrt(reach + _SLACK) + first_off[:, None] + second_off[None, :]
+        return (first**2).sum(1)[:, None] + (second**2).sum(1)[None, :] - 2 * first @ second.T <= limit**2
 
-def _near(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    if len({len(one) for one in left + right}) > 1:  # blocks of different sizes whose cells have the same hash
-        return np.zeros((len(left), len(right)), bool)
-    first, second = (np.frombuffer(b"".join(side), np.float32).reshape(len(side), -1).astype(float)
-                     for side in (left, right))
-    return (first**2).sum(1)[:, None] + (second**2).sum(1)[None, :] - 2 * first @ second.T <= 1
+    return near
 
 
 def _alike(similarity: float):

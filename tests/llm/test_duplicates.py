@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from carepulse.llm import vector_dedup
 from carepulse.llm.jaccard_join import runs_for, similar_documents
 from carepulse.llm.line_dedup import drop_shared_lines
 from carepulse.llm.vector_dedup import similar_vectors
@@ -88,3 +89,17 @@ def test_similar_vectors_match_brute_force(spark):
     found = {row.vec_id: (row.n_links, row.component_id) for row in similar_vectors(table).collect()}
     assert found == expected
     assert similar_vectors(table.limit(0)).count() == 0
+
+
+def test_dividing_large_cells_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "LARGE_CELL", 20)
+    rnd = np.random.default_rng(3)
+    vectors = rnd.standard_normal((1500, 64))
+    vectors[:500] = vectors[500:1000] + rnd.uniform(0.1, 0.25, (500, 1)) * rnd.standard_normal((500, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert 100 < expected[:500].sum() < 400
+    table = spark.createDataFrame([(i, one.tolist(), 7) for i, one in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = {row.vec_id: row.n_links for row in similar_vectors(table).collect()}
+    assert found == dict(enumerate(expected.tolist()))
