@@ -31,15 +31,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; those without id all stay."""
-    dropped = similar_documents(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, that with the smallest id; rows without id come last.
+
+    Rows are told apart by a number of their own, so ids may be null, repeat or stand for several texts.
+    """
+    rows = _numbered(docs)
+    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
+    linked = rows.select("_row", "doc_id").join(found.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = linked.groupBy("class_id").agg(first.alias("_row"))
+    dropped = linked.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contaminated_documents(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Rows that hold no benchmark item, whatever their ids."""
+    rows = _numbered(docs)
+    leaks = contaminated_documents(
+        rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that a repeated task cannot change it."""
+    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

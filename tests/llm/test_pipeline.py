@@ -39,3 +39,20 @@ def test_an_empty_table_stays_empty(spark, tmp_path):
     folder = folder_of(spark, tmp_path / "none", [], [])
     result = corpus_pipeline.run(spark, folder)
     assert result.count() == 0 and "token_ids" in result.columns
+
+
+def test_rows_count_by_themselves_where_ids_repeat_or_lack(spark, tmp_path):
+    rnd = random.Random(4)
+    texts = [" ".join(rnd.choice(WORDS) for _ in range(60)) for _ in range(4)]
+    leak = f"{texts[2]} {ITEM} {texts[3]}"
+    rows = [(5, texts[0]), (5, texts[0]), (5, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]),
+            (7, leak), (7, texts[3]), (None, leak[::-1]), (None, leak + " ")]
+    folder = folder_of(spark, tmp_path / "ids", [(one, text, "en", "x", len(text)) for one, text in rows], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, folder)
+    expected = [(5, texts[0]), (5, texts[1]), (None, texts[2]), (7, leak), (7, texts[3]), (None, leak[::-1])]
+    key = lambda row: (row[0] or 0, row[1])
+    assert sorted(((row.doc_id, row.text) for row in single.collect()), key=key) == sorted(expected, key=key)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, single, folder)
+    expected.remove((7, leak))
+    assert sorted(((row.doc_id, row.text) for row in clean.collect()), key=key) == sorted(expected, key=key)
