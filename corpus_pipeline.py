@@ -36,25 +36,31 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
     Rows are told apart by a number of their own, so ids may be null, repeat or stand for several texts.
     """
     rows = _numbered(docs)
-    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
-    linked = rows.select("_row", "doc_id").join(found.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "_doc.text")).where("n_links > 0")
+    linked = rows.select("_row", "_doc.doc_id").join(found.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
     first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
     kept = linked.groupBy("class_id").agg(first.alias("_row"))
     dropped = linked.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    return rows.join(dropped, "_row", "left_anti").select("_doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Rows that hold no benchmark item, whatever their ids."""
     rows = _numbered(docs)
     leaks = contaminated_documents(
-        rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+        rows.select(F.col("_row").alias("doc_id"), "_doc.text"), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select("_doc.*")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, stored so that a repeated task cannot change it."""
-    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    """(_row, _doc): each document under a number, stored so that a repeated task cannot change it.
+
+    Stored as Parquet, so that later steps read only the fields they use.
+    """
+    stored = work_dir(docs.sparkSession, "numbered-documents")
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc"))
+    rows.write.parquet(stored)
+    return docs.sparkSession.read.schema(rows.schema).parquet(stored)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
