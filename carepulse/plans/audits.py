@@ -32,11 +32,15 @@ def raw_coverage_by_state_month(claims: DataFrame) -> DataFrame:
 def duplicate_admission_rows(claims: DataFrame) -> DataFrame:
     """Claim rows landed more than once, identical in every column, with their copy count.
 
-    A grouped count over all columns; partial aggregation collapses copies on
-    the map side, so a slice landed many times never reaches one task whole.
+    Row hashes are counted first, so that only rows whose hash repeats are
+    grouped by all columns.  Partial aggregation collapses copies on the map
+    side, so a slice landed many times never reaches one task whole.
     """
+    hashed = claims.select(*CLAIM_COLUMNS, F.xxhash64(*CLAIM_COLUMNS).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= 2)
     return (
-        claims.groupBy(*CLAIM_COLUMNS)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*CLAIM_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copias"))
         .filter(F.col("copias") >= 2)
     )
