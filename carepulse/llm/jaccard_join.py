@@ -39,7 +39,8 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, word
     Two documents are linked if the Jaccard similarity of their sets of `words` successive words is at least
     `similarity`. `n_links` counts the other documents that a document is linked with, and `class_id` is the smallest
     doc_id that links reach from it. A text of fewer words is a set of one n-gram with all of them. Texts without any
-    word, and null ones, are linked with nothing. A null doc_id keeps a null class_id.
+    word, and null ones, are linked with nothing. A null doc_id keeps a null class_id. Rows that repeat a doc_id must
+    repeat its text; each counts as one more copy.
     """
     texts = documents.select("doc_id", "text")
     sketches = texts.mapInArrow(
@@ -54,7 +55,7 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, word
 
     wanted = bit_table(clusters.select(filter_bit(F.xxhash64("id"))))
     full = texts.select("doc_id", "text", filter_bit(F.xxhash64("doc_id")).alias("bit")).mapInArrow(
-        _full_sets(words, wanted), "id long, payload binary")
+        _full_sets(words, wanted), "id long, payload binary").dropDuplicates(["id"])
     members = clusters.join(sets.select("id", "weight"), "id").select(
         F.col("component").alias("group"), "id", "weight")
     exact = match_groups(spread_groups(members).join(full, "id"), _overlapping(similarity)).checkpoint()
