@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import safe_ratio
-from carepulse.operators.nearest import HALFWAY_KM, nearest, pairs_within
+from carepulse.operators.nearest import HALFWAY_KM, nearest, next_reach, pairs_within
+
+ROUNDS_AT_ONCE = 3  # a few small rounds cost less in one job than in one each
 
 
 def located_pressure(pressure: DataFrame, registry: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def nearest_relief_facility(pressure: DataFrame, registry: DataFrame) -> DataFra
     )
 
 
-def patient_transfer_plan(pressure: DataFrame, registry: DataFrame, first_km: float = 20.0) -> DataFrame:
+def patient_transfer_plan(pressure: DataFrame, registry: DataFrame) -> DataFrame:
     """How many admissions each facility above its share should pass to which hospitals below theirs.
 
     Pairs are served from the shortest distance to the longest, ties by lower origin, then lower destination, each with
@@ -60,8 +62,9 @@ def patient_transfer_plan(pressure: DataFrame, registry: DataFrame, first_km: fl
     senders = located.filter(F.col("excesso") > 0).withColumn("left", F.col("excesso")).checkpoint()
     receivers = located.filter((F.col("excesso") < 0) & (F.col("possui_hospitalar") == 1)).withColumn(
         "left", -F.col("excesso")).checkpoint()
-    plan, reach = None, first_km
+    plan, reach = None, 0.0
     while True:
+        reach = next_reach(senders, receivers, reach)
         pairs = (
             pairs_within(senders, receivers, reach)
             .join(senders.select("id", F.col("left").alias("send")), "id")
@@ -74,40 +77,34 @@ def patient_transfer_plan(pressure: DataFrame, registry: DataFrame, first_km: fl
             return plan.select(
                 F.col("id").alias("cnes_origem"), F.col("target_id").alias("cnes_destino"),
                 F.col("moved").alias("internacoes"), F.col("distance_km").alias("distancia_km"))
-        reach *= 4
 
 
 def _serve(pairs: DataFrame) -> DataFrame:
     """(id, target_id, distance_km, moved) of the pairs that move something.
 
-    Pairs that come before all others of one end, down from the first pair of the other end, can be served at once,
-    whatever happens elsewhere.  Each round serves many of them, for destinations and origins in turn, and the result is
-    the same as going through all pairs one by one.
+    All facilities act at once.  Each sender asks its nearest receivers for as much as it has to send, and each receiver
+    takes from its nearest senders as much as it has room for.  What is refused is never asked for again, so the sender
+    turns to the next receivers.  When nothing is refused any more, the result is the same as going through all pairs
+    from the shortest to the longest, as both ends prefer short distances.
     """
-    sender, receiver = Window.partitionBy("id"), Window.partitionBy("target_id")
-    ends = [(sender.orderBy("distance_km", "target_id"), receiver.orderBy("distance_km", "id"), "send", "room"),
-            (receiver.orderBy("distance_km", "id"), sender.orderBy("distance_km", "target_id"), "room", "send")]
-    served, left, turn = None, pairs, 0
+    nearer = Window.rowsBetween(Window.unboundedPreceding, -1)
+    receivers = nearer.partitionBy("id").orderBy("distance_km", "target_id")
+    senders = nearer.partitionBy("target_id").orderBy("distance_km", "id")
+
+    def rest(has: str, taken: str, before) -> Column:
+        return F.greatest(F.col(has) - F.coalesce(F.sum(taken).over(before), F.lit(0)), F.lit(0))
+
+    left = pairs.withColumn("most", F.least("send", "room"))
     while True:
-        choice, queue, wants, has = ends[turn % 2]
-        before = queue.rowsBetween(Window.unboundedPreceding, -1)
-        tried = (
-            left.withColumn("_first", F.row_number().over(choice) == 1)
-            .withColumn("_free", F.min("_first").over(queue.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("_rest", F.col(has) - F.coalesce(F.sum(wants).over(before), F.lit(0)))
-            .withColumn("moved", F.when(F.col("_free") & (F.col("_rest") > 0), F.least(wants, "_rest")).otherwise(0))
-            .drop("_first", "_free", "_rest").checkpoint()
-        )
-        now = tried.filter(F.col("moved") > 0).select("id", "target_id", "distance_km", "moved")
-        served = now if served is None else served.unionByName(now)
-        if now.isEmpty():
-            return served.checkpoint()
-        left = (
-            tried.withColumns({"send": F.col("send") - F.sum("moved").over(sender),
-                               "room": F.col("room") - F.sum("moved").over(receiver)})
-            .filter((F.col("send") > 0) & (F.col("room") > 0)).drop("moved")
-        )
-        turn += 1
+        for _ in range(ROUNDS_AT_ONCE):
+            left = (
+                left.filter(F.col("most") > 0)
+                .withColumn("moved", F.least("most", rest("send", "most", receivers)))
+                .withColumn("most", F.least("most", rest("room", "moved", senders)))
+            )
+        left = left.checkpoint()
+        if left.filter(F.col("moved") > F.col("most")).isEmpty():
+            return left.filter(F.col("moved") > 0).select("id", "target_id", "distance_km", "moved")
 
 
 def _remaining(facilities: DataFrame, moved: DataFrame, end: str) -> DataFrame:

@@ -123,6 +123,25 @@ def test_transfers_equal_going_through_all_pairs(spark, beds):
     assert relief.patient_transfer_plan(pressure.limit(0), registry).count() == 0
 
 
+def test_transfers_in_a_crowded_place_look_at_few_pairs(spark, monkeypatch):
+    # 1,200 facilities made up within 10 km of each other; half of them have too many patients, half too few.
+    rnd = random.Random(5)
+    pressure = spark.createDataFrame([(i, 30 if i % 2 else 10, 10.0) for i in range(1200)],
+                                     "cnes int, total_internacoes long, leitos_existentes_media double")
+    registry = spark.createDataFrame([(i, rnd.uniform(-23.05, -23.0), rnd.uniform(-46.05, -46.0), 1) for i in range(1200)],
+                                     "cnes long, latitude double, longitude double, possui_hospitalar long")
+    search, compared = relief.pairs_within, []
+
+    def counted(*args):
+        pairs = search(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(relief, "pairs_within", counted)
+    assert relief.patient_transfer_plan(pressure, registry).agg({"internacoes": "sum"}).first()[0] == 6000
+    assert sum(compared) < 600 * 600 / 2
+
+
 def arrivals_of(rnd, size, outcome):
     rows = []
     for i in range(size):
