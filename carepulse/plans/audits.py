@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carepulse.config import DEFAULT_SLICE
 from carepulse.functions.parsing import parse_int, state_prefix, trimmed
-from carepulse.operators.latest import latest_per_key
+from carepulse.operators.latest import latest_of_many, latest_per_key
 from carepulse.plans.bronze import BRONZE_BEDS_SQL, registry_records_sql
 from carepulse.plans.silver import SILVER_ADMISSIONS_SQL, silver_admissions_sql_over
 from carepulse.plans.sql_fragments import sql_int, sql_json_field
@@ -69,7 +69,7 @@ def claim_version_order(columns: Sequence[str] = CLAIM_COLUMNS):
 def dedup_corrected_claims(claims: DataFrame) -> DataFrame:
     """One current version per claim number across every landed file (no slice)."""
     keyed = claims.filter(F.col("N_AIH").isNotNull()).select(*CLAIM_COLUMNS)
-    return latest_per_key(keyed, ["N_AIH"], claim_version_order())
+    return latest_of_many(keyed, ["N_AIH"], claim_version_order())
 
 
 def stay_date_mismatches(admissions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from carepulse.operators import (
     top_k,
     zscores,
 )
+from carepulse.operators import latest
+from carepulse.plans import audits
+from carepulse.sources.admissions import CLAIM_COLUMNS
 
 
 def _ints(spark, values):
@@ -106,6 +110,26 @@ def test_zscores_population_sd_and_constant(spark):
     assert [r.z_a for r in const] == [0.0, 0.0]
 
 
+@pytest.mark.parametrize("crowded", [latest.CROWDED_ROWS, 100])
+def test_latest_of_many_equals_latest_per_key(spark, monkeypatch, crowded):
+    monkeypatch.setattr(latest, "CROWDED_ROWS", crowded)
+    # A third of the rows belong to one key; some have none.
+    df = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 'often', if(id % 100 = 1, null, concat('k', id % 700))) AS k", "hash(id) AS v", "id % 5 AS w")
+    found = latest.latest_of_many(df, ["k"], [F.col("v").desc(), F.col("w")])
+    assert found.columns == df.columns
+    assert sorted(map(str, found.collect())) == sorted(
+        map(str, latest_per_key(df, ["k"], [F.col("v").desc(), F.col("w")]).collect()))
+
+
+def test_current_claims_are_sorted_only_after_the_shuffle(spark):
+    claims = spark.range(10).select(*(F.col("id").cast("string").alias(c) for c in CLAIM_COLUMNS[:-1]),
+                                    F.current_timestamp().alias("loaded_at"))
+    plan = audits.dedup_corrected_claims(claims)._jdf.queryExecution().sparkPlan().toString()
+    others = plan[:plan.index("LeftAnti")]
+    assert "WindowGroupLimit" in others and "REPARTITION_BY_COL" in others[others.rindex("WindowGroupLimit"):]
+
+
 def test_latest_per_key_with_a_hot_key(spark):
     rows = [("hot", i) for i in range(3000)] + [("cold", 1), ("cold", 2)]
     random.Random(1).shuffle(rows)
