@@ -128,13 +128,13 @@ def upsert_latest(
     batch twice changes nothing and a stop leaves the previous version.
     Returns the number of rows stored.
     """
-    from carepulse.operators.latest import latest_per_key
+    from carepulse.operators.latest import latest_of_many
 
     recover(spark, path)
     merged = incoming
     if current_path(spark, path) is not None:
         merged = spark.read.schema(incoming.schema).parquet(path).unionByName(incoming)
-    return replace_table(latest_per_key(merged, keys, order), path)
+    return replace_table(latest_of_many(merged, keys, order), path)
 
 
 @dataclass(frozen=True)
