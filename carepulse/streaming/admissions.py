@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from carepulse.config import DEFAULT_SLICE, Slice
 from carepulse.functions.rounding import round_half_away, safe_ratio
-from carepulse.operators.latest import latest_per_key
+from carepulse.operators.latest import latest_of_many
 from carepulse.plans import bronze, gold, silver
 from carepulse.plans.audits import claim_version_order
 from carepulse.sources.admissions import ADMISSION_FIELDS, CLAIM_COLUMNS, CLAIM_SCHEMA
@@ -236,7 +236,7 @@ def _dedup_writer(spark: SparkSession, landing_dir: str, path: str, checkpoint_d
     run = sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        best = latest_per_key(batch, ["N_AIH"], claim_version_order()).select(*CLAIM_COLUMNS)
+        best = latest_of_many(batch, ["N_AIH"], claim_version_order()).select(*CLAIM_COLUMNS)
         best.write.mode("overwrite").parquet(f"{path}/progresso={run}/lote={batch_id}")
 
     return claims.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
@@ -258,4 +258,4 @@ def start_claim_dedup_stream(
 def current_claims(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest change of every claim in a change table written by :func:`stream_claim_dedup`."""
     changes = _read_stored(spark, table_path.rstrip("/"), _CHANGES_SCHEMA)
-    return latest_per_key(changes.select(*CLAIM_COLUMNS), ["N_AIH"], claim_version_order())
+    return latest_of_many(changes.select(*CLAIM_COLUMNS), ["N_AIH"], claim_version_order())
