@@ -78,6 +78,22 @@ def current_path(spark: SparkSession, path: str) -> str | None:
     return next((place for place in places if fs.exists(place)), None)
 
 
+# Shares that the rows of each folder are dealt out in, and so its number of files in a small table.
+FOLDER_SHARES = 8
+
+
+def gather_for_folders(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring rows together by ``columns`` in few tasks of moderate size, to be written to one folder per value.
+
+    A task sorts all rows that it writes to folders.  Spark splits large tasks, but never the rows that one input split
+    sends to one of them, which may be a whole split of one value.  So each value's rows are dealt out in shares.
+    """
+    hashable = [F.col(f"`{name.replace('`', '``')}`") for name, kind in df.dtypes
+                if "map<" not in kind and "variant" not in kind]
+    share = F.pmod(F.xxhash64(*hashable), F.lit(FOLDER_SHARES))
+    return df.withColumn("_folder_share", share).hint("rebalance", *columns, "_folder_share").drop("_folder_share")
+
+
 def replace_table(
     df: DataFrame,
     path: str,
@@ -95,7 +111,7 @@ def replace_table(
     spark = df.sparkSession
     path = path.rstrip("/")
     if partition_by:
-        df = df.hint("rebalance", *partition_by)  # few files in each folder, however many tasks computed the rows
+        df = gather_for_folders(df, partition_by)  # few files in each folder, however many tasks computed the rows
     seen = Observation("rows_written")
     df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     recover(spark, path)

@@ -115,6 +115,26 @@ def test_replace_table_is_atomic_and_recovers(spark, tmp_path):
     assert sorted(os.listdir(tmp_path)) == ["_staging", "t"] and os.listdir(tmp_path / "_staging") == []
 
 
+def test_a_folder_filled_from_one_input_split_is_written_by_several_tasks(spark, tmp_path):
+    """A task sorts what it writes to folders, so none may get a whole input split of one value."""
+    rows = spark.range(0, 20_000, 1, 1).select(
+        "id", F.lit("03").alias("month"), F.sha2(F.col("id").cast("string"), 512).alias("text"),
+        F.create_map(F.lit("id"), "id").alias("extra"))
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    try:
+        assert replace_table(rows, f"{tmp_path}/table", ["month"]) == 20_000
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    stored = spark.read.parquet(f"{tmp_path}/table")
+    assert len(stored.inputFiles()) > 1
+    assert sorted(stored.columns) == sorted(rows.columns)
+    assert stored.select("id", "text").exceptAll(rows.select("id", "text")).isEmpty() and stored.count() == 20_000
+
+
 def test_sql_table_sees_rewrites(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write(spark.range(2).withColumnRenamed("id", "municipio_codigo"), "gold", "g")
